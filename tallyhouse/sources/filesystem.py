@@ -1,0 +1,63 @@
+"""Listing and marking files through the file systems that the Spark session is set up for."""
+
+from collections.abc import Iterator
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on local disk, HDFS or an object store. It handles names and headers, not data."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._hadoop_path(self.path).getFileSystem(settings)
+
+    def __truediv__(self, relative: str) -> str:
+        return f"{self.path}/{relative}"
+
+    def location(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob, sorted; none if the folder does not exist."""
+        depth = pattern.count("/") + 1
+        matches = self._files.globStatus(self._hadoop_path(self / pattern)) or ()
+        return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
+
+    def walk(self, below: str = "") -> Iterator[str]:
+        """The relative path of every file, at any depth."""
+        for entry in self._files.listStatus(self._hadoop_path(self / below)):
+            relative = below + entry.getPath().getName()
+            if entry.isDirectory():
+                yield from self.walk(f"{relative}/")
+            else:
+                yield relative
+
+    def first_lines(self, files: list[str]) -> dict[str, str | None]:
+        """The first line of each file, or None if the file or that line is empty."""
+        buffered, decoded = self._jvm.java.io.BufferedReader, self._jvm.java.io.InputStreamReader
+        lines = {}
+        for relative in files:
+            stream = self._files.open(self._hadoop_path(self / relative))
+            try:
+                line = buffered(decoded(stream, "UTF-8")).readLine() or ""
+            finally:
+                stream.close()
+            lines[relative] = line.removeprefix("\N{BYTE ORDER MARK}") or None
+        return lines
+
+    def mark(self, relative: str) -> None:
+        """Create an empty marker file."""
+        self._files.create(self._hadoop_path(self / relative)).close()
+
+    def new_temporary(self, label: str) -> str:
+        """Make a subfolder with a fresh name, which lasts until the application ends."""
+        path = self / f"{label}-{uuid4().hex}"
+        self._files.mkdirs(self._hadoop_path(path))
+        self._files.deleteOnExit(self._hadoop_path(path))
+        return path

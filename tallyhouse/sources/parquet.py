@@ -1,0 +1,16 @@
+"""Small conventions that the stored Parquet tables share."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write the partitions that ``rows`` falls in afresh, leaving all others alone."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that has not been written yet. Spark knows it is empty, and drops joins to it."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)

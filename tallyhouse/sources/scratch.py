@@ -1,0 +1,37 @@
+"""Working tables in the cluster's shared folder, where the loss of an executor cannot harm them."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sources.filesystem import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that every executor can reach and that goes with the application."""
+    return Folder(spark, _shared_folder(spark)).new_temporary(label)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a working table.
+
+    This cuts the lineage, fixes anything that depends on partitioning, and tells Spark the true
+    size of the rows when it chooses how to join them.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()

@@ -1,0 +1,105 @@
+"""A keyed Parquet table that takes upserts without being rewritten."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.operators.grouping import attach, greatest_per
+from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.parquet import no_rows
+
+_CHANGES = "changes"
+_SNAPSHOT = "snapshot"
+
+
+class _Commit(NamedTuple):
+    version: int
+    kind: str
+    name: str
+
+
+class VersionedTable:
+    """Each write is a new folder in ``data/``, which counts once its marker is in ``commits/``.
+
+    Nothing is overwritten or removed, so a stopped write leaves the table as it was and a reader
+    is never disturbed. After ``max_change_sets`` upserts the table is folded into a snapshot, to
+    keep reads short. A table has one writer at a time.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        key: Sequence[str],
+        max_change_sets: int = 16,
+    ):
+        self._spark = spark
+        self._folder = Folder(spark, root)
+        self._schema = StructType.fromDDL(f"{schema}, version bigint")
+        self._key = list(key)
+        self._max_change_sets = max_change_sets
+
+    def version(self) -> int:
+        """The number of the last finished write, 0 before the first."""
+        return max((commit.version for commit in self._commits()), default=0)
+
+    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """One row per key, with the ``version`` that wrote it.
+
+        ``version`` gives the table as it was then. ``keys`` narrows it to the keys of those rows
+        before any version is compared.
+        """
+        commits = self._live_commits(version)
+        base, later = self._rows(commits[:1]), self._rows(commits[1:])
+        if keys is not None:
+            wanted = keys.select(*self._key)
+            base, later = (attach(rows, wanted, self._key, "left_semi") for rows in (base, later))
+        unchanged = attach(base, later.select(*self._key), self._key, "left_anti")
+        if len(commits) > 2:
+            values = [name for name in self._schema.names[:-1] if name not in self._key]
+            later = greatest_per(later, self._key, ["version", *values])
+        return unchanged.unionByName(later)
+
+    def changes_after(self, version: int) -> DataFrame:
+        """Every row upserted since ``version``; a key is there once for each time it changed."""
+        return self._rows([c for c in self._commits() if c.kind == _CHANGES and c.version > version])
+
+    def upsert(self, rows: DataFrame) -> int:
+        """Add or replace ``rows``, which hold each key at most once. Returns the new version."""
+        version = self.version() + 1
+        self._commit(rows.withColumn("version", F.lit(version)), version, _CHANGES)
+        if len(self._live_commits(version)) > self._max_change_sets:
+            self._commit(self.read(version), version, _SNAPSHOT)
+        return version
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole table from a new, greater ``version`` on."""
+        self._commit(rows.withColumn("version", F.lit(version)), version, _SNAPSHOT)
+
+    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        name = f"{version:010d}-{kind}-{uuid4().hex}"
+        typed = (f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self._schema)
+        rows.selectExpr(*typed).write.parquet(self._folder / f"data/{name}")
+        self._folder.mark(f"commits/{name}")
+
+    def _commits(self) -> list[_Commit]:
+        """Finished writes in order; a snapshot follows the changes of its own version."""
+        names = (marker.removeprefix("commits/") for marker in self._folder.find("commits/[0-9]*"))
+        return sorted(_Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names)
+
+    def _live_commits(self, version: int | None) -> list[_Commit]:
+        """The last snapshot up to ``version``, if there is one, and the changes after it."""
+        commits = [c for c in self._commits() if version is None or c.version <= version]
+        start = max((i for i, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
+        return commits[start:]
+
+    def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
+        if not commits:
+            return no_rows(self._spark, self._schema)
+        paths = (self._folder / f"data/{commit.name}" for commit in commits)
+        return self._spark.read.schema(self._schema).parquet(*paths)
