@@ -16,7 +16,8 @@ def split_fields(line: Column) -> Column:
     """The fields of a line, as an array of text.
 
     A field that opens with a quote runs, tabs included, to the closing quote or else to the end
-    of the line. A quote elsewhere is plain text. Most lines have none and take the cheap split.
+    of the line; the next field starts after the next tab. A quote elsewhere is plain text. Most
+    lines have none and take the cheap split.
     """
     quoted = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(_FIELD))
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, "\t"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import clipped, ratio
 from tallyhouse.operators.restatements import company_years
-from tallyhouse.operators.selection import Selection, reported_figures
+from tallyhouse.operators.selection import for_companies, reported_figures
 from tallyhouse.schemas import ASSETS_TAG, EQUITY_TAG, PROFIT_TAG
 from tallyhouse.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def cluster_profiles(
 
 
 def _points(facts: DataFrame, filings: DataFrame) -> DataFrame:
-    reported = reported_figures(facts, filings, Selection(tags=tuple(_TAGS.values())))
+    reported = reported_figures(facts, filings, for_companies(_TAGS.values()))
     assets = F.col("assets")
     points = company_years(reported, _TAGS).select(
         "cik",

@@ -7,7 +7,7 @@ from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.grouping import attach
 from tallyhouse.operators.industries import IndustryScheme
 from tallyhouse.operators.ordering import with_position
-from tallyhouse.operators.selection import Selection, reported_figures
+from tallyhouse.operators.selection import for_companies, reported_figures
 from tallyhouse.schemas import ASSETS_TAG, EQUITY_TAG, PROFIT_TAG, REVENUE_TAG
 from tallyhouse.sources.scratch import materialize
 
@@ -65,7 +65,7 @@ def _readings(facts: DataFrame, filings: DataFrame, scheme: IndustryScheme) -> D
     Readings keep two decimals. That leaves few distinct values, so an exact median needs only a
     small histogram for a group of any size.
     """
-    reported = reported_figures(facts, filings, Selection(tags=tuple(_TAGS.values())))
+    reported = reported_figures(facts, filings, for_companies(_TAGS.values()))
     figure = F.struct("ddate", "value")
     reports = (
         reported.where("ddate <= filed")

@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import clipped, ratio
 from tallyhouse.operators.industries import IndustryScheme
 from tallyhouse.operators.metrics import asset_returns
 from tallyhouse.operators.restatements import company_years
-from tallyhouse.operators.selection import Selection, reported_figures
+from tallyhouse.operators.selection import for_companies, reported_figures
 from tallyhouse.schemas import ASSETS_TAG, PROFIT_TAG
 from tallyhouse.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def _next_year(column: str) -> Column:
 
 def _cases(facts: DataFrame, filings: DataFrame) -> DataFrame:
     tags = {"profits": PROFIT_TAG, "assets": ASSETS_TAG}
-    reported = reported_figures(facts, filings, Selection(tags=tuple(tags.values())))
+    reported = reported_figures(facts, filings, for_companies(tags.values()))
     labelled = company_years(reported, tags).withColumn("next_loss", _next_year("profits") < 0)
     earning = F.tanh(ratio(F.col("profits"), F.col("assets")) / _TYPICAL_RETURN)
     is_loss = (F.col("profits") < 0).cast("double")

@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import period_year
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.industries import IndustryScheme
 from tallyhouse.operators.restatements import company_years, latest_figures, yearly_figures
-from tallyhouse.operators.selection import Selection, reported_figures
+from tallyhouse.operators.selection import Selection, for_industries, reported_figures
 from tallyhouse.schemas import ASSETS_TAG, INDUSTRY_TOTAL_SCHEMA, METRICS, PROFIT_TAG
 
 TOTAL_KEY = ["year", "industry", "metric"]
@@ -63,7 +63,7 @@ def metric_figures(
     metrics: Mapping[str, str] = METRICS,
 ) -> DataFrame:
     """The latest figures behind the industry totals, each with its year, industry and metric."""
-    selection = Selection(tags=tuple(metrics.values()), require_sic=True)
+    selection = for_industries(metrics.values())
     latest = latest_figures(reported_figures(facts, filings, selection))
     return with_metric(classified(latest, scheme), metrics)
 
@@ -97,14 +97,14 @@ def yearly_by_industry(
     facts: DataFrame, filings: DataFrame, scheme: IndustryScheme, tags: Collection[str]
 ) -> DataFrame:
     """One figure per company, tag and year, with its industry, for comparing companies."""
-    reported = reported_figures(facts, filings, Selection(tags=tuple(tags), require_sic=True))
+    reported = reported_figures(facts, filings, for_industries(tags))
     return scheme.classify(yearly_figures(reported))
 
 
 def asset_returns(facts: DataFrame, filings: DataFrame, scheme: IndustryScheme) -> DataFrame:
     """``(cik, year, industry, return_on_assets)``, in the industry of the assets figure."""
     tags = {"profits": PROFIT_TAG, "assets": ASSETS_TAG}
-    selection = Selection(tags=tuple(tags.values()), require_sic=True)
+    selection = for_industries(tags.values())
     years = company_years(reported_figures(facts, filings, selection), tags, sic_from=ASSETS_TAG)
     returns = years.withColumn("return_on_assets", ratio(F.col("profits"), F.col("assets")))
     measured = scheme.classify(returns.where(F.isnotnull("return_on_assets")))

@@ -64,10 +64,18 @@ class Selection:
         return reduce(and_, self.filing_rules().values())
 
 
-# Company-level work takes every tag, and companies without an industry code too.
+def for_companies(tags: Iterable[str]) -> Selection:
+    """Company-level work counts filings without an industry code too."""
+    return Selection(tags=tuple(tags))
+
+
+def for_industries(tags: Iterable[str]) -> Selection:
+    """Industry-level work counts only the filings that have an industry code."""
+    return Selection(tags=tuple(tags), require_sic=True)
+
+
 ALL_TAGS = Selection()
-# Industry totals take the built-in metrics of the filings that have an industry code.
-INDUSTRY_METRICS = Selection(tags=tuple(METRICS.values()), require_sic=True)
+INDUSTRY_METRICS = for_industries(METRICS.values())
 
 
 def in_batches(rows: DataFrame, prefix: str) -> DataFrame:

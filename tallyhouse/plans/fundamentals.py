@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.metrics import classified, industry_totals, panel, sum_tag
 from tallyhouse.operators.restatements import latest_figures
-from tallyhouse.operators.selection import Selection, reported_figures
-from tallyhouse.plans.publishing import publish_totals
+from tallyhouse.operators.selection import ALL_TAGS, for_companies, for_industries, reported_figures
+from tallyhouse.plans.publishing import publish_company_figures, publish_totals
 from tallyhouse.schemas import METRICS, PROFIT_TAG
-from tallyhouse.sources.folders import read_facts, read_filings
+from tallyhouse.sources.folders import read_for_selection
 from tallyhouse.sources.scheme import read_scheme
 
 # Test mode reads the deliveries of this year only.
@@ -31,7 +31,8 @@ def build_industry_fundamentals(
     the target is touched. Returns the published rows.
     """
     scheme = read_scheme(spark, industry_file)
-    facts, filings = _quarters(spark, source, TEST_MODE_PREFIX if test_mode else "")
+    prefix = TEST_MODE_PREFIX if test_mode else ""
+    facts, filings = read_for_selection(spark, source, for_industries(metrics.values()), prefix)
     return publish_totals(industry_totals(facts, filings, scheme, metrics), target)
 
 
@@ -40,7 +41,14 @@ def build_company_panel(
 ) -> DataFrame:
     """Every company's latest annual figures for all tags, from the folders starting ``prefix``."""
     scheme = read_scheme(spark, industry_file)
-    return panel(*_quarters(spark, source, prefix), scheme)
+    return panel(*read_for_selection(spark, source, ALL_TAGS, prefix), scheme)
+
+
+def build_company_figures(
+    spark: SparkSession, source: str, target: str, prefix: str = ""
+) -> DataFrame:
+    """Replace ``target`` with every company's latest dated figures, from which series are read."""
+    return publish_company_figures(*read_for_selection(spark, source, ALL_TAGS, prefix), target)
 
 
 def build_tag_report(
@@ -53,9 +61,6 @@ def build_tag_report(
 ) -> DataFrame:
     """One tag per year and industry. Unlike the main job, it counts companies without a code."""
     scheme = read_scheme(spark, industry_file)
-    reported = reported_figures(*_quarters(spark, source, prefix), Selection(tags=(tag,)))
+    selection = for_companies([tag])
+    reported = reported_figures(*read_for_selection(spark, source, selection, prefix), selection)
     return sum_tag(classified(latest_figures(reported), scheme), tag, label)
-
-
-def _quarters(spark: SparkSession, source: str, prefix: str) -> tuple[DataFrame, DataFrame]:
-    return read_facts(spark, source, prefix), read_filings(spark, source, prefix)

@@ -9,7 +9,7 @@ from tallyhouse.operators.grouping import attach
 from tallyhouse.operators.industries import IndustryScheme
 from tallyhouse.operators.metrics import TOTAL_KEY, classified, with_metric
 from tallyhouse.operators.restatements import FIGURE_KEY, PRECEDENCE, latest_figures
-from tallyhouse.operators.selection import Selection
+from tallyhouse.operators.selection import for_industries
 from tallyhouse.schemas import INDUSTRY_TOTAL_SCHEMA, METRICS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
@@ -102,7 +102,7 @@ class StoredTotals:
         scheme: IndustryScheme,
         metrics: Mapping[str, str] = METRICS,
     ):
-        self.selection = Selection(tags=tuple(metrics.values()), require_sic=True)
+        self.selection = for_industries(metrics.values())
         self.figures = StoredFigures(spark, f"{root}/figures")
         self._table = VersionedTable(spark, f"{root}/totals", _TOTALS, TOTAL_KEY)
         self._scheme = scheme

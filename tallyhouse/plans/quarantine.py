@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from tallyhouse.functions.dates import real_date
 from tallyhouse.operators.selection import pooled
-from tallyhouse.schemas import FACT_SCHEMA, FACTS_FILE, FILING_SCHEMA, FILINGS_FILE
+from tallyhouse.schemas import FACTS_FILE, FACT_SCHEMA, FILINGS_FILE, FILING_SCHEMA
 from tallyhouse.sources.records import quarter_file_lines, typed_field, typed_fields
 
 

@@ -7,12 +7,13 @@ from tallyhouse.operators import calendar, metrics, series
 from tallyhouse.operators.restatements import FIGURE_KEY, latest_figures
 from tallyhouse.operators.selection import ALL_TAGS, FILING_KEY, Selection, pooled, reported_figures
 from tallyhouse.plans.incremental import StoredFigures, StoredTotals
+from tallyhouse.plans.ingest import quarters_to_fetch
 from tallyhouse.plans.publishing import publish_company_figures, publish_totals
 from tallyhouse.plans.quarantine import quarantine_lines
 from tallyhouse.schemas import (
     ASSETS_TAG,
-    FILING_SCHEMA,
     FILINGS_FILE,
+    FILING_SCHEMA,
     LIABILITIES_TAG,
     QUARTER_FILES,
     REPURCHASES_TAG,
@@ -33,9 +34,8 @@ def pending_quarters(
     base_url: str = calendar.EXAMPLE_ARCHIVE_URL,
 ) -> DataFrame:
     """The quarters still to fetch, with their archives. An end year of None is the current one."""
-    quarters = calendar.quarter_calendar(spark, start_year, end_year)
-    present = calendar.extracted_batches(Warehouse(spark, data_dir).table("raw_files"))
-    return calendar.with_archive_url(calendar.missing_quarters(quarters, present), base_url)
+    files = Warehouse(spark, data_dir).table("raw_files")
+    return quarters_to_fetch(files, base_url, start_year, end_year)
 
 
 def read_zip_archives(spark: SparkSession, data_dir: str) -> DataFrame:

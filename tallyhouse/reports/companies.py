@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import real_date
 from tallyhouse.functions.numbers import growth, ratio
 from tallyhouse.operators.grouping import attach, greatest_per
 from tallyhouse.operators.restatements import company_years, latest_figures, yearly_figures
-from tallyhouse.operators.selection import Selection, reported_figures
+from tallyhouse.operators.selection import Selection, for_companies, reported_figures
 from tallyhouse.schemas import METRICS, PROFIT_TAG, REPURCHASES_TAG, REVENUE_TAG, TOTAL
 
 _INTERIM_PROFITS = Selection(tags=(PROFIT_TAG,), durations=(1, 3, 4), forms=("10-K", "10-Q"))
@@ -36,7 +36,7 @@ def series_changes(facts: DataFrame, filings: DataFrame) -> DataFrame:
 
 def year_fundamentals(facts: DataFrame, filings: DataFrame) -> DataFrame:
     """The four metrics of each company and year side by side, with their usual ratios."""
-    reported = reported_figures(facts, filings, Selection(tags=tuple(METRICS.values())))
+    reported = reported_figures(facts, filings, for_companies(METRICS.values()))
     profits, assets, equity = F.col("profits"), F.col("assets"), F.col("stockholders_equity")
     return company_years(reported, METRICS).withColumns(
         {
@@ -51,7 +51,7 @@ def year_fundamentals(facts: DataFrame, filings: DataFrame) -> DataFrame:
 def buybacks(facts: DataFrame, filings: DataFrame) -> DataFrame:
     """For each year with repurchases, the share of all profit so far that has gone into them."""
     tags = {"repurchases": REPURCHASES_TAG, "profits": PROFIT_TAG}
-    reported = reported_figures(facts, filings, Selection(tags=tuple(tags.values())))
+    reported = reported_figures(facts, filings, for_companies(tags.values()))
     so_far = Window.partitionBy("cik").orderBy("year")
     running = company_years(reported, tags).select(
         "cik",
@@ -100,7 +100,7 @@ def profit_by_quarter(facts: DataFrame, filings: DataFrame) -> DataFrame:
 
 def loss_runs(facts: DataFrame, filings: DataFrame) -> DataFrame:
     """Each run of consecutive loss years, and whether a year without a loss directly follows."""
-    years = yearly_figures(reported_figures(facts, filings, Selection(tags=(PROFIT_TAG,))))
+    years = yearly_figures(reported_figures(facts, filings, for_companies([PROFIT_TAG])))
     by_year = Window.partitionBy("cik").orderBy("year")
     has_next_year = F.lead("year").over(by_year).eqNullSafe(F.col("year") + 1)
     losses = years.withColumn("has_next_year", has_next_year).where("value < 0")

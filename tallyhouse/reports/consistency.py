@@ -15,6 +15,7 @@ from tallyhouse.operators.selection import (
     Selection,
     eligible_facts,
     eligible_filings,
+    for_companies,
     reported_figures,
 )
 from tallyhouse.schemas import ASSETS_TAG, EQUITY_TAG, LIABILITIES_TAG, METRICS, TOTAL
@@ -69,7 +70,7 @@ def unbalanced_sheets(facts: DataFrame, filings: DataFrame) -> DataFrame:
 
     ``same_filing`` is false where a partial restatement has mixed figures of several filings.
     """
-    reported = reported_figures(facts, filings, Selection(tags=tuple(_BALANCE_SHEET.values())))
+    reported = reported_figures(facts, filings, for_companies(_BALANCE_SHEET.values()))
     candidate = F.struct("filed", "adsh", "value")
     winners = reported.groupBy("cik", "ddate").agg(
         *(F.max(F.when(F.col("tag") == t, candidate)).alias(n) for n, t in _BALANCE_SHEET.items())

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import growth, ratio, total_where
 from tallyhouse.operators.grouping import attach, first_per
 from tallyhouse.operators.industries import IndustryScheme
-from tallyhouse.operators.metrics import TOTAL_KEY, industry_totals, metric_figures, yearly_by_industry
+from tallyhouse.operators.metrics import (
+    TOTAL_KEY,
+    industry_totals,
+    metric_figures,
+    yearly_by_industry,
+)
 from tallyhouse.schemas import ASSETS_TAG, METRICS
 
 

@@ -1,23 +1,33 @@
-"""Reading extracted quarter folders: ``<root>/YYYY_QN/num.txt`` and ``sub.txt``."""
+"""Reading extracted quarter folders: ``<root>/YYYY_QN/num.txt`` and ``sub.txt``.
+
+Column order changes between quarters, while Spark's CSV reader goes by position. The files are
+therefore scanned once as plain, splittable text, and each line is read by its own file's header
+with the same expressions that read the lines of archives.
+"""
 
-import csv
 import logging
-from collections import defaultdict
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingColumnError, NoQuartersError
-from tallyhouse.operators.selection import pooled, rows_per
-from tallyhouse.schemas import FACT_SCHEMA, FACTS_FILE, FILING_SCHEMA, FILINGS_FILE
+from tallyhouse.operators.selection import Selection, rows_per
+from tallyhouse.schemas import FACTS_FILE, FACT_SCHEMA, FILINGS_FILE, FILING_SCHEMA
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.records import typed_fields
+from tallyhouse.sources.records import typed_fields, with_layout, with_text_fields
+from tallyhouse.sources.unzip import missing_columns
 
 _log = logging.getLogger(__name__)
 
 _QUARTER_FOLDER = "[0-9][0-9][0-9][0-9]_Q[1-4]"
 
+_Headers = dict[str, str | None]
+
 
 def read_facts(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """The typed rows, with their ``batch``, of every quarter's ``num.txt``."""
@@ -29,14 +39,29 @@ def read_filings(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     return read_quarter_files(spark, root, FILINGS_FILE, FILING_SCHEMA, prefix)
 
 
+def read_for_selection(
+    spark: SparkSession, root: str, selection: Selection, prefix: str = ""
+) -> tuple[DataFrame, DataFrame]:
+    """Facts and filings, skipping unsplit the lines whose text rules them out of a selection."""
+    needed = [selection.taxonomy] if selection.tags is None else selection.tags
+    return (
+        read_quarter_files(spark, root, FACTS_FILE, FACT_SCHEMA, prefix, needed),
+        read_quarter_files(spark, root, FILINGS_FILE, FILING_SCHEMA, prefix, selection.forms),
+    )
+
+
 def read_quarter_files(
-    spark: SparkSession, root: str, file_name: str, schema: StructType, prefix: str = ""
+    spark: SparkSession,
+    root: str,
+    file_name: str,
+    schema: StructType,
+    prefix: str = "",
+    containing: Collection[str] = (),
 ) -> DataFrame:
     """Read one file of each quarter folder whose name starts with ``prefix``.
 
-    Stray files and folders, and the folders outside the prefix, are never opened. Column order
-    changes between quarters while a Spark scan goes by position, so there is one scan for each
-    distinct header. Large files are split between tasks.
+    Strays and the folders outside the prefix are never opened. Given ``containing``, only the
+    lines with one of those texts are read.
 
     Raises ``NoQuartersError`` if no folder matches and ``MissingColumnError`` if a header lacks
     a column of ``schema``. A file without any header, as an interrupted extraction leaves it,
@@ -45,16 +70,26 @@ def read_quarter_files(
     folder = Folder(spark, root)
     files = [f for f in folder.find(f"{_QUARTER_FOLDER}/{file_name}") if f.startswith(prefix)]
     if not files:
-        selection = f" starting with {prefix!r}" if prefix else ""
-        raise NoQuartersError(f"no quarter folder YYYY_QN{selection} in {root} has a {file_name}")
-
-    paths_by_header = defaultdict(list)
-    for file, header_line in folder.first_lines(files).items():
-        path = folder / file
-        paths_by_header[_checked_header(path, header_line, schema)].append(path)
-
-    scans = [_scan(spark, paths, header, schema) for header, paths in paths_by_header.items()]
-    return pooled(*scans).select("batch", *typed_fields(schema))
+        wanted = f" starting with {prefix!r}" if prefix else ""
+        raise NoQuartersError(f"no quarter folder YYYY_QN{wanted} in {root} has a {file_name}")
+    headers = folder.first_lines(files)
+    for file, header in headers.items():
+        if header is None:
+            _log.warning("%s has no header, so no figure can be read from it", folder / file)
+        elif missing := missing_columns(header, schema.names):
+            raise MissingColumnError(f"{folder / file} lacks the column {', '.join(missing)}")
+
+    text = spark.read.text([folder / file for file in files], lineSep="\n")
+    lines = _lines(text, F.substring_index("_metadata.file_path", "/", -2))
+    if containing:
+        lines = lines.where(reduce(or_, map(F.col("line_text").contains, containing)))
+
+    # One row per quarter, so the calendar bounds this broadcast.
+    listing = F.broadcast(_listing(spark, headers))
+    if not containing or any(t in (header or "") for t in containing for header in headers.values()):
+        lines = _without_headers(lines, listing)
+    split = with_text_fields(lines.join(with_layout(listing, schema), "file_path"), schema)
+    return split.select(F.substring_index("file_path", "/", 1).alias("batch"), *typed_fields(schema))
 
 
 def count_by_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -65,52 +100,42 @@ def count_by_batch(spark: SparkSession, root: str) -> DataFrame:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``(file_path, header_line)`` of every file below the root, strays included, for audits."""
     folder = Folder(spark, root)
-    headers = folder.first_lines(list(folder.walk()))
-    return spark.createDataFrame(list(headers.items()), "file_path string, header_line string")
+    return _listing(spark, folder.first_lines(list(folder.walk())))
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The unsplit data lines below the root as ``(line_id, file_path, line_text)``, for audits.
+    """``(line_id, file_path, line_text)`` of all lines after the first, unsplit, for audits.
 
     ``line_id`` tells the lines of one read apart; it is not a line number.
     """
-    # Unlike the text reader, this one drops each file's header. No line holds the separator.
-    lines = spark.read.csv(
-        str(root),
-        schema="line_text string",
-        sep="\uffff",
-        quote="",
-        header=True,
-        recursiveFileLookup=True,
-    )
     location = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
     relative = F.substr(location, F.lit(len(f"{Folder(spark, root).location()}/") + 1))
-    return lines.select(
-        F.monotonically_increasing_id().alias("line_id"), relative.alias("file_path"), "line_text"
-    )
+    lines = _lines(spark.read.text(str(root), lineSep="\n", recursiveFileLookup=True), relative)
+    numbered = lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+    return _without_headers(numbered, list_files(spark, root))
 
 
-def _checked_header(path: str, header_line: str | None, schema: StructType) -> tuple[str, ...]:
-    if header_line is None:
-        _log.warning("%s has no header, so no figure can be read from it", path)
-        return ()
-    header = tuple(next(csv.reader([header_line], delimiter="\t")))
-    missing = [name for name in schema.names if name not in header]
-    if missing:
-        raise MissingColumnError(f"{path} lacks the required column {', '.join(missing)}")
-    return header
+def _listing(spark: SparkSession, headers: _Headers) -> DataFrame:
+    columns = {"file_path": list(headers), "header_line": list(headers.values())}
+    return spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
 
 
-def _scan(
-    spark: SparkSession, paths: list[str], header: tuple[str, ...], schema: StructType
-) -> DataFrame:
-    """The wanted columns, as text, of files that share a header."""
-    positional = ", ".join(f"c{place} string" for place in range(len(header) or 1))
-    text = spark.read.csv(paths, schema=positional, sep="\t", header=bool(header), escape="")
-    return text.selectExpr(
-        "left(substring_index(_metadata.file_path, '/', -2), 7) AS batch",
-        *(
-            f"c{header.index(name)} AS `{name}`" if header else f"string(NULL) AS `{name}`"
-            for name in schema.names
-        ),
+def _lines(text: DataFrame, file_path: Column) -> DataFrame:
+    line = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return text.select(file_path.alias("file_path"), line.alias("line_text"))
+
+
+def _without_headers(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Drop each file's first line.
+
+    A text scan has no line numbers, so all lines equal to the header go, and any beyond the first
+    are put back.
+    """
+    key = ["file_path", "line_text"]
+    headers = listing.toDF(*key)
+    copy_no = F.row_number().over(Window.partitionBy("file_path").orderBy("line_text"))
+    repeats = lines.join(headers, key, "left_semi").withColumn("copy_no", copy_no)
+    kept = lines.join(headers, key, "left_anti").unionByName(
+        repeats.where("copy_no > 1").drop("copy_no")
     )
+    return kept.select(*lines.columns)

@@ -47,11 +47,20 @@ def archive_status(content: bytes, required: RequiredColumns) -> str:
                     pass
         except _DAMAGE:
             return "damaged_member"
-        if not set(columns) <= _column_names(header):
+        if missing_columns(header, columns):
             status = "missing_column"
     return status
 
 
+def missing_columns(header: str, required: Sequence[str]) -> list[str]:
+    """The required names that a header line lacks."""
+    try:
+        names = next(csv.reader([header], delimiter="\t"))
+    except csv.Error:
+        names = []
+    return [name for name in required if name not in names]
+
+
 def member_blocks(content: bytes, name: str) -> Iterator[tuple[str, str]]:
     """A member's header with each block of about ``BLOCK_BYTES`` of whole, LF-ended lines."""
     with zipfile.ZipFile(io.BytesIO(content)).open(name) as member:
@@ -80,10 +89,3 @@ def inflate(
 
 def _header_line(member: BinaryIO) -> str:
     return member.readline().decode("utf-8-sig", "replace").removesuffix("\n").removesuffix("\r")
-
-
-def _column_names(header: str) -> set[str]:
-    try:
-        return set(next(csv.reader([header], delimiter="\t")))
-    except csv.Error:
-        return set()

@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.quarters import batch_start
-from tallyhouse.operators.selection import FILING_KEY, Selection, eligible_facts, eligible_filings
+from tallyhouse.operators.selection import (
+    FILING_KEY,
+    Selection,
+    eligible_facts,
+    eligible_filings,
+    for_companies,
+)
 from tallyhouse.schemas import METRICS
 from tallyhouse.streaming.runner import start
 
-METRIC_TAGS = Selection(tags=tuple(METRICS.values()))
+METRIC_TAGS = for_companies(METRICS.values())
 
 _MATCHED = (
     "batch string, adsh string, tag string, ddate int, value decimal(28,4), "
