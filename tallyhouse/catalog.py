@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,15 @@ from tallyhouse.streaming import queries as streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERIES: dict[str, Query] = {
-    name: function
-    for module in (jobs, reports, models, streams, steps)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_of(jobs, reports, models, streams, steps)

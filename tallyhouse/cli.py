@@ -20,6 +20,7 @@ from tallyhouse.plans.publishing import company_series
 from tallyhouse.plans.quarantine import quarantine_lines
 from tallyhouse.reports.deliveries import audit_archives, audit_folders
 from tallyhouse.schemas import PROFIT_TAG
+from tallyhouse.session import session_builder
 from tallyhouse.sources.archives import read_archives, watch_archives
 from tallyhouse.sources.exports import write_csv
 from tallyhouse.sources.folders import list_files, read_lines
@@ -31,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(argv))
     run, output, rows = options.pop("run"), options.pop("output"), options.pop("rows")
-    spark = SparkSession.builder.appName("tallyhouse").getOrCreate()
+    spark = session_builder().getOrCreate()
     try:
         result = run(spark, **options)
     except InputError as error:
@@ -78,7 +79,7 @@ def _audit_archives(spark: SparkSession, archive_folder: str) -> DataFrame:
 
 def _quarantine(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Sort the lines of raw folders into typed facts, typed filings and a quarantine."""
-    return quarantine_lines(list_files(spark, source), read_lines(spark, source), target)
+    return quarantine_lines(list_files(spark, source), read_lines(spark, source), target).quarantine
 
 
 def _query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:

@@ -7,13 +7,17 @@ Each statement lies in the ``sql`` folder beside its query and builds on the nam
 from importlib.resources import files
 
 
-def statement(package: str, name: str) -> str:
-    """The complete statement for a query, over views that are named like the warehouse tables."""
+def with_subqueries(body: str) -> str:
+    """Complete a query, over views named like the warehouse tables, with the shared subqueries."""
     shared = files(__package__).joinpath("crosscheck.sql").read_text("utf-8")
-    body = files(package).joinpath("sql", f"{name}.sql").read_text("utf-8")
     return f"{shared}\nSELECT * FROM (\n{body})"
 
 
+def statement(package: str, name: str) -> str:
+    """The complete statement for a query of a package."""
+    return with_subqueries((files(package) / "sql" / f"{name}.sql").read_text("utf-8"))
+
+
 def statements(package: str) -> dict[str, str]:
     """The statements of all queries in a package that have one, by name."""
     names = (file.name.removesuffix(".sql") for file in files(package).joinpath("sql").iterdir())

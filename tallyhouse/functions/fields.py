@@ -8,8 +8,8 @@ _FIELD = r'\t"?+((?<=")[^"]*+|[^\t]*+)[^\t]*+'
 
 
 def is_data_line(line: Column) -> Column:
-    """Whether a line holds more than white space."""
-    return line.rlike(r"\S")
+    """Whether a line holds more than white space. Its first character nearly always tells."""
+    return (line >= "!") | line.rlike(r"\S")
 
 
 def split_fields(line: Column) -> Column:

@@ -15,7 +15,10 @@ from tallyhouse.sources.scratch import materialize
 
 _TAGS = {"profits": PROFIT_TAG, "assets": ASSETS_TAG, "equity": EQUITY_TAG}
 _COORDINATES = ["size", "earning", "equity_share"]
+_MIN_TASKS = 8
 _ROWS_PER_TASK = 250_000
+# Centres count as settled once none moves by more than this many standard deviations.
+_TOLERANCE = 0.02
 
 
 def cluster_profiles(
@@ -35,13 +38,15 @@ def cluster_profiles(
         mean, spread = moments[name]
         standardised.append((F.col(name) - mean) / spread if spread else F.lit(0.0))
 
-    # Seeding draws rows by their place, so reruns agree only if the places depend on the data alone.
-    arranged = points.repartition(math.ceil(moments.n / _ROWS_PER_TASK), "cik", "year")
+    # Seeds are drawn by their place, so reruns agree only if places depend on the data alone.
+    n_tasks = max(_MIN_TASKS, math.ceil(moments.n / _ROWS_PER_TASK))
+    arranged = points.repartition(n_tasks, "cik", "year")
     vectors = arranged.sortWithinPartitions("cik", "year").select(
         "cik", "year", array_to_vector(F.array(*standardised)).alias("features")
     )
-    model = KMeans(k=n_clusters, seed=seed, predictionCol="cluster_id").fit(vectors)
-    return model.transform(vectors).drop("features")
+    # The default block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=n_clusters, seed=seed, tol=_TOLERANCE, solver="row").fit(vectors)
+    return model.transform(vectors).selectExpr("cik", "year", "prediction AS cluster_id")
 
 
 def _points(facts: DataFrame, filings: DataFrame) -> DataFrame:

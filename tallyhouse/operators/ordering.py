@@ -48,30 +48,62 @@ def with_position(df: DataFrame, group: Sequence[str], order: Sequence[Column |
 def with_count_at_most(
     df: DataFrame, group: Sequence[str], value: str, tie_break: Sequence[str]
 ) -> DataFrame:
-    """Add ``n_at_most``, the rows of the group with no greater ``value``, and ``group_size``."""
-    placed = with_position(df, group, [value, *tie_break])
-    run = [*group, value, "slice"]
-    run_ends = placed.groupBy(*run).agg(F.max("position").alias("run_end"))
-    last_equal = F.max("run_end").over(Window.partitionBy(*group, value))
-    counts = run_ends.select(*run, last_equal.alias("n_at_most"))
-    return attach(placed, counts, run).drop("slice", "position")
+    """Add ``n_at_most``, the rows of the group with no greater ``value``, and ``group_size``.
 
+    That is all rows of the earlier slices, those of the row's own slice up to its value, and any
+    equal ones that a cut has left at the head of later slices. ``value`` is a non-null number.
+    """
+    sliced = in_slices(df, [*group, value, *tie_break])
+    head_end = F.max(F.struct(-F.col(value), "serial"))["serial"]
+    slices = sliced.groupBy(*group, "slice").agg(
+        F.count("*").alias("n_rows"),
+        F.min(value).alias("head"),
+        (head_end - F.min("serial") + 1).alias("head_rows"),
+    )
+    whole = Window.partitionBy(*group)
+    in_order = whole.orderBy("slice")
+    equal_from_here = F.sum("head_rows").over(
+        Window.partitionBy(*group, "head").orderBy(F.desc("slice"))
+    )
+    context = slices.withColumn("head_rows", equal_from_here).select(
+        *group,
+        "slice",
+        F.sum("n_rows").over(whole).alias("group_size"),
+        (F.sum("n_rows").over(in_order) - F.col("n_rows")).alias("n_before"),
+        F.lead(F.struct("head", "head_rows")).over(in_order).alias("next"),
+    )
+    n_here = F.count("*").over(Window.partitionBy(*group, "slice").orderBy(value))
+    n_later = F.when(F.col(value) == F.col("next.head"), F.col("next.head_rows")).otherwise(0)
+    placed = attach(sliced.withColumn("n_here", n_here), context, [*group, "slice"])
+    n_at_most = F.col("n_before") + F.col("n_here") + n_later
+    return placed.select(*df.columns, "group_size", n_at_most.alias("n_at_most"))
 
-def numbered_runs(df: DataFrame, group: Sequence[str], order: Sequence[str], state: str) -> DataFrame:
-    """Add ``run_no``, which starts at 1 in each group and rises whenever ``state`` changes."""
+
+def numbered_runs(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], state: str, *aggregates: Column
+) -> DataFrame:
+    """The runs of consecutive rows with an equal ``state``, with ``run_no`` from 1 in each group.
+
+    A run that crosses slices comes as one row per slice, each with its own ``aggregates``.
+    """
     in_slice = Window.partitionBy(*group, "slice").orderBy("serial")
     current = F.struct(state)
-    local = in_slices(df, [*group, *order]).withColumn(
-        "changes", F.count_if(F.lag(current).over(in_slice) != current).over(in_slice)
+    pieces = (
+        in_slices(df, [*group, *order])
+        .withColumn("changes", F.count_if(F.lag(current).over(in_slice) != current).over(in_slice))
+        .groupBy(*group, "slice", "changes", state)
+        .agg(*aggregates)
     )
-    slices = local.groupBy(*group, "slice").agg(
-        F.min_by(current, "serial").alias("opening"),
-        F.max_by(current, "serial").alias("closing"),
+    slices = pieces.groupBy(*group, "slice").agg(
+        F.min_by(current, "changes").alias("opening"),
+        F.max_by(current, "changes").alias("closing"),
         F.max("changes").alias("n_changes"),
     )
     in_group = Window.partitionBy(*group).orderBy("slice")
     starts_run = ~F.lag("closing").over(in_group).eqNullSafe(F.col("opening"))
     runs_so_far = F.sum(starts_run.cast("int") + F.col("n_changes")).over(in_group)
     firsts = slices.select(*group, "slice", (runs_so_far - F.col("n_changes")).alias("first_run"))
-    numbered = attach(local, firsts, [*group, "slice"])
-    return numbered.select(*df.columns, (F.col("first_run") + F.col("changes")).alias("run_no"))
+    numbered = attach(pieces, firsts, [*group, "slice"]).withColumn(
+        "run_no", F.col("first_run") + F.col("changes")
+    )
+    return numbered.drop("slice", "changes", "first_run")

@@ -4,14 +4,13 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from tallyhouse.functions.dates import real_date
-from tallyhouse.operators.selection import pooled
 from tallyhouse.schemas import FACTS_FILE, FACT_SCHEMA, FILINGS_FILE, FILING_SCHEMA
-from tallyhouse.sources.records import quarter_file_lines, typed_field, typed_fields
+from tallyhouse.sources.records import quarter_file_lines, typed_field
 
 
 class _LineRules(NamedTuple):
@@ -26,34 +25,59 @@ _RULES = {
     "filings": _LineRules(FILINGS_FILE, FILING_SCHEMA, ("adsh", "cik", "filed"), "filed"),
 }
 
+_QUARANTINE = "quarantine"
+_REJECTED = ["line_id", "file_path", "reason", "line_text"]
 
-def quarantine_lines(files: DataFrame, lines: DataFrame, target: str) -> DataFrame:
+
+class SortedLines(NamedTuple):
+    """The accepted lines as typed rows, and the rejected ones unchanged with their reason."""
+
+    facts: DataFrame
+    filings: DataFrame
+    quarantine: DataFrame
+
+
+def quarantine_lines(files: DataFrame, lines: DataFrame, target: str) -> SortedLines:
     """Sort each data line of the quarter files into one of three Parquet tables below ``target``.
 
-    Accepted lines become typed ``facts`` and ``filings``. The others go unchanged to
-    ``quarantine``, which is returned, with the first reason that applies: ``field_count``,
-    ``missing_key``, ``bad_number`` or ``bad_date``. A rerun replaces all three tables.
+    A line is rejected for the first reason that applies: ``field_count``, ``missing_key``,
+    ``bad_number`` or ``bad_date``. The tables, ``table=facts``, ``table=filings`` and
+    ``table=quarantine``, come from a single write. Each line is thus parsed once and lands in
+    exactly one of them, and a rerun replaces all three together.
     """
-    rejected = []
-    for table, rules in _RULES.items():
-        split = quarter_file_lines(files, lines, rules.file_name, rules.schema)
-        judged = split.withColumn("reason", _rejection_reason(rules))
-        accepted = judged.where(F.isnull("reason")).select("batch", *typed_fields(rules.schema))
-        accepted.write.mode("overwrite").parquet(f"{target}/{table}")
-        rejected.append(
-            judged.where(F.isnotnull("reason")).select("line_id", "file_path", "reason", "line_text")
-        )
-    quarantine = pooled(*rejected)
-    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
-    return files.sparkSession.read.schema(quarantine.schema).parquet(f"{target}/quarantine")
-
-
-def _rejection_reason(rules: _LineRules) -> Column:
-    numbers = [field for field in rules.schema if isinstance(field.dataType, NumericType)]
-    unreadable = (F.isnotnull(field.name) & typed_field(field).isNull() for field in numbers)
-    return (
-        F.when(F.col("n_fields") != F.col("width"), "field_count")
-        .when(reduce(or_, map(F.isnull, rules.keys)), "missing_key")
-        .when(reduce(or_, unreadable), "bad_number")
-        .when(real_date(typed_field(rules.schema[rules.date])).isNull(), "bad_date")
+    facts, filings = (_judged(files, lines, table) for table in _RULES)
+    judged = facts.unionByName(filings, allowMissingColumns=True)
+    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+        target, partitionBy="table"
+    )
+
+    stored = files.sparkSession.read.schema(judged.schema).parquet(target)
+    columns = {table: ["batch", *rules.schema.names] for table, rules in _RULES.items()}
+    return SortedLines(
+        **{
+            table: stored.where(F.col("table") == table).select(*names)
+            for table, names in (columns | {_QUARANTINE: _REJECTED}).items()
+        }
+    )
+
+
+def _judged(files: DataFrame, lines: DataFrame, table: str) -> DataFrame:
+    """The lines meant for a table with their typed fields, and the ``table`` that they go to."""
+    file_name, schema, keys, date = _RULES[table]
+    numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
+    n_filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in numbers))
+    typed = quarter_file_lines(files, lines, file_name, schema).withColumns(
+        {"n_delivered": n_filled} | {field.name: typed_field(field) for field in schema}
+    )
+    reason = (
+        F.when(F.expr("n_fields != width"), "field_count")
+        .when(reduce(or_, map(F.isnull, keys)), "missing_key")
+        .when(n_filled < F.col("n_delivered"), "bad_number")
+        .when(real_date(F.col(date)).isNull(), "bad_date")
+    )
+    return typed.withColumn("reason", reason).selectExpr(
+        f"IF(reason IS NULL, '{table}', '{_QUARANTINE}') AS `table`",
+        *(f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in _REJECTED),
+        "batch",
+        *schema.names,
     )

@@ -48,7 +48,7 @@ def quarantine_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that would silently become nulls, each with its reason."""
     data = Warehouse(spark, data_dir)
     target = scratch_folder(spark, "quarantine")
-    return quarantine_lines(data.table("raw_files"), data.table("raw_lines"), target)
+    return quarantine_lines(data.table("raw_files"), data.table("raw_lines"), target).quarantine
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:

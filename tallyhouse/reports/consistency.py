@@ -19,6 +19,7 @@ from tallyhouse.operators.selection import (
     reported_figures,
 )
 from tallyhouse.schemas import ASSETS_TAG, EQUITY_TAG, LIABILITIES_TAG, METRICS, TOTAL
+from tallyhouse.sources.scratch import materialize
 
 _BALANCE_SHEET = {"assets": ASSETS_TAG, "liabilities": LIABILITIES_TAG, "equity": EQUITY_TAG}
 
@@ -54,7 +55,7 @@ def ambiguous_figures(facts: DataFrame, filings: DataFrame) -> DataFrame:
     extremes = reported.groupBy(*FIGURE_KEY).agg(highest.alias("high"), lowest.alias("low"))
     contested = extremes.where("high.v != -low.v").select(*FIGURE_KEY, "high.filed")
     return (
-        attach(reported, contested, day_key, "left_semi")
+        attach(reported, materialize(contested, "contested"), day_key, "left_semi")
         .groupBy(*day_key)
         .agg(
             F.count_distinct("adsh").alias("n_filings"),

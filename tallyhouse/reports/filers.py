@@ -34,9 +34,11 @@ def directory(filings: DataFrame, scheme: IndustryScheme) -> DataFrame:
 def industry_spells(filings: DataFrame, scheme: IndustryScheme) -> DataFrame:
     """Each company's runs of consecutive filings in one industry, with the dates between them."""
     coded = current_listings(filings, "cik", "sic", "filed").where(F.isnotnull("sic"))
-    runs = numbered_runs(scheme.classify(coded).drop("sic"), ["cik"], ["filed", "adsh"], "industry")
+    classified = scheme.classify(coded).drop("sic")
+    extent = (F.min("filed").alias("filed"), F.count("*").alias("n"))
+    runs = numbered_runs(classified, ["cik"], ["filed", "adsh"], "industry", *extent)
 
-    # Filings are also shown to the spells on either side, in place of a window over the company.
+    # Runs are also shown to the spells on either side, in place of a window over the company.
     shown = runs.withColumn("distance", F.explode(F.lit([-1, 0, 1])))
     spell_no = (F.col("run_no") - F.col("distance")).cast("int").alias("spell_no")
 
@@ -48,7 +50,7 @@ def industry_spells(filings: DataFrame, scheme: IndustryScheme) -> DataFrame:
         of_spell(-1, "industry").alias("previous_industry"),
         of_spell(0, "filed").alias("valid_from"),
         of_spell(1, "filed").alias("valid_to"),
-        F.count_if(F.col("distance") == 0).alias("n_filings"),
+        F.expr("sum(n) FILTER (WHERE distance = 0) AS n_filings"),
     )
     return spells.where("n_filings > 0")
 

@@ -1,20 +1,22 @@
 """Profiles of the whole body of facts: which tags are used, how often, and with what amounts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import period_year
+from tallyhouse.functions.numbers import clipped
 from tallyhouse.functions.quarters import delivery_year
 from tallyhouse.operators.grouping import attach
 from tallyhouse.operators.restatements import FIGURE_KEY
 from tallyhouse.operators.selection import reported_figures
-from tallyhouse.schemas import AMOUNT
+from tallyhouse.schemas import AMOUNT, TOTAL
 from tallyhouse.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
 _DISTINCT_COUNTS = {"n_companies": ["cik"], "n_tags": ["tag"], "n_keys": FIGURE_KEY}
 
+_AMOUNT_GROUP = ["tag", "uom"]
 # A quantile's rank is off by at most one ten-thousandth of its group.
 _QUANTILE_ACCURACY = 10_000
 _QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
@@ -73,27 +75,38 @@ def estimate_key_counts(facts: DataFrame, filings: DataFrame) -> DataFrame:
 def estimate_quantiles(facts: DataFrame) -> DataFrame:
     """The 1st, 50th and 99th percentile of whole-company amounts per tag and unit.
 
-    Each estimate is an amount that was reported. The sketch works in doubles, so an estimate too
-    long for one is looked up again among the very large amounts.
+    Each estimate is an amount that was reported. The sketch works in doubles; only the groups
+    with an amount too long for a double take a second pass.
     """
-    group = ["tag", "uom"]
-    amounts = facts.where("value IS NOT NULL AND segments IS NULL AND coreg IS NULL").select(
-        *group, "value", F.col("value").cast("double").alias("estimate")
-    )
-    sketch = F.percentile_approx("estimate", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    estimates = (
-        amounts.groupBy(*group)
-        .agg(F.count("*").alias("n_values"), sketch.alias("estimates"))
-        .select(*group, "n_values", F.posexplode("estimates").alias("index", "estimate"))
-    )
-    large = amounts.where(f"value >= {_EXACT_AS_DOUBLE} OR value <= -{_EXACT_AS_DOUBLE}")
-    originals = large.groupBy(*group, "estimate").agg(F.min("value").alias("value"))
-    amount = F.coalesce("value", F.col("estimate").try_cast(AMOUNT))
-    return (
-        estimates.join(originals, [*group, "estimate"], "left")
-        .groupBy(*group, "n_values")
-        .agg(*(F.max(F.when(F.col("index") == i, amount)).alias(q) for i, q in enumerate(_QUANTILES)))
+    amounts = facts.where("value IS NOT NULL AND segments IS NULL AND coreg IS NULL")
+    value = F.col("value")
+    as_double = value.cast("double")
+    too_long = (F.abs(as_double) >= _EXACT_AS_DOUBLE) & ~as_double.try_cast(AMOUNT).eqNullSafe(value)
+    sketch = F.percentile_approx(as_double, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    sketched = amounts.groupBy(*_AMOUNT_GROUP).agg(
+        F.count("*").alias("n_values"),
+        *(sketch[index].cast(TOTAL).alias(name) for index, name in enumerate(_QUANTILES)),
+        F.bool_or(too_long).alias("lost_digits"),
     )
+    estimates = materialize(sketched, "quantiles")
+    exact, blurred = estimates.where("NOT lost_digits"), estimates.where("lost_digits")
+    if not blurred.isEmpty():
+        exact = exact.drop("lost_digits").unionByName(_restore_digits(amounts, blurred))
+    return exact.select(*_AMOUNT_GROUP, "n_values", *(F.col(q).cast(AMOUNT) for q in _QUANTILES))
+
+
+def _restore_digits(amounts: DataFrame, blurred: DataFrame) -> DataFrame:
+    """Sketch again in distances from each estimate, which a double holds exactly near zero."""
+
+    def restored(name: str, share: float) -> Column:
+        distance = F.col("value") - F.col(name)
+        nearby = F.when(F.abs(distance) < _EXACT_AS_DOUBLE, F.col("value"))
+        offset = clipped(distance.cast("double"), _EXACT_AS_DOUBLE)
+        amount = F.first(name) + F.percentile_approx(offset, share, _QUANTILE_ACCURACY).cast(TOTAL)
+        return F.least(F.greatest(amount, F.min(nearby)), F.max(nearby)).alias(name)
+
+    grouped = amounts.join(blurred, _AMOUNT_GROUP).groupBy(*_AMOUNT_GROUP, "n_values")
+    return grouped.agg(*(restored(name, share) for name, share in _QUANTILES.items()))
 
 
 def frequent_tags(facts: DataFrame, min_share: float = 0.0045) -> DataFrame:

@@ -1,6 +1,6 @@
 """Listing and marking files through the file systems that the Spark session is set up for."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -38,7 +38,7 @@ class Folder:
             else:
                 yield relative
 
-    def first_lines(self, files: list[str]) -> dict[str, str | None]:
+    def first_lines(self, files: Iterable[str]) -> dict[str, str | None]:
         """The first line of each file, or None if the file or that line is empty."""
         buffered, decoded = self._jvm.java.io.BufferedReader, self._jvm.java.io.InputStreamReader
         lines = {}

@@ -6,11 +6,11 @@ with the same expressions that read the lines of archives.
 """
 
 import logging
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Hashable, Mapping
 from functools import reduce
 from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,15 +19,13 @@ from tallyhouse.errors import MissingColumnError, NoQuartersError
 from tallyhouse.operators.selection import Selection, rows_per
 from tallyhouse.schemas import FACTS_FILE, FACT_SCHEMA, FILINGS_FILE, FILING_SCHEMA
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.records import typed_fields, with_layout, with_text_fields
-from tallyhouse.sources.unzip import missing_columns
+from tallyhouse.sources.records import typed_fields, with_text_fields
+from tallyhouse.sources.unzip import column_names
 
 _log = logging.getLogger(__name__)
 
 _QUARTER_FOLDER = "[0-9][0-9][0-9][0-9]_Q[1-4]"
 
-_Headers = dict[str, str | None]
-
 
 def read_facts(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """The typed rows, with their ``batch``, of every quarter's ``num.txt``."""
@@ -73,23 +71,18 @@ def read_quarter_files(
         wanted = f" starting with {prefix!r}" if prefix else ""
         raise NoQuartersError(f"no quarter folder YYYY_QN{wanted} in {root} has a {file_name}")
     headers = folder.first_lines(files)
-    for file, header in headers.items():
-        if header is None:
-            _log.warning("%s has no header, so no figure can be read from it", folder / file)
-        elif missing := missing_columns(header, schema.names):
-            raise MissingColumnError(f"{folder / file} lacks the column {', '.join(missing)}")
+    places = {file: _places(folder / file, header, schema) for file, header in headers.items()}
 
     text = spark.read.text([folder / file for file in files], lineSep="\n")
-    lines = _lines(text, F.substring_index("_metadata.file_path", "/", -2))
     if containing:
-        lines = lines.where(reduce(or_, map(F.col("line_text").contains, containing)))
+        text = text.where(reduce(or_, map(F.col("value").contains, containing)))
+    lines = _lines(text, F.substring_index("_metadata.file_path", "/", -2))
+    all_headers = "\n".join(filter(None, headers.values()))
+    if not containing or any(needed in all_headers for needed in containing):
+        lines = _without_headers(lines, headers)
 
-    # One row per quarter, so the calendar bounds this broadcast.
-    listing = F.broadcast(_listing(spark, headers))
-    if not containing or any(t in (header or "") for t in containing for header in headers.values()):
-        lines = _without_headers(lines, listing)
-    split = with_text_fields(lines.join(with_layout(listing, schema), "file_path"), schema)
-    return split.select(F.substring_index("file_path", "/", 1).alias("batch"), *typed_fields(schema))
+    split = with_text_fields(lines.withColumn("places", _per_file(places)), schema)
+    return split.select(F.expr("left(file_path, 7) AS batch"), *typed_fields(schema))
 
 
 def count_by_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +93,8 @@ def count_by_batch(spark: SparkSession, root: str) -> DataFrame:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``(file_path, header_line)`` of every file below the root, strays included, for audits."""
     folder = Folder(spark, root)
-    return _listing(spark, folder.first_lines(list(folder.walk())))
+    headers = folder.first_lines(folder.walk())
+    return spark.createDataFrame(list(headers.items()), "file_path string, header_line string")
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -108,16 +102,35 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
 
     ``line_id`` tells the lines of one read apart; it is not a line number.
     """
+    folder = Folder(spark, root)
     location = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-    relative = F.substr(location, F.lit(len(f"{Folder(spark, root).location()}/") + 1))
-    lines = _lines(spark.read.text(str(root), lineSep="\n", recursiveFileLookup=True), relative)
-    numbered = lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
-    return _without_headers(numbered, list_files(spark, root))
-
-
-def _listing(spark: SparkSession, headers: _Headers) -> DataFrame:
-    columns = {"file_path": list(headers), "header_line": list(headers.values())}
-    return spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
+    relative = F.substr(location, F.lit(len(f"{folder.location()}/") + 1))
+    text = spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True)
+    lines = _without_headers(_lines(text, relative), folder.first_lines(folder.walk()))
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+
+def _places(path: str, header: str | None, schema: StructType) -> tuple[int, ...]:
+    """Where each column of the schema stands in a file's lines."""
+    if header is None:
+        _log.warning("%s has no header, so no figure can be read from it", path)
+        return (-1,) * len(schema)
+    names = column_names(header)
+    if missing := [name for name in schema.names if name not in names]:
+        raise MissingColumnError(f"{path} lacks the column {', '.join(missing)}")
+    return tuple(map(names.index, schema.names))
+
+
+def _per_file(constants: Mapping[str, Hashable]) -> Column:
+    """The constant of each line's file. Files share a few layouts, so this needs no join."""
+    files_with = defaultdict(list)
+    for file, constant in constants.items():
+        files_with[constant].append(file)
+    chosen = F.when(F.lit(False), None)
+    for constant, files in files_with.items():
+        literal = F.lit(list(constant) if isinstance(constant, tuple) else constant)
+        chosen = chosen.when(F.col("file_path").isin(files), literal)
+    return chosen
 
 
 def _lines(text: DataFrame, file_path: Column) -> DataFrame:
@@ -125,17 +138,13 @@ def _lines(text: DataFrame, file_path: Column) -> DataFrame:
     return text.select(file_path.alias("file_path"), line.alias("line_text"))
 
 
-def _without_headers(lines: DataFrame, listing: DataFrame) -> DataFrame:
+def _without_headers(lines: DataFrame, headers: Mapping[str, str | None]) -> DataFrame:
     """Drop each file's first line.
 
-    A text scan has no line numbers, so all lines equal to the header go, and any beyond the first
-    are put back.
+    A text scan has no line numbers, so all lines equal to the header go, and a second, cheap scan
+    puts back any beyond the first.
     """
-    key = ["file_path", "line_text"]
-    headers = listing.toDF(*key)
+    is_header = F.col("line_text").eqNullSafe(_per_file(headers))
     copy_no = F.row_number().over(Window.partitionBy("file_path").orderBy("line_text"))
-    repeats = lines.join(headers, key, "left_semi").withColumn("copy_no", copy_no)
-    kept = lines.join(headers, key, "left_anti").unionByName(
-        repeats.where("copy_no > 1").drop("copy_no")
-    )
-    return kept.select(*lines.columns)
+    repeats = lines.where(is_header).withColumn("copy_no", copy_no).where("copy_no > 1")
+    return lines.where(~is_header).unionByName(repeats.drop("copy_no"))

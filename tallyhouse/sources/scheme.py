@@ -8,7 +8,7 @@ ranges of SIC codes::
     2900-2999
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SchemeError
@@ -52,29 +52,22 @@ def parse_scheme(lines: DataFrame) -> IndustryScheme:
 def _entries(lines: DataFrame) -> DataFrame:
     """One row for each range that holds a code, and one for each line with a problem."""
     # A scheme is one hand-kept file that is read from top to bottom, so it needs no shuffle.
-    stripped = lines.coalesce(1).select(
+    stripped = lines.coalesce(1).selectExpr(
+        "spark_partition_id() AS file",
         "line_no",
-        F.regexp_replace("line_text", _PADDING, "").alias("text"),
-        F.spark_partition_id().alias("file"),
+        f"regexp_replace(line_text, r'{_PADDING}', '') AS text",
+        "IF(endswith(text, ':'), left(text, length(text) - 1), NULL) AS heading",
     )
-    read = stripped.where("text != ''").withColumns(
-        {
-            "heading": F.expr("IF(endswith(text, ':'), left(text, length(text) - 1), NULL)"),
-            "sic_lo": F.regexp_extract("text", _RANGE, 1).try_cast("int"),
-            "sic_hi": F.regexp_extract("text", _RANGE, 2).try_cast("int"),
-        }
+    placed = stripped.where("text != ''").selectExpr(
+        "*",
+        f"try_cast(regexp_extract(text, r'{_RANGE}', 1) AS INT) AS sic_lo",
+        f"try_cast(regexp_extract(text, r'{_RANGE}', 2) AS INT) AS sic_hi",
+        "last(heading) IGNORE NULLS OVER (PARTITION BY file ORDER BY line_no) AS industry",
+        "int(count(heading) OVER (PARTITION BY file ORDER BY line_no)) AS priority",
+        "min(line_no) OVER (PARTITION BY file, heading) AS first_use",
     )
-    so_far = Window.partitionBy("file").orderBy("line_no")
-    placed = read.withColumns(
-        {
-            "industry": F.last("heading", ignorenulls=True).over(so_far),
-            "priority": F.count("heading").over(so_far).cast("int"),
-            "first_use": F.min("line_no").over(Window.partitionBy("file", "heading")),
-        }
-    )
-    problem = F.expr(
-        """CASE WHEN heading IS NOT NULL THEN IF(first_use < line_no, 'repeated industry', NULL)
-                WHEN sic_lo IS NULL OR sic_hi IS NULL THEN 'neither an industry nor a range'
-                WHEN priority = 0 THEN 'range before the first industry' END"""
-    )
-    return placed.withColumn("problem", problem).where("problem IS NOT NULL OR sic_lo <= sic_hi")
+    problem = """
+        CASE WHEN heading IS NOT NULL THEN IF(first_use < line_no, 'repeated industry', NULL)
+             WHEN sic_lo IS NULL OR sic_hi IS NULL THEN 'neither an industry nor a range'
+             WHEN priority = 0 THEN 'range before the first industry' END AS problem"""
+    return placed.selectExpr("*", problem).where("problem IS NOT NULL OR sic_lo <= sic_hi")

@@ -40,7 +40,8 @@ class Warehouse:
 
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
         """A table as a stream of the files that are added to it."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
+        # Opening the table makes a wrong path fail, where a stream alone would wait for files.
+        reader = self.spark.readStream.schema(self.table(name).schema)
         if files_per_delivery:
             reader = reader.option("maxFilesPerTrigger", files_per_delivery)
         # A stream takes a single file only when it is named by a glob.

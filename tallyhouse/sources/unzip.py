@@ -47,18 +47,17 @@ def archive_status(content: bytes, required: RequiredColumns) -> str:
                     pass
         except _DAMAGE:
             return "damaged_member"
-        if missing_columns(header, columns):
+        if not set(columns) <= set(column_names(header)):
             status = "missing_column"
     return status
 
 
-def missing_columns(header: str, required: Sequence[str]) -> list[str]:
-    """The required names that a header line lacks."""
+def column_names(header: str) -> list[str]:
+    """The names in a header line; none if it is no header at all."""
     try:
-        names = next(csv.reader([header], delimiter="\t"))
+        return next(csv.reader([header], delimiter="\t"))
     except csv.Error:
-        names = []
-    return [name for name in required if name not in names]
+        return []
 
 
 def member_blocks(content: bytes, name: str) -> Iterator[tuple[str, str]]:

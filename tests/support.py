@@ -3,7 +3,8 @@
 import io
 import math
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -11,8 +12,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.tables import TABLE_SCHEMAS, with_sic_code
 
 FACT_HEADER = "adsh tag version ddate qtrs uom segments coreg value footnote".split()
@@ -70,10 +73,11 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
 
 
 def deliver(warehouse: Path, name: str, rows: Iterable[dict]) -> None:
-    """Add one file to a table of a warehouse folder."""
+    """Add one file to a table of a warehouse folder, so that a stream never sees half of it."""
     table = warehouse / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), table / ".arriving")
+    (table / ".arriving").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def stored_rows(warehouse: str, name: str) -> list[dict]:
@@ -108,6 +112,21 @@ def of_batch(rows: Iterable[dict], batch: str) -> list[dict]:
     return [row for row in rows if row["batch"] == batch]
 
 
+@contextmanager
+def stopped_at(marker: str) -> Iterator[None]:
+    """Stop the job inside when its data is written but a marker with this in its path is not."""
+    mark = Folder.mark
+
+    def mark_or_stop(folder: Folder, relative: str) -> None:
+        if marker in folder / relative:
+            raise InterruptedError("stopped by the test")
+        mark(folder, relative)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Folder, "mark", mark_or_stop)
+        yield
+
+
 def duckdb_over(warehouse: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:

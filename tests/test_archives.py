@@ -13,7 +13,6 @@ from tallyhouse.reports.queries import archive_audit
 from tallyhouse.schemas import FACT_SCHEMA
 from tallyhouse.sources import unzip
 from tallyhouse.sources.archives import read_archives, read_member
-from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.folders import list_files
 from tallyhouse.sources.landing import LandedStore
 from tallyhouse.sources.tables import Warehouse
@@ -24,6 +23,7 @@ from tests.support import (
     fact,
     frame,
     quarter_members,
+    stopped_at,
     stored_rows,
     write_files,
     zipped,
@@ -132,15 +132,7 @@ def test_ingest_reports_every_quarter_and_lands_each_once(spark, tmp_path):
 def test_restart_redoes_only_the_unfinished_quarter(spark, tmp_path, monkeypatch):
     archives = write_files(tmp_path / "staged", {"2020q1.zip": FIRST, "2021q1.zip": SECOND})
     store, target = str(tmp_path / "store"), str(tmp_path / "totals")
-    mark = Folder.mark
-
-    def stop_before_second_marker(folder, relative):
-        if "2021" in relative:
-            raise InterruptedError
-        mark(folder, relative)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "mark", stop_before_second_marker)
+    with stopped_at("landed/2021_Q1"):
         ingest_archives(spark, archives, store, quarters_per_commit=1)
     assert LandedStore(spark, store).facts.count() == 16
 

@@ -107,7 +107,7 @@ def test_quarantine_puts_every_line_in_exactly_one_table(spark, tmp_path):
     }
     root, target = write_files(tmp_path / "raw", files), str(tmp_path / "sorted")
     for _ in range(2):
-        rejected = quarantine_lines(
+        facts, filings, rejected = quarantine_lines(
             folders.list_files(spark, root), folders.read_lines(spark, root), target
         )
 
@@ -121,5 +121,5 @@ def test_quarantine_puts_every_line_in_exactly_one_table(spark, tmp_path):
             ("d", "bad_date"),
         ],
     )
-    assert_rows(spark.read.parquet(f"{target}/facts").select("adsh", "value"), [("good", 1)])
-    assert_rows(spark.read.parquet(f"{target}/filings").select("adsh", "sic"), [("good", 140)])
+    assert_rows(facts.select("adsh", "value"), [("good", 1)])
+    assert_rows(filings.select("adsh", "sic"), [("good", 140)])
