@@ -109,7 +109,7 @@ _ARGUMENTS = {
     "--end-year": {"type": int, "help": "default: the current year"},
     "--extracted": {"help": "root of raw folders whose complete quarters count as present"},
     "--interval": {"help": "keep watching, such as every '5 minutes' (default: catch up and stop)"},
-    "--output": {"help": "write the whole result to this folder as CSV instead of showing it"},
+    "--output": {"help": "write the whole result as CSV to this new folder instead of showing it"},
     "--rows": {"type": int, "default": 20, "help": "rows to show (default: %(default)s)"},
 }
 

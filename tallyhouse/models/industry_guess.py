@@ -65,7 +65,8 @@ def propose_industries(
 
 def _traits(facts: DataFrame, filings: DataFrame) -> DataFrame:
     """Per company: each tag it uses, each tag it only reports below zero, and its size class."""
-    amounts = reported_figures(facts, filings).groupBy("cik", "tag").agg(F.max("value").alias("top"))
+    reported = reported_figures(facts, filings)
+    amounts = reported.groupBy("cik", "tag").agg(F.max("value").alias("top"))
     tag, top = F.col("tag"), F.col("top")
     negative = F.when(top < 0, F.concat(F.lit("negative:"), tag))
     size = F.when(tag == ASSETS_TAG, F.concat(F.lit("size:"), F.floor(F.log10(top))))

@@ -18,7 +18,9 @@ from tallyhouse.sources.scratch import materialize
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``(node, component)`` for every linked node but the least, which names its component."""
-    edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
+    edges = links.select(
+        F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
+    )
     while True:
         edges = materialize(_collapse_locally(edges.where("node != parent").distinct()), "stars")
         if _is_forest_of_stars(edges):

@@ -39,5 +39,5 @@ def attach(
     sits directly on an aggregate.
     """
     renamed = {key: f"summary_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_group = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())

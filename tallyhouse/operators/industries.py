@@ -68,7 +68,9 @@ class IndustryScheme:
         industry = F.when(F.isnull(code), OTHER)
         in_order = sorted(self.inline, key=attrgetter("priority"))
         for name, ranges in groupby(in_order, key=attrgetter("industry")):
-            holds = " OR ".join(f"`{code}` >= {r.sic_lo} AND `{code}` <= {r.sic_hi}" for r in ranges)
+            holds = " OR ".join(
+                f"`{code}` >= {r.sic_lo} AND `{code}` <= {r.sic_hi}" for r in ranges
+            )
             industry = industry.when(F.expr(holds), name)
         return industry.otherwise(OTHER)
 

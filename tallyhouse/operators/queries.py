@@ -94,7 +94,9 @@ def cast_sic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's industry code as it was delivered and as a number."""
     filings = Warehouse(spark, data_dir).table("filings")
     delivered = F.col("sic")
-    return filings.select(*FILING_KEY, delivered.alias("sic_text"), sic_code(delivered).alias("sic"))
+    return filings.select(
+        *FILING_KEY, delivered.alias("sic_text"), sic_code(delivered).alias("sic")
+    )
 
 
 def classify_industry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,9 +197,8 @@ def quarter_labels(
     """For each filing, the batch and archive of the quarter in which it was accepted."""
     day = dates.utc_date(F.col("accepted"))
     year, quarter = F.year(day), F.quarter(day)
-    quarters = Warehouse(spark, data_dir).filings.select(
-        "adsh", year.alias("year"), quarter.alias("quarter"), batch_label(year, quarter).alias("batch")
-    )
+    labels = {"year": year, "quarter": quarter, "batch": batch_label(year, quarter)}
+    quarters = Warehouse(spark, data_dir).filings.withColumns(labels).select("adsh", *labels)
     return calendar.with_archive_url(quarters, base_url)
 
 

@@ -14,7 +14,9 @@ FIGURE_KEY = ["cik", "tag", "ddate"]
 PRECEDENCE = ["filed", "adsh", "value", "sic"]
 
 
-def latest_figures(reported: DataFrame, *aggregates: Column, carry: Sequence[str] = ()) -> DataFrame:
+def latest_figures(
+    reported: DataFrame, *aggregates: Column, carry: Sequence[str] = ()
+) -> DataFrame:
     """The most recently filed figure of each company, tag and period end.
 
     A balance and a full-year flow with the same key compete. The ``carry`` columns are taken

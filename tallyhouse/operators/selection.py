@@ -87,7 +87,8 @@ def eligible_facts(
     facts: DataFrame, selection: Selection = ALL_TAGS, extra: Iterable[str] = ()
 ) -> DataFrame:
     """``(batch, adsh, tag, ddate, value)`` and any ``extra`` columns of the facts that count."""
-    return facts.where(selection.accepts_fact()).select(*FILING_KEY, "tag", "ddate", "value", *extra)
+    kept = facts.where(selection.accepts_fact())
+    return kept.select(*FILING_KEY, "tag", "ddate", "value", *extra)
 
 
 def eligible_filings(filings: DataFrame, selection: Selection = ALL_TAGS) -> DataFrame:
@@ -109,7 +110,9 @@ def reported_figures(
     facts: DataFrame, filings: DataFrame, selection: Selection = ALL_TAGS, extra: Iterable[str] = ()
 ) -> DataFrame:
     """Each eligible fact of an eligible filing, with that filing's company, code and date."""
-    return with_filing(eligible_facts(facts, selection, extra), eligible_filings(filings, selection))
+    return with_filing(
+        eligible_facts(facts, selection, extra), eligible_filings(filings, selection)
+    )
 
 
 def pooled(*deliveries: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.metrics import classified, industry_totals, panel, sum_tag
 from tallyhouse.operators.restatements import latest_figures
 from tallyhouse.operators.selection import ALL_TAGS, for_companies, for_industries, reported_figures
-from tallyhouse.plans.publishing import publish_company_figures, publish_totals
+from tallyhouse.plans.publishing import check_target, publish_company_figures, publish_totals
 from tallyhouse.schemas import METRICS, PROFIT_TAG
 from tallyhouse.sources.folders import read_for_selection
 from tallyhouse.sources.scheme import read_scheme
@@ -30,6 +30,7 @@ def build_industry_fundamentals(
     other folders have no effect. The scheme, the folders and their headers are checked before
     the target is touched. Returns the published rows.
     """
+    check_target(spark, target, source, industry_file)
     scheme = read_scheme(spark, industry_file)
     prefix = TEST_MODE_PREFIX if test_mode else ""
     facts, filings = read_for_selection(spark, source, for_industries(metrics.values()), prefix)
@@ -48,6 +49,7 @@ def build_company_figures(
     spark: SparkSession, source: str, target: str, prefix: str = ""
 ) -> DataFrame:
     """Replace ``target`` with every company's latest dated figures, from which series are read."""
+    check_target(spark, target, source)
     return publish_company_figures(*read_for_selection(spark, source, ALL_TAGS, prefix), target)
 
 

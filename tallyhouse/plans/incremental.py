@@ -11,7 +11,7 @@ from tallyhouse.operators.metrics import TOTAL_KEY, classified, with_metric
 from tallyhouse.operators.restatements import FIGURE_KEY, PRECEDENCE, latest_figures
 from tallyhouse.operators.selection import for_industries
 from tallyhouse.schemas import INDUSTRY_TOTAL_SCHEMA, METRICS
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.versioned import VersionedTable
 
 _FIGURES = """
@@ -36,35 +36,11 @@ class StoredFigures:
         """Merge ``reported_figures`` in, writing only the keys that change. Returns the version."""
         version = self._table.version() + 1
         arrived = latest_figures(reported, F.min("filed").alias("first_filed"))
-        if version > 1:
-            # With its size known, a small delivery is looked up without shuffling the table.
-            arrived = materialize(arrived, "delivery")
-        stored = self._table.read(keys=arrived).select(
-            *FIGURE_KEY,
-            F.struct(*PRECEDENCE).alias("old"),
-            F.col("first_filed").alias("old_first_filed"),
-            "inserted_in",
-            "restated_in",
-        )
-        merged = attach(arrived, stored, FIGURE_KEY, "left").withColumns(
-            {
-                "new": F.greatest(F.struct(*PRECEDENCE), "old"),
-                "first_filed": F.least("first_filed", "old_first_filed"),
-            }
-        )
-        changed = merged.where("NOT (new <=> old AND first_filed <=> old_first_filed)")
-        same_report = F.col("new").dropFields("sic").eqNullSafe(F.col("old").dropFields("sic"))
-        return self._table.upsert(
-            changed.select(
-                *FIGURE_KEY,
-                "new.*",
-                "first_filed",
-                F.coalesce("inserted_in", F.lit(version)).alias("inserted_in"),
-                F.when(same_report, F.col("restated_in")).otherwise(version).alias("restated_in"),
-                F.col("old.value").alias("previous_value"),
-                F.col("old.sic").alias("previous_sic"),
-            )
-        )
+        if version == 1:
+            return self._table.upsert(self._changes(arrived, version))
+        # With its size known, a small delivery is looked up without shuffling the table.
+        with materialized(arrived, "delivery") as delivery:
+            return self._table.upsert(self._changes(delivery, version))
 
     def read(self, since: int = 0) -> DataFrame:
         """The current figures, each with the ``action`` that befell it after version ``since``."""
@@ -87,6 +63,33 @@ class StoredFigures:
         entries = self._table.changes_after(version).selectExpr("tag", "ddate", both_sides)
         return entries.where(F.isnotnull("value"))
 
+    def _changes(self, arrived: DataFrame, version: int) -> DataFrame:
+        """The new row of each key for which an arrived figure wins or was filed earlier."""
+        candidate = f"struct({', '.join(PRECEDENCE)})"
+        stored = self._table.read(keys=arrived).selectExpr(
+            *FIGURE_KEY,
+            f"{candidate} AS old",
+            "first_filed AS old_first_filed",
+            "inserted_in",
+            "restated_in",
+        )
+        merged = attach(arrived, stored, FIGURE_KEY, "left").withColumns(
+            {
+                "new": F.expr(f"greatest({candidate}, old)"),
+                "first_filed": F.expr("least(first_filed, old_first_filed)"),
+            }
+        )
+        same_report = "(new.filed, new.adsh, new.value) <=> (old.filed, old.adsh, old.value)"
+        return merged.where("NOT (new <=> old AND first_filed <=> old_first_filed)").selectExpr(
+            *FIGURE_KEY,
+            "new.*",
+            "first_filed",
+            f"coalesce(inserted_in, {version}) AS inserted_in",
+            f"IF({same_report}, restated_in, {version}) AS restated_in",
+            "old.value AS previous_value",
+            "old.sic AS previous_sic",
+        )
+
 
 class StoredTotals:
     """Industry totals, with the latest figures behind them. A store keeps its scheme and metrics.

@@ -2,23 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.errors import InputError
 from tallyhouse.operators.restatements import latest_figures
 from tallyhouse.operators.selection import reported_figures
 from tallyhouse.operators.series import in_period_order, of_company
 from tallyhouse.schemas import COMPANY_FIGURE_SCHEMA, INDUSTRY_TOTAL_SCHEMA
 from tallyhouse.sources.exports import read_csv, write_csv
+from tallyhouse.sources.filesystem import Folder
+
+
+def check_target(spark: SparkSession, target: str, *inputs: str | None) -> None:
+    """Refuse a target that is or holds one of a job's inputs, since publishing replaces it."""
+    replaced = f"{Folder(spark, target).location()}/"
+    for path in filter(None, inputs):
+        if f"{Folder(spark, path).location()}/".startswith(replaced):
+            raise InputError(f"publishing to {target} would replace the input {path}")
 
 
 def publish_totals(totals: DataFrame, target: str, append: bool = False) -> DataFrame:
     """Replace ``target`` with the totals, or add them to it. Returns what it then holds."""
-    write_csv(totals.select(*INDUSTRY_TOTAL_SCHEMA.names), target, append)
+    mode = "append" if append else "overwrite"
+    write_csv(totals.select(*INDUSTRY_TOTAL_SCHEMA.names), target, mode)
     return read_csv(totals.sparkSession, target, INDUSTRY_TOTAL_SCHEMA)
 
 
 def publish_company_figures(facts: DataFrame, filings: DataFrame, target: str) -> DataFrame:
     """Replace ``target`` with every company's latest figures for all tags, and return them."""
     latest = latest_figures(reported_figures(facts, filings))
-    write_csv(latest.select(*COMPANY_FIGURE_SCHEMA.names), target)
+    write_csv(latest.select(*COMPANY_FIGURE_SCHEMA.names), target, "overwrite")
     return read_csv(facts.sparkSession, target, COMPANY_FIGURE_SCHEMA)
 
 

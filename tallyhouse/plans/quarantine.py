@@ -43,13 +43,11 @@ def quarantine_lines(files: DataFrame, lines: DataFrame, target: str) -> SortedL
     A line is rejected for the first reason that applies: ``field_count``, ``missing_key``,
     ``bad_number`` or ``bad_date``. The tables, ``table=facts``, ``table=filings`` and
     ``table=quarantine``, come from a single write. Each line is thus parsed once and lands in
-    exactly one of them, and a rerun replaces all three together.
+    exactly one of them. The target must be new, so that no earlier quarantine is lost.
     """
     facts, filings = (_judged(files, lines, table) for table in _RULES)
     judged = facts.unionByName(filings, allowMissingColumns=True)
-    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        target, partitionBy="table"
-    )
+    judged.write.parquet(target, partitionBy="table")
 
     stored = files.sparkSession.read.schema(judged.schema).parquet(target)
     columns = {table: ["batch", *rules.schema.names] for table, rules in _RULES.items()}

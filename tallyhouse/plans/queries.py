@@ -47,7 +47,7 @@ def read_zip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that would silently become nulls, each with its reason."""
     data = Warehouse(spark, data_dir)
-    target = scratch_folder(spark, "quarantine")
+    target = f"{scratch_folder(spark, 'quarantine')}/lines"
     return quarantine_lines(data.table("raw_files"), data.table("raw_lines"), target).quarantine
 
 
@@ -59,7 +59,9 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         quarter_file_lines(files, lines, name, schema).select("batch", *typed_fields(schema))
         for name, schema in QUARTER_FILES.items()
     )
-    return pooled(reported_figures(data.facts, data.filings), reported_figures(raw_facts, raw_filings))
+    return pooled(
+        reported_figures(data.facts, data.filings), reported_figures(raw_facts, raw_filings)
+    )
 
 
 def classify_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,9 @@ def preview_company_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Industry totals for the user's own catalogue of metrics."""
     data = Warehouse(spark, data_dir)
-    return metrics.catalog_totals(data.facts, data.filings, data.scheme, data.table("metric_catalog"))
+    return metrics.catalog_totals(
+        data.facts, data.filings, data.scheme, data.table("metric_catalog")
+    )
 
 
 def industry_metrics_export(spark: SparkSession, data_dir: str) -> DataFrame:

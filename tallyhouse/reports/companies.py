@@ -79,7 +79,11 @@ def profit_by_quarter(facts: DataFrame, filings: DataFrame) -> DataFrame:
     months = (
         reported.where(real_date(F.col("ddate")).isNotNull())
         .groupBy("cik", F.expr("int(ddate div 100) AS period_month"))
-        .agg(winner(1).alias("quarter"), winner(3).alias("nine_months"), winner(4).alias("full_year"))
+        .agg(
+            winner(1).alias("quarter"),
+            winner(3).alias("nine_months"),
+            winner(4).alias("full_year"),
+        )
         .withColumn("month_no", F.expr("period_month div 100 * 12 + period_month % 100"))
     )
     every_third_month = Window.partitionBy("cik", F.col("month_no") % 3).orderBy("month_no")

@@ -93,7 +93,10 @@ def concentration(facts: DataFrame, filings: DataFrame, scheme: IndustryScheme)
     largest = first_per(assets, group, [F.desc("value")], 4, "place")
     top_four = largest.groupBy(*group).agg(F.sum("value").cast("double").alias("top_four"))
     return attach(sums, top_four, group).selectExpr(
-        *group, "n_companies", "squares / (total * total) AS hhi", "top_four / total AS top_four_share"
+        *group,
+        "n_companies",
+        "squares / (total * total) AS hhi",
+        "top_four / total AS top_four_share",
     )
 
 

@@ -68,9 +68,8 @@ def _shortlists(sizes: DataFrame, n: int) -> DataFrame:
     level = [*PEER_GROUP, "value"]
     lowest = first_per(sizes, level, ["cik"], n + 1, "place")
     levels = lowest.groupBy(*level).agg(F.collect_list("cik").alias("ciks"))
-    offers = with_position(levels, PEER_GROUP, ["value"]).selectExpr(
-        "*", f"explode(sequence(greatest(position - {n}, 1), least(position + {n}, group_size))) near"
-    )
+    reach = F.expr(f"sequence(greatest(position - {n}, 1), least(position + {n}, group_size))")
+    offers = with_position(levels, PEER_GROUP, ["value"]).withColumn("near", F.explode(reach))
     neighbourhoods = offers.groupBy(*PEER_GROUP, "near").agg(
         F.expr("max(IF(position = near, value, NULL)) AS value"),
         F.collect_list(F.struct("value", "ciks")).alias("levels"),

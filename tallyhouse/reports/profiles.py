@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import period_year
-from tallyhouse.functions.numbers import clipped
 from tallyhouse.functions.quarters import delivery_year
 from tallyhouse.operators.grouping import attach
 from tallyhouse.operators.restatements import FIGURE_KEY
@@ -81,7 +80,7 @@ def estimate_quantiles(facts: DataFrame) -> DataFrame:
     amounts = facts.where("value IS NOT NULL AND segments IS NULL AND coreg IS NULL")
     value = F.col("value")
     as_double = value.cast("double")
-    too_long = (F.abs(as_double) >= _EXACT_AS_DOUBLE) & ~as_double.try_cast(AMOUNT).eqNullSafe(value)
+    too_long = (F.abs(as_double) >= _EXACT_AS_DOUBLE) & (as_double.cast(TOTAL) != value)
     sketch = F.percentile_approx(as_double, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     sketched = amounts.groupBy(*_AMOUNT_GROUP).agg(
         F.count("*").alias("n_values"),
@@ -89,20 +88,25 @@ def estimate_quantiles(facts: DataFrame) -> DataFrame:
         F.bool_or(too_long).alias("lost_digits"),
     )
     estimates = materialize(sketched, "quantiles")
-    exact, blurred = estimates.where("NOT lost_digits"), estimates.where("lost_digits")
-    if not blurred.isEmpty():
-        exact = exact.drop("lost_digits").unionByName(_restore_digits(amounts, blurred))
-    return exact.select(*_AMOUNT_GROUP, "n_values", *(F.col(q).cast(AMOUNT) for q in _QUANTILES))
+    largest = F.greatest(*map(F.abs, _QUANTILES))
+    is_blurred = F.col("lost_digits") & (largest >= _EXACT_AS_DOUBLE)
+    if not estimates.where(is_blurred).isEmpty():
+        restored = _restore_digits(amounts, estimates.where(is_blurred))
+        estimates = estimates.where(~is_blurred).drop("lost_digits").unionByName(restored)
+    quantiles = (F.col(name).cast(AMOUNT) for name in _QUANTILES)
+    return estimates.select(*_AMOUNT_GROUP, "n_values", *quantiles)
 
 
 def _restore_digits(amounts: DataFrame, blurred: DataFrame) -> DataFrame:
     """Sketch again in distances from each estimate, which a double holds exactly near zero."""
+    value = F.col("value")
 
     def restored(name: str, share: float) -> Column:
-        distance = F.col("value") - F.col(name)
-        nearby = F.when(F.abs(distance) < _EXACT_AS_DOUBLE, F.col("value"))
-        offset = clipped(distance.cast("double"), _EXACT_AS_DOUBLE)
-        amount = F.first(name) + F.percentile_approx(offset, share, _QUANTILE_ACCURACY).cast(TOTAL)
+        rough = value.cast("double") - F.col(name).cast("double")
+        is_near = F.abs(rough) < _EXACT_AS_DOUBLE / 2
+        distance = F.when(is_near, (value - F.col(name)).cast("double")).otherwise(rough)
+        correction = F.percentile_approx(distance, share, _QUANTILE_ACCURACY).cast(TOTAL)
+        amount, nearby = F.first(name) + correction, F.when(is_near, value)
         return F.least(F.greatest(amount, F.min(nearby)), F.max(nearby)).alias(name)
 
     grouped = amounts.join(blurred, _AMOUNT_GROUP).groupBy(*_AMOUNT_GROUP, "n_values")

@@ -10,7 +10,8 @@ WITH winners AS (
           UNION ALL
           SELECT whole.cik, whole.month, whole.value - part.value, true
           FROM winners AS whole
-          JOIN winners AS part ON part.cik = whole.cik AND part.month = whole.month - INTERVAL 3 MONTH
+          JOIN winners AS part
+              ON part.cik = whole.cik AND part.month = whole.month - INTERVAL 3 MONTH
           WHERE whole.qtrs = 4 AND part.qtrs = 3)
     QUALIFY row_number() OVER (PARTITION BY cik, month ORDER BY derived) = 1
 )

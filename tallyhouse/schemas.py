@@ -46,7 +46,11 @@ INDUSTRY_TOTAL_SCHEMA = (
 )
 
 COMPANY_FIGURE_SCHEMA = (
-    StructType().add("cik", "long").add("tag", "string").add("ddate", "integer").add("value", AMOUNT)
+    StructType()
+    .add("cik", "long")
+    .add("tag", "string")
+    .add("ddate", "integer")
+    .add("value", AMOUNT)
 )
 
 # US-GAAP tags of the concepts that the jobs work with.

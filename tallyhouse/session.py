@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Splitting a hot join key is worth an extra shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A quarter's streaming state need not fit in the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

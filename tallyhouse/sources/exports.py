@@ -7,12 +7,12 @@ from pyspark.sql.types import StructType
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 # Stands in for an unquoted empty field while reading, so that a quoted one stays empty text.
-_NULL_MARKER = "￿"
+_NULL_MARKER = "\uffff"
 
 
-def write_csv(df: DataFrame, folder: str, append: bool = False) -> None:
-    """Replace the folder's contents with ``df``, or add to them if ``append`` is set."""
-    df.write.mode("append" if append else "overwrite").csv(
+def write_csv(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write a new folder, or ``overwrite`` or ``append`` to an existing one."""
+    df.write.mode(mode).csv(
         str(folder), ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
     )
 

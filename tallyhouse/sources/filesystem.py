@@ -21,7 +21,7 @@ class Folder:
 
     def location(self) -> str:
         """The absolute path, with the scheme of its file system."""
-        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString().rstrip("/")
 
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob, sorted; none if the folder does not exist."""
@@ -55,9 +55,17 @@ class Folder:
         """Create an empty marker file."""
         self._files.create(self._hadoop_path(self / relative)).close()
 
-    def new_temporary(self, label: str) -> str:
-        """Make a subfolder with a fresh name, which lasts until the application ends."""
-        path = self / f"{label}-{uuid4().hex}"
-        self._files.mkdirs(self._hadoop_path(path))
-        self._files.deleteOnExit(self._hadoop_path(path))
-        return path
+
+class TemporaryFolder(Folder):
+    """A folder with a fresh name, made here and removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)

@@ -76,7 +76,7 @@ def read_quarter_files(
     text = spark.read.text([folder / file for file in files], lineSep="\n")
     if containing:
         text = text.where(reduce(or_, map(F.col("value").contains, containing)))
-    lines = _lines(text, F.substring_index("_metadata.file_path", "/", -2))
+    lines = _lines(text, F.substring_index(F.input_file_name(), "/", -2))
     all_headers = "\n".join(filter(None, headers.values()))
     if not containing or any(needed in all_headers for needed in containing):
         lines = _without_headers(lines, headers)
@@ -103,7 +103,7 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     ``line_id`` tells the lines of one read apart; it is not a line number.
     """
     folder = Folder(spark, root)
-    location = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    location = F.expr("url_decode(replace(replace(input_file_name(), ':///', ':/'), '+', '%2B'))")
     relative = F.substr(location, F.lit(len(f"{folder.location()}/") + 1))
     text = spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True)
     lines = _without_headers(_lines(text, relative), folder.first_lines(folder.walk()))

@@ -1,22 +1,47 @@
-"""The store of landed quarters: typed facts and filings as Parquet, partitioned by batch."""
+"""Landed quarters: typed facts and filings as Parquet, stored by quarter.
+
+Every attempt to land writes a load of its own, ``facts/load=…/batch=…`` and the same below
+``filings``, and is recorded once both tables are complete. Readers take only recorded loads. A
+stopped attempt is thus never seen and need not be cleared away, and nothing depends on renaming
+folders, which object stores cannot do in one step.
+"""
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import FACT_SCHEMA, FILING_SCHEMA
+from tallyhouse.schemas import FACTS_FILE, FILINGS_FILE, QUARTER_FILES
+from tallyhouse.sources.archives import read_member
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.parquet import no_rows, replace_partitions
+from tallyhouse.sources.versioned import no_rows
 
+_MEMBERS = {"facts": FACTS_FILE, "filings": FILINGS_FILE}
 
-class LandedStore:
-    """``facts/batch=…``, ``filings/batch=…`` and one marker in ``landed/`` per finished quarter.
 
-    Readers see only marked quarters, and landing a quarter again replaces what a stopped run left
-    of it. A quarter is therefore there once and whole, or not at all.
-    """
+def write_load(sound_archives: DataFrame, root: str) -> str:
+    """Store the facts and filings of archives that are known to be sound. Returns the load."""
+    load = uuid4().hex
+    for table, member in _MEMBERS.items():
+        rows = read_member(sound_archives, member, QUARTER_FILES[member], verify=False)
+        rows.drop("archive_id").write.parquet(f"{root}/{table}/load={load}", partitionBy="batch")
+    return load
+
+
+def read_loads(spark: SparkSession, root: str, table: str, loads: Iterable[str]) -> DataFrame:
+    """The ``facts`` or ``filings`` of some loads, with ``load`` and ``batch``."""
+    fields = QUARTER_FILES[_MEMBERS[table]]
+    schema = StructType(list(fields)).add("load", "string").add("batch", "string")
+    paths = [f"{root}/{table}/load={load}" for load in set(loads)]
+    if not paths:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", f"{root}/{table}").parquet(*paths)
+
+
+class LandedStore:
+    """Whole quarters. A marker ``landed/<batch>.<load>`` records the load that holds each."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
@@ -24,31 +49,33 @@ class LandedStore:
 
     def batches(self) -> list[str]:
         """The quarters that have landed."""
-        return [marker.removeprefix("landed/") for marker in self._folder.find("landed/*_Q[1-4]")]
+        return list(self._loads())
 
-    def land(self, batches: Iterable[str], facts: DataFrame, filings: DataFrame) -> None:
-        """Store the rows of whole quarters, and only then record those quarters as landed."""
-        replace_partitions(facts.select(*FACT_SCHEMA.names, "batch"), self._folder / "facts", "batch")
-        replace_partitions(
-            filings.select(*FILING_SCHEMA.names, "batch"), self._folder / "filings", "batch"
-        )
+    def land(self, batches: Iterable[str], sound_archives: DataFrame) -> None:
+        """Store all archives of some quarters, and only then record those quarters as landed."""
+        load = write_load(sound_archives, self._folder.path)
         for batch in batches:
-            self._folder.mark(f"landed/{batch}")
+            self._folder.mark(f"landed/{batch}.{load}")
 
     @property
     def facts(self) -> DataFrame:
         """The facts of the landed quarters."""
-        return self._read("facts", FACT_SCHEMA)
+        return self._read("facts")
 
     @property
     def filings(self) -> DataFrame:
         """The filings of the landed quarters."""
-        return self._read("filings", FILING_SCHEMA)
-
-    def _read(self, table: str, fields: StructType) -> DataFrame:
-        schema = StructType(list(fields)).add("batch", "string")
-        batches = self.batches()
-        if not batches:
-            return no_rows(self._spark, schema)
-        stored = self._spark.read.schema(schema).parquet(self._folder / table)
-        return stored.where(F.col("batch").isin(batches))
+        return self._read("filings")
+
+    def _loads(self) -> dict[str, str]:
+        """One load per batch, even if two runs at the same time have each landed it."""
+        markers = self._folder.find("landed/[0-9]*_Q[1-4].*")
+        return dict(marker.removeprefix("landed/").split(".") for marker in markers)
+
+    def _read(self, table: str) -> DataFrame:
+        loads = self._loads()
+        recorded = F.concat_ws(".", "batch", "load").isin(
+            [".".join(pair) for pair in loads.items()]
+        )
+        stored = read_loads(self._spark, self._folder.path, table, loads.values())
+        return stored.where(recorded).drop("load")

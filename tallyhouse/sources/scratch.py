@@ -1,17 +1,19 @@
 """Working tables in the cluster's shared folder, where the loss of an executor cannot harm them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that every executor can reach and that goes with the application."""
-    return Folder(spark, _shared_folder(spark)).new_temporary(label)
+    return TemporaryFolder(spark, _shared_folder(spark), label).path
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -20,10 +22,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, fixes anything that depends on partitioning, and tells Spark the true
     size of the rows when it chooses how to join them.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _stored(df, scratch_folder(df.sparkSession, label))
+
+
+@contextmanager
+def materialized(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-running job piles nothing up."""
+    folder = TemporaryFolder(df.sparkSession, _shared_folder(df.sparkSession), label)
+    try:
+        yield _stored(df, folder.path)
+    finally:
+        folder.remove()
+
+
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
 def _shared_folder(spark: SparkSession) -> str:

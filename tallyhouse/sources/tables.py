@@ -1,6 +1,7 @@
 """A warehouse folder: one Parquet table, ``<name>.parquet``, for each kind of input."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ class Warehouse:
         """Every submission, with a numeric industry code."""
         return with_sic_code(self.table("filings"))
 
-    @property
+    @cached_property
     def scheme(self) -> IndustryScheme:
         """The industry scheme, checked for mistakes."""
         return parse_scheme(self.table("industry_lines"))

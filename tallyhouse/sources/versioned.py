@@ -10,12 +10,17 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.grouping import attach, greatest_per
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.parquet import no_rows
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that has not been written yet. Spark knows it is empty, and drops joins to it."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 class _Commit(NamedTuple):
     version: int
     kind: str
@@ -67,7 +72,9 @@ class VersionedTable:
 
     def changes_after(self, version: int) -> DataFrame:
         """Every row upserted since ``version``; a key is there once for each time it changed."""
-        return self._rows([c for c in self._commits() if c.kind == _CHANGES and c.version > version])
+        return self._rows(
+            [c for c in self._commits() if c.kind == _CHANGES and c.version > version]
+        )
 
     def upsert(self, rows: DataFrame) -> int:
         """Add or replace ``rows``, which hold each key at most once. Returns the new version."""

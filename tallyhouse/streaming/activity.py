@@ -8,7 +8,7 @@ from tallyhouse.functions.dates import utc_date, week_start
 from tallyhouse.functions.quarters import batch_label
 from tallyhouse.operators.selection import FILING_KEY
 from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.streaming.runner import for_each_delivery
+from tallyhouse.streaming.runner import for_each_delivery, thin_out_copies
 
 _KEY = ["week_start", "form"]
 _COUNTS = "week_start date, form string, n_filings bigint, n_amended bigint, n_late bigint"
@@ -25,7 +25,7 @@ def keep_activity_current(
     day = utc_date(F.col("accepted"))
     is_late = F.col("batch") > batch_label(F.year(day), F.quarter(day))
     counts = (
-        filings.select(*FILING_KEY, "form", "accepted", "prevrpt")
+        thin_out_copies(filings.select(*FILING_KEY, "form", "accepted", "prevrpt"))
         .dropDuplicates(FILING_KEY)
         .groupBy(week_start(day).alias("week_start"), "form")
         .agg(

@@ -3,19 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tallyhouse.operators.selection import pooled
-from tallyhouse.schemas import FACTS_FILE, FILINGS_FILE, QUARTER_FILES
-from tallyhouse.sources.archives import SOUND, read_member, with_digest, with_status
-from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.parquet import no_rows, replace_partitions
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.archives import SOUND, with_digest, with_status
+from tallyhouse.sources.landing import read_loads, write_load
+from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.runner import for_each_delivery
 
-_MEMBERS = {"facts": FACTS_FILE, "filings": FILINGS_FILE}
-_LEDGER = "batch string, digest string, archive_id string, status string"
+_LEDGER = "batch string, digest string, archive_id string, status string, load string"
 _LEDGER_KEY = ["batch", "digest"]
 
 
@@ -30,35 +26,31 @@ def land_arriving_archives(
 class ArrivalStore:
     """Facts and filings by quarter, and a ledger of every distinct archive with its status.
 
-    Each delivery appends partitions of its own, ``batch=…/delivery=N``, and is entered in the
-    ledger last. Repeated before that, it replaces those partitions; after it, it finds nothing new.
+    Each delivery appends a load and is entered in the ledger last. Repeated before that, it writes
+    another load and the first is never read; repeated after it, it finds nothing new.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._folder = Folder(spark, root)
-        self._ledger = VersionedTable(spark, self._folder / "ledger", _LEDGER, _LEDGER_KEY)
+        self._root = root
+        self._ledger = VersionedTable(spark, f"{root}/ledger", _LEDGER, _LEDGER_KEY)
 
     def land(self, archives: DataFrame) -> None:
         """Store the rows of the sound archives not seen before, and record the rejected ones."""
-        delivery = self._ledger.version() + 1
         distinct = (
             with_digest(with_status(archives))
             .where(F.isnotnull("batch"))
             .groupBy(*_LEDGER_KEY, "status")
             .agg(F.min("archive_id").alias("archive_id"))
         )
-        unseen = materialize(distinct.join(self.ledger, _LEDGER_KEY, "left_anti"), "arrivals")
-        chosen = archives.join(unseen.where(F.col("status") == SOUND), "archive_id", "left_semi")
-        for table, member in _MEMBERS.items():
-            rows = read_member(chosen, member, QUARTER_FILES[member], verify=False)
-            placed = rows.drop("archive_id").withColumn("delivery", F.lit(delivery))
-            replace_partitions(placed, self._folder / table, "batch", "delivery")
-        self._ledger.upsert(unseen)
+        with materialized(distinct.join(self.ledger, _LEDGER_KEY, "left_anti"), "arrivals") as new:
+            sound = archives.join(new.where(F.col("status") == SOUND), "archive_id", "left_semi")
+            load = write_load(sound, self._root)
+            self._ledger.upsert(new.withColumn("load", F.lit(load)))
 
     @property
     def ledger(self) -> DataFrame:
-        """``(batch, digest, archive_id, status)`` of each distinct archive that has arrived."""
+        """``(batch, digest, archive_id, status, load)`` of each distinct archive seen."""
         return self._ledger.read().drop("version")
 
     @property
@@ -85,9 +77,5 @@ class ArrivalStore:
         )
 
     def _read(self, table: str) -> DataFrame:
-        schema = StructType(list(QUARTER_FILES[_MEMBERS[table]])).add("batch", "string")
-        finished = self._ledger.version()
-        if not finished:
-            return no_rows(self._spark, schema)
-        stored = self._spark.read.schema(schema.add("delivery", "long")).parquet(self._folder / table)
-        return stored.where(F.col("delivery") <= finished).drop("delivery")
+        loads = (row.load for row in self.ledger.select("load").distinct().collect())
+        return read_loads(self._spark, self._root, table, loads).drop("load")

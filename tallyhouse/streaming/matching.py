@@ -13,7 +13,7 @@ from tallyhouse.operators.selection import (
     for_companies,
 )
 from tallyhouse.schemas import METRICS
-from tallyhouse.streaming.runner import start
+from tallyhouse.streaming.runner import start, thin_out_copies
 
 METRIC_TAGS = for_companies(METRICS.values())
 
@@ -58,5 +58,5 @@ def read_annual_facts(spark: SparkSession, target: str) -> DataFrame:
 
 def _once_per_quarter(rows: DataFrame) -> DataFrame:
     """Drop repeats, with the start of the delivery quarter as event time."""
-    timed = rows.withColumn("quarter_start", batch_start(F.col("batch")))
+    timed = thin_out_copies(rows).withColumn("quarter_start", batch_start(F.col("batch")))
     return timed.withWatermark("quarter_start", "1 day").dropDuplicates()

@@ -44,9 +44,9 @@ def stream_industry_totals(spark: SparkSession, data_dir: str, target: str = "")
     """The industry totals, kept current as facts arrive and restate one another."""
     target = target or scratch_folder(spark, "live-totals")
     data = Warehouse(spark, data_dir)
-    scheme = data.scheme
-    keep_totals_current(data.stream("facts"), lambda: data.filings, scheme, target).awaitTermination()
-    return StoredTotals(spark, target, scheme).read()
+    job = keep_totals_current(data.stream("facts"), lambda: data.filings, data.scheme, target)
+    job.awaitTermination()
+    return StoredTotals(spark, target, data.scheme).read()
 
 
 def stream_filing_activity(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:

@@ -1,7 +1,8 @@
-"""How every streaming job is checkpointed and triggered."""
+"""What the streaming jobs share: how they are checkpointed, triggered and shielded from copies."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -24,3 +25,17 @@ def for_each_delivery(
         apply(rows)
 
     return start(stream.writeStream.outputMode("update").foreachBatch(deliver), target, interval)
+
+
+def thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Fold the equal rows that lie close together in a task, ahead of a streaming deduplication.
+
+    Unlike its batch form, that shuffles every row, and would send all copies of one to one task.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return stream.mapInArrow(fold, stream.schema)

@@ -50,7 +50,10 @@ def build_messy_warehouse(folder: Path, seed: int = 0) -> str:
     texts = {
         f"{batch}/{name}": _damaged_text(rng, header, of_batch(rows, batch))
         for batch in BATCHES
-        for name, header, rows in (("num.txt", FACT_HEADER, facts), ("sub.txt", FILING_HEADER, filings))
+        for name, header, rows in (
+            ("num.txt", FACT_HEADER, facts),
+            ("sub.txt", FILING_HEADER, filings),
+        )
     }
     tables = {
         "facts": facts,
@@ -63,7 +66,7 @@ def build_messy_warehouse(folder: Path, seed: int = 0) -> str:
         ],
         "metric_catalog": [
             {"metric": metric, "tag": tag}
-            for metric, tag in (("a", "Assets"), ("b, c", "Assets"), ("d", "Assets "), ("e", "None"))
+            for metric, tag in (("a", "Assets"), ("b, c", "Assets"), ("d", "Assets "), ("e", "No"))
         ],
     }
     for name, rows in tables.items():

@@ -119,19 +119,19 @@ def stopped_at(marker: str) -> Iterator[None]:
 
     def mark_or_stop(folder: Folder, relative: str) -> None:
         if marker in folder / relative:
-            raise InterruptedError("stopped by the test")
+            raise InterruptedError("stopped on cue")
         mark(folder, relative)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on cue"):
         patch.setattr(Folder, "mark", mark_or_stop)
         yield
 
 
 def duckdb_over(warehouse: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = Path(warehouse, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for table in Path(warehouse).glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
@@ -140,7 +140,9 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
     is_double = [kind == "double" for _, kind in df.dtypes]
 
     def exact_part(row: Sequence) -> list:
-        return [(cell is not None, cell) for cell, skip in zip(row, is_double, strict=True) if not skip]
+        return [
+            (cell is not None, cell) for cell, skip in zip(row, is_double, strict=True) if not skip
+        ]
 
     found, wanted = sorted(df.collect(), key=exact_part), sorted(expected, key=exact_part)
     assert [exact_part(row) for row in found] == [exact_part(row) for row in wanted]

@@ -67,7 +67,8 @@ def test_audit_agrees_with_the_plain_reader(spark, warehouse):
 
 def test_streamed_landing_agrees_with_the_plain_reader(spark, warehouse):
     counts = Counter()
-    for _, batch, _, status, rows in {archive[2]: archive for archive in opened(warehouse)}.values():
+    distinct = {file: (batch, status, rows) for _, batch, file, status, rows in opened(warehouse)}
+    for batch, status, rows in distinct.values():
         counts[batch, status == "sound"] += 1
         counts.update({(batch, member): len(rows[member]) for member in rows})
     kinds = (True, False, "num.txt", "sub.txt")
@@ -86,7 +87,7 @@ def test_no_single_damaged_byte_stops_the_check():
 
 
 def test_any_member_can_be_read_with_its_own_schema(spark, tmp_path):
-    with_tags = zipped(MEMBERS["2020_Q1"] | {"tag.txt": "﻿custom\ttag\n1\tMine\nx\tYours"})
+    with_tags = zipped(MEMBERS["2020_Q1"] | {"tag.txt": "\ufeffcustom\ttag\n1\tMine\nx\tYours"})
     folder = write_files(tmp_path, {"a/2020q1.zip": with_tags, "b/2020q1.zip": FIRST})
     schema = StructType.fromDDL("tag string, custom int")
     tags = read_member(read_archives(spark, folder), "tag.txt", schema)
@@ -129,18 +130,19 @@ def test_ingest_reports_every_quarter_and_lands_each_once(spark, tmp_path):
     assert sorted((tmp_path / "store").rglob("*")) == files
 
 
-def test_restart_redoes_only_the_unfinished_quarter(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("together", [1, 2])
+def test_restart_redoes_only_the_unfinished_quarter(spark, tmp_path, together):
     archives = write_files(tmp_path / "staged", {"2020q1.zip": FIRST, "2021q1.zip": SECOND})
     store, target = str(tmp_path / "store"), str(tmp_path / "totals")
     with stopped_at("landed/2021_Q1"):
-        ingest_archives(spark, archives, store, quarters_per_commit=1)
+        ingest_archives(spark, archives, store, quarters_per_commit=together)
     assert LandedStore(spark, store).facts.count() == 16
 
     totals, report = publish_from_archives(spark, archives, store, target)
     assert_rows(totals, TOTALS)
     expected = [("2020_Q1", "present", 0, 0), ("2021_Q1", "landed", 7, 3)]
     assert_rows(report.where("status != 'unavailable'"), expected)
-    assert spark.read.parquet(f"{store}/facts").count() == 23
+    assert LandedStore(spark, store).facts.count() == 23
 
 
 def test_totals_leave_out_a_corrupt_quarter(spark, tmp_path, caplog):

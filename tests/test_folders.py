@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyhouse.errors import MissingColumnError, NoQuartersError
 from tallyhouse.plans.quarantine import quarantine_lines
@@ -37,12 +38,14 @@ def test_damaged_files_split_between_tasks_read_like_the_plain_reader(
     root = write_files(tmp_path, {f"{batch}/{file_name}": text for batch, text in texts.items()})
 
     expected = [(b, *row) for b, text in texts.items() for row in plain.read_text(text, file_name)]
-    assert_rows(folders.read_quarter_files(spark, root, file_name, QUARTER_FILES[file_name]), expected)
+    assert_rows(
+        folders.read_quarter_files(spark, root, file_name, QUARTER_FILES[file_name]), expected
+    )
 
 
 def test_only_the_first_line_is_a_header(spark, tmp_path):
     text = tsv(FILING_HEADER, [filing("#1", 7)])
-    root = write_files(tmp_path, {"2020_Q1/sub.txt": "﻿" + text + text})
+    root = write_files(tmp_path, {"2020_Q1/sub.txt": "\ufeff" + text + text})
     expected = [("#1", 7), ("adsh", None), ("#1", 7)]
     assert_rows(folders.read_filings(spark, root).select("adsh", "cik"), expected)
 
@@ -66,7 +69,9 @@ def test_an_empty_file_gives_a_warning_and_no_rows(spark, tmp_path, caplog):
     assert "2021_Q1/sub.txt has no header" in caplog.text
 
 
-@pytest.mark.parametrize(("folder", "prefix"), [("absent", ""), ("raw/2020_Q1", ""), ("raw", "2019")])
+@pytest.mark.parametrize(
+    ("folder", "prefix"), [("absent", ""), ("raw/2020_Q1", ""), ("raw", "2019")]
+)
 def test_no_matching_quarter_is_an_error(spark, tmp_path, folder, prefix):
     write_files(tmp_path / "raw", FILES)
     with pytest.raises(NoQuartersError):
@@ -106,10 +111,10 @@ def test_quarantine_puts_every_line_in_exactly_one_table(spark, tmp_path):
         "2020_Q1/sub.txt": tsv(FILING_HEADER, filings),
     }
     root, target = write_files(tmp_path / "raw", files), str(tmp_path / "sorted")
-    for _ in range(2):
-        facts, filings, rejected = quarantine_lines(
-            folders.list_files(spark, root), folders.read_lines(spark, root), target
-        )
+    raw = folders.list_files(spark, root), folders.read_lines(spark, root)
+    facts, filings, rejected = quarantine_lines(*raw, target)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        quarantine_lines(*raw, target)
 
     assert_rows(
         rejected.selectExpr("substring_index(line_text, '\t', 1)", "reason"),

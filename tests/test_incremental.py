@@ -56,7 +56,9 @@ def test_quarters_applied_newest_first_give_the_totals_of_one_run(spark, messy_w
 def test_a_stopped_or_repeated_refresh_adds_nothing_twice(spark, scheme, tmp_path, unfinished):
     def refresh(batch):
         totals = StoredTotals(spark, str(tmp_path), scheme)
-        facts, filings = frame(spark, "facts", of_batch(FACTS, batch)), frame(spark, "filings", FILINGS)
+        facts, filings = frame(spark, "facts", of_batch(FACTS, batch)), frame(
+            spark, "filings", FILINGS
+        )
         totals.refresh(reported_figures(facts, filings, totals.selection))
         return totals
 

@@ -16,7 +16,7 @@ def codes(spark, values):
 
 
 def test_padding_overlaps_and_reversed_ranges(spark, scheme_of):
-    scheme = scheme_of("﻿A:\r\n\t010-20 \r\n\r\nNone:\r\nB, C's:\r\n15-30\r\n15-30\r\n50-40")
+    scheme = scheme_of("\ufeffA:\r\n\t010-20 \r\n\r\nNone:\r\nB, C's:\r\n15-30\r\n15-30\r\n50-40")
     assert_rows(scheme.ranges, [("A", 1, 10, 20), ("B, C's", 3, 15, 30), ("B, C's", 3, 15, 30)])
 
     expected = {10: "A", 20: "A", 21: "B, C's", 30: "B, C's", 45: "Other", None: "Other"}

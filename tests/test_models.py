@@ -46,8 +46,10 @@ def test_effects_equal_a_regression_on_dummies(spark, request, warehouse):
 
 @pytest.mark.parametrize("max_direct_cells", [0, 100], ids=["iterated", "direct"])
 def test_effects_with_islands_and_lone_rows(spark, max_direct_cells):
-    rows = [(1, 1, "a", 1.0), (1, 2, "a", 2.5), (2, 1, "a", 4.0), (2, 2, "a", 4.5), (2, 3, "b", 7.0)]
-    rows += [(3, 1, "c", 9.0), (4, 1, "d", 2.0), (4, 2, "d", 1.0), (5, 1, "d", 3.0), (5, 2, "d", 6.0)]
+    rows = [
+        *[(1, 1, "a", 1.0), (1, 2, "a", 2.5), (2, 1, "a", 4.0), (2, 2, "a", 4.5), (2, 3, "b", 7.0)],
+        *[(3, 1, "c", 9.0), (4, 1, "d", 2.0), (4, 2, "d", 1.0), (5, 1, "d", 3.0), (5, 2, "d", 6.0)],
+    ]
     df = spark.createDataFrame(rows, "cik int, year int, industry string, log_assets double")
     fitted = with_fitted(df, "log_assets", "cik", ["industry", "year"], max_direct_cells)
     assert_least_squares(fitted.toPandas())
@@ -56,7 +58,9 @@ def test_effects_with_islands_and_lone_rows(spark, max_direct_cells):
 def test_no_line_through_equal_returns(spark, scheme):
     profits = {(1, 2018): 500, (1, 2019): 1, (2, 2018): 900, (2, 2019): 2, (2, 2021): 3}
     figures = {key: {"Assets": 100, "NetIncomeLoss": profit} for key, profit in profits.items()}
-    assert_rows(persistence(*annual_reports(spark, figures), scheme), [("Healthcare", 2, None, None)])
+    assert_rows(
+        persistence(*annual_reports(spark, figures), scheme), [("Healthcare", 2, None, None)]
+    )
 
 
 def test_loss_model_ranks_unseen_years_and_does_not_look_ahead(spark, sample_warehouse):
@@ -144,8 +148,12 @@ def test_slips_of_scale_and_sign_rank_first(spark, scheme):
     for cik in range(30):
         size = 10 ** rng.uniform(6, 10)
         for year in range(2015, 2021):
-            shares = {"Assets": 1, "Revenues": 0.8, "NetIncomeLoss": 0.05, "StockholdersEquity": 0.4}
-            figures[cik, year] = {t: int(size * s * rng.uniform(0.9, 1.1)) for t, s in shares.items()}
+            shares = {
+                "Assets": 1, "Revenues": 0.8, "NetIncomeLoss": 0.05, "StockholdersEquity": 0.4
+            }
+            figures[cik, year] = {
+                t: int(size * s * rng.uniform(0.9, 1.1)) for t, s in shares.items()
+            }
     figures[3, 2017]["Revenues"] *= 1000
     figures[8, 2019]["StockholdersEquity"] *= -1
     figures[99, 2020] = {"Assets": 10**8}

@@ -68,7 +68,9 @@ def test_a_running_job_publishes_after_each_delivery_and_sees_new_filings(spark,
     data, target = Warehouse(spark, str(tmp_path)), str(tmp_path / "target")
     deliver(tmp_path, "filings", of_batch(FILINGS, "2020_Q1"))
     deliver(tmp_path, "facts", of_batch(FACTS, "2020_Q1"))
-    job = keep_totals_current(data.stream("facts"), lambda: data.filings, scheme, target, "1 second")
+    job = keep_totals_current(
+        data.stream("facts"), lambda: data.filings, scheme, target, "1 second"
+    )
     try:
         job.processAllAvailable()
         assert_rows(StoredTotals(spark, target, scheme).read(), TOTALS_DELIVERED_IN_2020)
@@ -125,7 +127,7 @@ def test_watched_folder_lands_each_archive_once(spark, tmp_path):
     forget_last_commit(target)
     arrive({"d/2021q1.zip": b"junk"})
     assert_rows(store.summary(), [("2020_Q1", 1, 0, 16, 9), (NEXT, 1, 1, 7, 3)])
-    assert spark.read.parquet(f"{target}/facts").count() == 23
+    assert store.facts.count() == store.facts.distinct().count() == 23
 
 
 def test_a_wrong_path_fails_instead_of_waiting(spark, tmp_path):

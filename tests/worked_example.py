@@ -76,4 +76,6 @@ MEMBERS = {
     batch: quarter_members(of_batch(FACTS, batch), of_batch(FILINGS, batch))
     for batch in ("2020_Q1", NEXT)
 }
-FILES = {f"{batch}/{name}": text for batch, texts in MEMBERS.items() for name, text in texts.items()}
+FILES = {
+    f"{batch}/{name}": text for batch, texts in MEMBERS.items() for name, text in texts.items()
+}
