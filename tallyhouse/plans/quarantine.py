@@ -64,12 +64,15 @@ def _judged(files: DataFrame, lines: DataFrame, table: str) -> DataFrame:
     file_name, schema, keys, date = _RULES[table]
     numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
     n_filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in numbers))
-    typed = quarter_file_lines(files, lines, file_name, schema).withColumns(
-        {"n_delivered": n_filled} | {field.name: typed_field(field) for field in schema}
+    as_text = {"lacks_key": reduce(or_, map(F.isnull, keys)), "n_delivered": n_filled}
+    typed = (
+        quarter_file_lines(files, lines, file_name, schema)
+        .withColumns(as_text)
+        .withColumns({field.name: typed_field(field) for field in schema})
     )
     reason = (
         F.when(F.expr("n_fields != width"), "field_count")
-        .when(reduce(or_, map(F.isnull, keys)), "missing_key")
+        .when(F.col("lacks_key"), "missing_key")
         .when(n_filled < F.col("n_delivered"), "bad_number")
         .when(real_date(F.col(date)).isNull(), "bad_date")
     )
