@@ -95,7 +95,7 @@ _ARGUMENTS = {
     "store_folder": {"help": "folder of the landed quarters"},
     "target": {"help": "folder that the job writes"},
     "published": {"help": "target of an earlier 'figures' run"},
-    "data_dir": {"help": "warehouse folder with facts.parquet, filings.parquet and so on"},
+    "data_dir": {"help": "a warehouse folder, or the target of an earlier 'ingest' run"},
     "name": {"help": "name of the query"},
     "cik": {"type": int, "help": "company identifier"},
     "tag": {"help": "accounting concept, such as Assets"},

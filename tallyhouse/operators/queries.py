@@ -10,7 +10,7 @@ from tallyhouse.operators import calendar, metrics, selection, series
 from tallyhouse.operators.industries import join_industry
 from tallyhouse.operators.restatements import FIGURE_KEY, latest_figures
 from tallyhouse.operators.selection import ALL_TAGS, FILING_KEY, INDUSTRY_METRICS, Selection
-from tallyhouse.schemas import ASSETS_TAG, FACT_SCHEMA, FILING_SCHEMA, PROFIT_TAG
+from tallyhouse.schemas import FACT_SCHEMA, FILING_SCHEMA, PROFIT_TAG
 from tallyhouse.sources.tables import Warehouse
 
 
@@ -157,15 +157,11 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.preview(sum_metric_by_industry_year(spark, data_dir), ["year", "industry"])
 
 
-def filter_company_tag(
-    spark: SparkSession, data_dir: str, cik: int | None = None, tag: str = ASSETS_TAG
-) -> DataFrame:
-    """One company's latest figures for one tag; by default, the company that files most often."""
-    data = Warehouse(spark, data_dir)
-    if cik is None:
-        busiest = data.filings.groupBy("cik").count().orderBy(F.desc("count"), "cik").first()
-        cik = busiest and busiest.cik
-    return series.of_company(_latest(data), cik, tag)
+def filter_company_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole series of each company and tag in which some figure was given two values."""
+    spread = (F.max("value") - F.min("value")).alias("spread")
+    latest = latest_figures(_reported(Warehouse(spark, data_dir)), spread)
+    return series.of_watchlist(latest, latest.where("spread > 0")).drop("spread")
 
 
 def sort_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,9 @@ def latest_figures(
     return greatest_per(reported, FIGURE_KEY, [*PRECEDENCE, *carry], *aggregates)
 
 
-def first_reported_value() -> Column:
-    """Aggregate: the value on a key's earliest filing date, with ties broken as for the latest."""
-    return F.max(F.struct(-F.col("filed").cast("bigint"), "adsh", "value"))["value"]
+def first_reported(column: str) -> Column:
+    """Aggregate: a column of the key's earliest filed figure; ties go as they do for the latest."""
+    return F.max(F.struct(-F.col("filed").cast("bigint"), *PRECEDENCE[1:]))[column]
 
 
 def yearly_figures(reported: DataFrame) -> DataFrame:

@@ -13,6 +13,11 @@ def of_company(latest: DataFrame, cik: int, tag: str) -> DataFrame:
     return latest.where((F.col("cik") == cik) & (F.col("tag") == tag))
 
 
+def of_watchlist(latest: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """``of_company`` for any number of ``(cik, tag)`` pairs at once."""
+    return latest.join(watchlist.select("cik", "tag"), ["cik", "tag"], "left_semi")
+
+
 def in_period_order(latest: DataFrame, *series_keys: str) -> DataFrame:
     """``(ddate, value)`` of each series by ascending period end; an impossible date is null."""
     ordered = latest.orderBy(*series_keys, "ddate")

@@ -1,4 +1,4 @@
 SELECT cik, tag, ddate, filed, adsh, value, sic
 FROM latest
-WHERE tag = 'Assets'
-  AND cik = (SELECT cik FROM filings GROUP BY cik ORDER BY count(*) DESC, cik LIMIT 1)
+SEMI JOIN (SELECT cik, tag FROM reported GROUP BY cik, tag, ddate HAVING count(DISTINCT value) > 1)
+    USING (cik, tag)

@@ -18,6 +18,7 @@ from tallyhouse.operators.selection import (
     for_companies,
     reported_figures,
 )
+from tallyhouse.reports.filers import families
 from tallyhouse.schemas import ASSETS_TAG, EQUITY_TAG, LIABILITIES_TAG, METRICS, TOTAL
 from tallyhouse.sources.scratch import materialize
 
@@ -100,6 +101,36 @@ def double_counting(facts: DataFrame, filings: DataFrame, scheme: IndustryScheme
     )
 
 
+def family_overlap(facts: DataFrame, filings: DataFrame, scheme: IndustryScheme) -> DataFrame:
+    """The part of each total that a related company's figure may already include.
+
+    In each family, year and metric, the company with the largest figure in size is taken to be
+    the parent, the lowest cik on a tie. ``related_value`` sums the figures of all its relatives.
+    """
+    relatives = families(filings).where("family_size > 1").select("cik", "family_id")
+    figures = attach(metric_figures(facts, filings, scheme), relatives, ["cik"], "left")
+    # Companies without relatives are summed right away, as if they were one.
+    member = F.when(F.isnotnull("family_id"), F.col("cik")).alias("member")
+    amounts = figures.groupBy(*TOTAL_KEY, "family_id", member).agg(
+        F.sum("value").alias("value"), F.max(F.abs("value")).alias("size")
+    )
+    amounts = materialize(amounts, "family-amounts")
+
+    family = ["family_id", "year", "metric"]
+    largest = F.min(F.struct(-F.col("size"), "member"))["member"]
+    parents = amounts.groupBy(*family).agg(largest.alias("parent"))
+    is_related = F.col("member") != F.col("parent")
+    return (
+        attach(amounts, parents, family)
+        .groupBy(*TOTAL_KEY)
+        .agg(
+            F.sum("value").alias("value"),
+            total_where(is_related, F.col("value")).alias("related_value"),
+            F.count_if(is_related).alias("n_related"),
+        )
+    )
+
+
 def coverage(
     facts: DataFrame,
     filings: DataFrame,

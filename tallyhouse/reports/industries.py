@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import real_date
 from tallyhouse.functions.numbers import growth, ratio, total_where
 from tallyhouse.operators.grouping import attach, first_per
 from tallyhouse.operators.industries import IndustryScheme
@@ -12,7 +13,7 @@ from tallyhouse.operators.metrics import (
     metric_figures,
     yearly_by_industry,
 )
-from tallyhouse.schemas import ASSETS_TAG, METRICS
+from tallyhouse.schemas import ASSETS_TAG, METRICS, PROFIT_TAG
 
 
 def ratios(facts: DataFrame, filings: DataFrame, scheme: IndustryScheme) -> DataFrame:
@@ -50,6 +51,31 @@ def yearly_growth(facts: DataFrame, filings: DataFrame, scheme: IndustryScheme)
     )
 
 
+def calendar_profits(facts: DataFrame, filings: DataFrame, scheme: IndustryScheme) -> DataFrame:
+    """Profit per industry and calendar year, with each fiscal year spread evenly over its days.
+
+    The totals book a year that ends in March wholly in the year of that March, although most of
+    it was earned in the one before. Figures with an impossible period end are left out.
+    """
+    profits = metric_figures(facts, filings, scheme, {"profits": PROFIT_TAG})
+    dated = profits.withColumn("day", real_date(F.col("ddate"))).where(F.isnotnull("day"))
+    parts = dated.selectExpr(
+        "industry",
+        "value",
+        "datediff(day, add_months(day, -12)) AS n_days",
+        """stack(2, year(day), dayofyear(day),
+                    year(day) - 1, datediff(trunc(day, 'year'), add_months(day, -12)) - 1)
+           AS (year, days_in_year)""",
+    )
+    # Sums stay exact up to the one division for each length of a fiscal year.
+    weighted = (
+        parts.where("days_in_year > 0")
+        .groupBy("year", "industry", "n_days")
+        .agg(F.expr("double(sum(value * days_in_year)) AS weighted"))
+    )
+    return weighted.groupBy("year", "industry").agg(F.expr("sum(weighted / n_days) AS profit"))
+
+
 def rollup(facts: DataFrame, filings: DataFrame, scheme: IndustryScheme) -> DataFrame:
     """Each yearly total at the levels ``all``, ``industry`` and ``code``."""
     columns = ["year", "metric", "industry", "sic"]

@@ -73,6 +73,12 @@ def double_counted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.double_counting(data.facts, data.filings, data.scheme)
 
 
+def family_overlap_in_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each total comes from companies whose larger relative is counted too."""
+    data = Warehouse(spark, data_dir)
+    return consistency.family_overlap(data.facts, data.filings, data.scheme)
+
+
 def metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of an industry's reporting companies behind each of its totals."""
     data = Warehouse(spark, data_dir)
@@ -97,6 +103,12 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.restated_totals(data.facts, data.filings, data.scheme)
 
 
+def reclassified_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts that restatements under a new code have moved between industries."""
+    data = Warehouse(spark, data_dir)
+    return revisions.reclassified_amounts(data.facts, data.filings, data.scheme)
+
+
 def industry_totals_as_of(spark: SparkSession, data_dir: str, last_year: int = 2024) -> DataFrame:
     """The totals as known at each year's end, for back-tests free of hindsight."""
     data = Warehouse(spark, data_dir)
@@ -185,6 +197,12 @@ def industry_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return industries.yearly_growth(data.facts, data.filings, data.scheme)
 
 
+def calendar_year_profits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry profit by calendar year, with fiscal years spread over the days they cover."""
+    data = Warehouse(spark, data_dir)
+    return industries.calendar_profits(data.facts, data.filings, data.scheme)
+
+
 def industry_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each yearly total from the whole economy down to single industry codes."""
     data = Warehouse(spark, data_dir)

@@ -13,7 +13,7 @@ from tallyhouse.operators.restatements import (
     FIGURE_KEY,
     PRECEDENCE,
     current_listings,
-    first_reported_value,
+    first_reported,
     latest_figures,
 )
 from tallyhouse.operators.selection import (
@@ -53,7 +53,7 @@ def restated_figures(facts: DataFrame, filings: DataFrame) -> DataFrame:
     latest = latest_figures(
         reported_figures(facts, filings),
         F.min("filed").alias("first_filed"),
-        first_reported_value().alias("original_value"),
+        first_reported("value").alias("original_value"),
     )
     original, value = F.col("original_value"), F.col("value")
     kind = (
@@ -75,7 +75,7 @@ def restated_figures(facts: DataFrame, filings: DataFrame) -> DataFrame:
 def restated_totals(facts: DataFrame, filings: DataFrame, scheme: IndustryScheme) -> DataFrame:
     """Each total beside what the same figures added up to when they were first reported."""
     reported = reported_figures(facts, filings, INDUSTRY_METRICS)
-    latest = latest_figures(reported, first_reported_value().alias("original"))
+    latest = latest_figures(reported, first_reported("value").alias("original"))
     figures = with_metric(classified(latest, scheme))
     return figures.groupBy(*TOTAL_KEY).agg(
         F.sum("value").alias("value"),
@@ -84,6 +84,21 @@ def restated_totals(facts: DataFrame, filings: DataFrame, scheme: IndustryScheme
     )
 
 
+def reclassified_amounts(facts: DataFrame, filings: DataFrame, scheme: IndustryScheme) -> DataFrame:
+    """The amounts that count in one industry's total but were first filed under another."""
+    reported = reported_figures(facts, filings, INDUSTRY_METRICS)
+    latest = latest_figures(reported, first_reported("sic").alias("first_sic"))
+    origins = scheme.classify(latest.where("sic != first_sic"), "first_sic")
+    figures = with_metric(
+        classified(origins.withColumnRenamed("industry", "from_industry"), scheme)
+    )
+    return (
+        figures.where("industry != from_industry")
+        .groupBy(*TOTAL_KEY, "from_industry")
+        .agg(F.sum("value").alias("value"), F.count("*").alias("n_figures"))
+    )
+
+
 def totals_as_of(
     facts: DataFrame,
     filings: DataFrame,

@@ -34,6 +34,9 @@ FILING_SCHEMA = (
     .add("prevrpt", "integer")
 )
 
+# Further columns of a filing that reports use. They are landed where a delivery has them.
+FILING_DETAILS = StructType().add("name", "string").add("period", "integer").add("aciks", "string")
+
 # The two files of a quarter, with the columns that each must have.
 QUARTER_FILES = {FACTS_FILE: FACT_SCHEMA, FILINGS_FILE: FILING_SCHEMA}
 

@@ -13,26 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import FACTS_FILE, FILINGS_FILE, QUARTER_FILES
+from tallyhouse.schemas import FACTS_FILE, FACT_SCHEMA, FILINGS_FILE, FILING_DETAILS, FILING_SCHEMA
 from tallyhouse.sources.archives import read_member
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.versioned import no_rows
 
-_MEMBERS = {"facts": FACTS_FILE, "filings": FILINGS_FILE}
+_TABLES = {
+    "facts": (FACTS_FILE, FACT_SCHEMA),
+    "filings": (FILINGS_FILE, StructType([*FILING_SCHEMA, *FILING_DETAILS])),
+}
 
 
 def write_load(sound_archives: DataFrame, root: str) -> str:
     """Store the facts and filings of archives that are known to be sound. Returns the load."""
     load = uuid4().hex
-    for table, member in _MEMBERS.items():
-        rows = read_member(sound_archives, member, QUARTER_FILES[member], verify=False)
+    for table, (member, schema) in _TABLES.items():
+        rows = read_member(sound_archives, member, schema, verify=False)
         rows.drop("archive_id").write.parquet(f"{root}/{table}/load={load}", partitionBy="batch")
     return load
 
 
 def read_loads(spark: SparkSession, root: str, table: str, loads: Iterable[str]) -> DataFrame:
     """The ``facts`` or ``filings`` of some loads, with ``load`` and ``batch``."""
-    fields = QUARTER_FILES[_MEMBERS[table]]
+    _, fields = _TABLES[table]
     schema = StructType(list(fields)).add("load", "string").add("batch", "string")
     paths = [f"{root}/{table}/load={load}" for load in set(loads)]
     if not paths:

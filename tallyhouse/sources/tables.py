@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sic_code
 from tallyhouse.operators.industries import IndustryScheme
-from tallyhouse.sources.scheme import parse_scheme
+from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.landing import LandedStore
+from tallyhouse.sources.scheme import parse_scheme, read_scheme
+
+_SCHEME_FILE = "industries.txt"
 
 TABLE_SCHEMAS = {
     "facts": (
@@ -30,7 +34,11 @@ TABLE_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The input tables below one folder. A table is one file or a folder of files."""
+    """The input tables below one folder. A table is one file or a folder of files.
+
+    The folder may also be a ``LandedStore``. That gives ``facts`` and ``filings``, and ``scheme``
+    from an ``industries.txt`` beside them, or else the standard industries.
+    """
 
     spark: SparkSession
     folder: str
@@ -51,17 +59,25 @@ class Warehouse:
     @property
     def facts(self) -> DataFrame:
         """Every reported number."""
-        return self.table("facts")
+        return self._landed.facts if self._landed else self.table("facts")
 
     @property
     def filings(self) -> DataFrame:
         """Every submission, with a numeric industry code."""
-        return with_sic_code(self.table("filings"))
+        return self._landed.filings if self._landed else with_sic_code(self.table("filings"))
 
     @cached_property
     def scheme(self) -> IndustryScheme:
         """The industry scheme, checked for mistakes."""
-        return parse_scheme(self.table("industry_lines"))
+        if not self._landed:
+            return parse_scheme(self.table("industry_lines"))
+        folder = Folder(self.spark, self.folder)
+        return read_scheme(self.spark, folder / _SCHEME_FILE if folder.find(_SCHEME_FILE) else None)
+
+    @cached_property
+    def _landed(self) -> LandedStore | None:
+        store = LandedStore(self.spark, self.folder)
+        return store if store.batches() else None
 
 
 def with_sic_code(filings: DataFrame) -> DataFrame:

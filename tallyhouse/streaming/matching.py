@@ -58,5 +58,7 @@ def read_annual_facts(spark: SparkSession, target: str) -> DataFrame:
 
 def _once_per_quarter(rows: DataFrame) -> DataFrame:
     """Drop repeats, with the start of the delivery quarter as event time."""
-    timed = thin_out_copies(rows).withColumn("quarter_start", batch_start(F.col("batch")))
+    # A watermark starts at the epoch, so a batch that names no later quarter counts as the first.
+    quarter_start = F.greatest(batch_start(F.col("batch")), F.timestamp_seconds(F.lit(1)))
+    timed = thin_out_copies(rows).withColumn("quarter_start", quarter_start)
     return timed.withWatermark("quarter_start", "1 day").dropDuplicates()

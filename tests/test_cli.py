@@ -47,6 +47,13 @@ def test_a_result_can_be_written_instead(spark, run, tmp_path):
         assert_rows(written, TOTALS_DELIVERED_IN_2020)
 
 
+def test_queries_run_on_what_was_ingested(run, tmp_path):
+    run("ingest @zips @store")
+    assert "|1800|COMPANY1800|2834|Healthcare|" in run("query company_directory @store")
+    write_files(tmp_path / "store", {"industries.txt": "Drugs:\n2834-2834"})
+    assert "|2019|Drugs|115.0000|assets|" in run("query sum_all_metrics @store")
+
+
 def test_series_of_published_figures(run):
     run("figures @raw @figures")
     assert "|2020-06-30|5.0000|" in run("series @figures 1800 Assets")

@@ -9,6 +9,7 @@ from tallyhouse.catalog import QUERIES
 from tallyhouse.operators.grouping import attach
 from tallyhouse.operators.metrics import industry_totals
 from tallyhouse.operators.selection import INDUSTRY_METRICS, in_batches
+from tallyhouse.operators.series import of_company
 from tallyhouse.plans.ingest import ingest_archives
 from tallyhouse.sources.folders import read_for_selection
 from tallyhouse.sources.landing import LandedStore
@@ -40,7 +41,8 @@ def test_main_job_reads_each_file_once_and_stays_in_the_jvm(spark, scheme, tmp_p
 
 def test_filters_and_columns_reach_the_scan(spark, sample_warehouse, settings):
     settings({"spark.sql.maxMetadataStringLength": 2000})
-    plan = final_plan(QUERIES["filter_company_tag"](spark, sample_warehouse))
+    latest = QUERIES["latest_filed_facts"](spark, sample_warehouse)
+    plan = final_plan(of_company(latest, latest.where("tag = 'Assets'").first().cik, "Assets"))
     for pushed in ("EqualTo(tag,Assets)", "EqualTo(cik,", "IsNull(segments)", "EqualTo(uom,USD)"):
         assert pushed in plan
     assert "footnote" not in plan and "aciks" not in plan
