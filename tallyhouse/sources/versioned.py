@@ -60,11 +60,16 @@ class VersionedTable:
         before any version is compared.
         """
         commits = self._live_commits(version)
-        base, later = self._rows(commits[:1]), self._rows(commits[1:])
-        if keys is not None:
-            wanted = keys.select(*self._key)
-            base, later = (attach(rows, wanted, self._key, "left_semi") for rows in (base, later))
-        unchanged = attach(base, later.select(*self._key), self._key, "left_anti")
+
+        def rows_of(some: Sequence[_Commit]) -> DataFrame:
+            rows = self._rows(some)
+            return rows if keys is None else attach(rows, keys, self._key, "left_semi")
+
+        if len(commits) <= 1:
+            return rows_of(commits)
+        # Only the later, small writes are compared by version. The first passes through.
+        base, later = rows_of(commits[:1]), rows_of(commits[1:])
+        unchanged = attach(base, later, self._key, "left_anti")
         if len(commits) > 2:
             values = [name for name in self._schema.names[:-1] if name not in self._key]
             later = greatest_per(later, self._key, ["version", *values])

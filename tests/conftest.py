@@ -2,9 +2,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tallyhouse.operators.industries import standard_scheme
+from tallyhouse.session import session_builder
 from tests.messy import build_messy_warehouse
 
 
@@ -12,7 +12,8 @@ from tests.messy import build_messy_warehouse
 def spark():
     # A zone far from UTC exposes any result that leans on the session's time zone.
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.ui.enabled", "false")

@@ -13,6 +13,7 @@ from tallyhouse.streaming import queries
 from tallyhouse.streaming.archives import ArrivalStore, land_arriving_archives
 from tallyhouse.streaming.figures import keep_totals_current
 from tallyhouse.streaming.matching import feed_annual_facts, read_annual_facts
+from tallyhouse.streaming.runner import thin_out_copies
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -130,6 +131,13 @@ def test_watched_folder_lands_each_archive_once(spark, tmp_path):
     assert store.facts.count() == store.facts.distinct().count() == 23
 
 
+def test_copies_are_folded_before_any_shuffle(spark):
+    rows = spark.range(40_000, numPartitions=4).selectExpr("nullif(id % 2, 0) AS a", "'x' AS b")
+    thinned = thin_out_copies(rows)
+    assert_rows(thinned.distinct(), [(None, "x"), (1, "x")])
+    assert thinned.count() <= 8
+
+
 def test_a_wrong_path_fails_instead_of_waiting(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         queries.stream_filing_activity(spark, str(tmp_path))
