@@ -7,7 +7,9 @@ from pyspark.sql.types import DataType
 from tallyhouse.schemas import AMOUNT, TOTAL
 
 _WHOLE = r"\A *[+-]?[0-9]+ *\z"
-_DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
+_DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?0*[0-9]{1,4})? *\z"
+# Zeros that a cast mishandles: it rejects 0e50, and stalls or throws on 1e-999999999.
+_ODD_ZERO = r"\A *[+-]?(?:0+(?:\.0+)?[eE]\+?[0-9]+|[0-9]+(?:\.[0-9]+)?[eE]-0*[1-9][0-9]{4,}) *\z"
 
 
 def whole_number(text: Column, data_type: DataType | str = "int") -> Column:
@@ -17,7 +19,8 @@ def whole_number(text: Column, data_type: DataType | str = "int") -> Column:
 
 def decimal_number(text: Column, data_type: DataType | str = AMOUNT) -> Column:
     """A number with an optional fraction and exponent. ``1,250`` and ``(340)`` are null."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast(data_type))
+    zero = F.when(text.rlike(_ODD_ZERO), F.lit(0).cast(data_type))
+    return F.coalesce(F.when(text.rlike(_DECIMAL), text.try_cast(data_type)), zero)
 
 
 def sic_code(text: Column) -> Column:

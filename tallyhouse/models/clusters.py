@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import clipped, ratio
 from tallyhouse.operators.restatements import company_years
 from tallyhouse.operators.selection import for_companies, reported_figures
 from tallyhouse.schemas import ASSETS_TAG, EQUITY_TAG, PROFIT_TAG
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.storage.scratch import materialize
 
 _TAGS = {"profits": PROFIT_TAG, "assets": ASSETS_TAG, "equity": EQUITY_TAG}
 _COORDINATES = ["size", "earning", "equity_share"]

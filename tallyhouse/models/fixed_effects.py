@@ -17,7 +17,7 @@ from tallyhouse.operators.grouping import attach
 from tallyhouse.operators.industries import IndustryScheme
 from tallyhouse.operators.metrics import yearly_by_industry
 from tallyhouse.schemas import ASSETS_TAG
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.storage.scratch import materialize
 
 # Up to this many cells the equations, 8 MB of them, are solved directly; beyond it by iteration.
 MAX_DIRECT_CELLS = 1_000

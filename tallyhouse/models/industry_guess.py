@@ -13,7 +13,7 @@ from tallyhouse.operators.grouping import attach, greatest_per
 from tallyhouse.operators.industries import IndustryScheme
 from tallyhouse.operators.selection import reported_figures
 from tallyhouse.schemas import ASSETS_TAG
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.storage.scratch import materialize
 
 _SMOOTHING = 0.1
 # Log weights are summed as whole millionths, so the order of summing cannot sway a close call.

@@ -9,7 +9,7 @@ from tallyhouse.operators.industries import IndustryScheme
 from tallyhouse.operators.ordering import with_position
 from tallyhouse.operators.selection import for_companies, reported_figures
 from tallyhouse.schemas import ASSETS_TAG, EQUITY_TAG, PROFIT_TAG, REVENUE_TAG
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.storage.scratch import materialize
 
 _TAGS = {"assets": ASSETS_TAG, "revenue": REVENUE_TAG, "profits": PROFIT_TAG, "equity": EQUITY_TAG}
 _REPORT = ["adsh", "cik", "filed", "industry"]

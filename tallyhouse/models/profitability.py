@@ -13,7 +13,7 @@ from tallyhouse.operators.metrics import asset_returns
 from tallyhouse.operators.restatements import company_years
 from tallyhouse.operators.selection import for_companies, reported_figures
 from tallyhouse.schemas import ASSETS_TAG, PROFIT_TAG
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.storage.scratch import materialize
 
 _FEATURES = ["earning", "is_loss", "mean_earning", "loss_rate", "log_assets"]
 # Returns are squashed on this scale, so that a slip by a factor of 1,000 has little leverage.

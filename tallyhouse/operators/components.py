@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import attach
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.storage.scratch import materialize
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:

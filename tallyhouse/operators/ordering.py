@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import attach
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.storage.scratch import materialize
 
 
 def in_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

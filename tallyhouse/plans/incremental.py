@@ -11,8 +11,8 @@ from tallyhouse.operators.metrics import TOTAL_KEY, classified, with_metric
 from tallyhouse.operators.restatements import FIGURE_KEY, PRECEDENCE, latest_figures
 from tallyhouse.operators.selection import for_industries
 from tallyhouse.schemas import INDUSTRY_TOTAL_SCHEMA, METRICS
-from tallyhouse.sources.scratch import materialized
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.storage.scratch import materialized
+from tallyhouse.storage.versioned import VersionedTable
 
 _FIGURES = """
     cik bigint, tag string, ddate int, filed int, adsh string, value decimal(28,4), sic int,

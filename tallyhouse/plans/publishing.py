@@ -8,7 +8,7 @@ from tallyhouse.operators.selection import reported_figures
 from tallyhouse.operators.series import in_period_order, of_company
 from tallyhouse.schemas import COMPANY_FIGURE_SCHEMA, INDUSTRY_TOTAL_SCHEMA
 from tallyhouse.sources.exports import read_csv, write_csv
-from tallyhouse.sources.filesystem import Folder
+from tallyhouse.storage.filesystem import Folder
 
 
 def check_target(spark: SparkSession, target: str, *inputs: str | None) -> None:

@@ -64,6 +64,7 @@ def _judged(files: DataFrame, lines: DataFrame, table: str) -> DataFrame:
     file_name, schema, keys, date = _RULES[table]
     numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
     n_filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in numbers))
+    # Counted before and after typing: a field that was filled and no longer is was no number.
     as_text = {"lacks_key": reduce(or_, map(F.isnull, keys)), "n_delivered": n_filled}
     typed = (
         quarter_file_lines(files, lines, file_name, schema)

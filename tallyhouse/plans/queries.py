@@ -20,8 +20,8 @@ from tallyhouse.schemas import (
 )
 from tallyhouse.sources.archives import read_member
 from tallyhouse.sources.records import quarter_file_lines, typed_fields
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import Warehouse
+from tallyhouse.storage.scratch import scratch_folder
 
 FIRST_NEW_BATCH = "2023_Q1"
 

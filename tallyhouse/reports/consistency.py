@@ -20,7 +20,7 @@ from tallyhouse.operators.selection import (
 )
 from tallyhouse.reports.filers import families
 from tallyhouse.schemas import ASSETS_TAG, EQUITY_TAG, LIABILITIES_TAG, METRICS, TOTAL
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.storage.scratch import materialize
 
 _BALANCE_SHEET = {"assets": ASSETS_TAG, "liabilities": LIABILITIES_TAG, "equity": EQUITY_TAG}
 

@@ -10,7 +10,7 @@ from tallyhouse.operators.grouping import attach
 from tallyhouse.operators.selection import FILING_KEY, INDUSTRY_METRICS, Selection, rows_per
 from tallyhouse.schemas import QUARTER_FILES
 from tallyhouse.sources.archives import with_digest, with_status
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.storage.scratch import materialize
 
 FULL_FACT_KEY = [*FILING_KEY, "tag", "version", "ddate", "qtrs", "uom", "segments", "coreg"]
 

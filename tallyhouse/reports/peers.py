@@ -13,7 +13,7 @@ from tallyhouse.operators.industries import IndustryScheme
 from tallyhouse.operators.metrics import TOTAL_KEY, asset_returns, with_metric, yearly_by_industry
 from tallyhouse.operators.ordering import with_count_at_most, with_position
 from tallyhouse.schemas import ASSETS_TAG, METRICS, TOTAL
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.storage.scratch import materialize
 
 PEER_GROUP = ["year", "industry"]
 

@@ -9,7 +9,7 @@ from tallyhouse.operators.grouping import attach
 from tallyhouse.operators.restatements import FIGURE_KEY
 from tallyhouse.operators.selection import reported_figures
 from tallyhouse.schemas import AMOUNT, TOTAL
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.storage.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14

@@ -1 +1 @@
-"""Everything that touches storage: readers, writers and stored tables."""
+"""Readers and writers for the forms in which filings are delivered, kept and published."""

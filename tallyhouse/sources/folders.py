@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import MissingColumnError, NoQuartersError
 from tallyhouse.operators.selection import Selection, rows_per
 from tallyhouse.schemas import FACTS_FILE, FACT_SCHEMA, FILINGS_FILE, FILING_SCHEMA
-from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.records import typed_fields, with_text_fields
 from tallyhouse.sources.unzip import column_names
+from tallyhouse.storage.filesystem import Folder
 
 _log = logging.getLogger(__name__)
 

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import FACTS_FILE, FACT_SCHEMA, FILINGS_FILE, FILING_DETAILS, FILING_SCHEMA
 from tallyhouse.sources.archives import read_member
-from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.versioned import no_rows
+from tallyhouse.storage.filesystem import Folder
+from tallyhouse.storage.versioned import no_rows
 
 _TABLES = {
     "facts": (FACTS_FILE, FACT_SCHEMA),

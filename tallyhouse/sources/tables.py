@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sic_code
 from tallyhouse.operators.industries import IndustryScheme
-from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.arrivals import file_stream
 from tallyhouse.sources.landing import LandedStore
 from tallyhouse.sources.scheme import parse_scheme, read_scheme
+from tallyhouse.storage.filesystem import Folder
 
 _SCHEME_FILE = "industries.txt"
 
@@ -50,9 +51,7 @@ class Warehouse:
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
         """A table as a stream of the files that are added to it."""
         # Opening the table makes a wrong path fail, where a stream alone would wait for files.
-        reader = self.spark.readStream.schema(self.table(name).schema)
-        if files_per_delivery:
-            reader = reader.option("maxFilesPerTrigger", files_per_delivery)
+        reader = file_stream(self.spark, self.table(name).schema, files_per_delivery)
         # A stream takes a single file only when it is named by a glob.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

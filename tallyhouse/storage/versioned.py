@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.grouping import attach, greatest_per
-from tallyhouse.sources.filesystem import Folder
+from tallyhouse.storage.filesystem import Folder
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import utc_date, week_start
 from tallyhouse.functions.quarters import batch_label
 from tallyhouse.operators.selection import FILING_KEY
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.storage.versioned import VersionedTable
 from tallyhouse.streaming.runner import for_each_delivery, thin_out_copies
 
 _KEY = ["week_start", "form"]

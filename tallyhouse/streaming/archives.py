@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.selection import pooled
 from tallyhouse.sources.archives import SOUND, with_digest, with_status
 from tallyhouse.sources.landing import read_loads, write_load
-from tallyhouse.sources.scratch import materialized
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.storage.scratch import materialized
+from tallyhouse.storage.versioned import VersionedTable
 from tallyhouse.streaming.runner import for_each_delivery
 
 _LEDGER = "batch string, digest string, archive_id string, status string, load string"

@@ -7,8 +7,8 @@ a job starts afresh in a working folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.incremental import StoredFigures, StoredTotals
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import Warehouse, with_sic_code
+from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.streaming.activity import keep_activity_current, read_activity
 from tallyhouse.streaming.archives import ArrivalStore, land_arriving_archives
 from tallyhouse.streaming.figures import keep_figures_current, keep_totals_current

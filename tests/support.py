@@ -15,8 +15,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.tables import TABLE_SCHEMAS, with_sic_code
+from tallyhouse.storage.filesystem import Folder
 
 FACT_HEADER = "adsh tag version ddate qtrs uom segments coreg value footnote".split()
 FILING_HEADER = "adsh cik name sic form filed prevrpt".split()

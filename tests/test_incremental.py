@@ -4,7 +4,7 @@ from tallyhouse.crosscheck import statement
 from tallyhouse.operators.selection import reported_figures
 from tallyhouse.plans.incremental import StoredFigures, StoredTotals
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.storage.versioned import VersionedTable
 from tests.messy import BATCHES
 from tests.support import assert_matches_sql, assert_rows, fact, filing, frame, of_batch, stopped_at
 from tests.worked_example import FACTS, FILINGS, NEXT, TOTALS, TOTALS_DELIVERED_IN_2020

@@ -1,6 +1,6 @@
 import pytest
 
-from tallyhouse.sources.scratch import (
+from tallyhouse.storage.scratch import (
     SHARED_FOLDER_SETTING,
     materialize,
     materialized,

@@ -1,5 +1,6 @@
 """Each job gets its input in several deliveries, is stopped part-way, and must still end right."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from tallyhouse.streaming import queries
 from tallyhouse.streaming.archives import ArrivalStore, land_arriving_archives
 from tallyhouse.streaming.figures import keep_totals_current
 from tallyhouse.streaming.matching import feed_annual_facts, read_annual_facts
-from tallyhouse.streaming.runner import thin_out_copies
+from tallyhouse.streaming.runner import for_each_delivery, thin_out_copies
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -131,6 +132,25 @@ def test_watched_folder_lands_each_archive_once(spark, tmp_path):
     assert store.facts.count() == store.facts.distinct().count() == 23
 
 
+def test_files_with_an_old_date_are_not_skipped(spark, tmp_path):
+    sizes = []
+
+    def catch_up():
+        stream = Warehouse(spark, str(tmp_path)).stream("facts", files_per_delivery=1)
+        job = for_each_delivery(
+            stream, lambda rows: sizes.append(rows.count()), str(tmp_path), None
+        )
+        job.awaitTermination()
+
+    deliver(tmp_path, "facts", FACTS[:1])
+    deliver(tmp_path, "facts", FACTS[:2])
+    catch_up()
+    deliver(tmp_path, "facts", FACTS[:3])
+    os.utime(tmp_path / "facts.parquet" / "part-2.parquet", (1, 1))
+    catch_up()
+    assert sorted(sizes) == [1, 2, 3]
+
+
 def test_copies_are_folded_before_any_shuffle(spark):
     rows = spark.range(40_000, numPartitions=4).selectExpr("nullif(id % 2, 0) AS a", "'x' AS b")
     thinned = thin_out_copies(rows)
