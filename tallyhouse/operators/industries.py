@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 OTHER = "Other"
 
-# Up to this many ranges become one expression; a larger scheme is joined.
-MAX_INLINE_RANGES = 500
+# Up to this many ranges become one expression. More would make a generated method too long for
+# the JVM to compile, so a larger scheme is joined.
+MAX_INLINE_RANGES = 80
 # Up to this many codes are broadcast in that join; beyond it both sides are shuffled.
 MAX_BROADCAST_CODES = 200_000
 _CODES_PER_BLOCK = 10_000
@@ -59,7 +60,9 @@ class IndustryScheme:
         """Add ``industry`` for the codes in a column; a null or unlisted code gives Other."""
         if self.inline is None:
             return join_industry(df, self.ranges, code)
-        return df.withColumn("industry", self.industry_of(code))
+        # No range holds -1, and without null checks the expression needs half the code.
+        filled = df.withColumn("filled_code", F.expr(f"coalesce(`{code}`, -1)"))
+        return filled.withColumn("industry", self.industry_of("filled_code")).drop("filled_code")
 
     def industry_of(self, code: str) -> Column:
         """The industry of the codes in the named column, as an expression that needs no join."""

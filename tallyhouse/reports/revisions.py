@@ -88,14 +88,17 @@ def reclassified_amounts(facts: DataFrame, filings: DataFrame, scheme: IndustryS
     """The amounts that count in one industry's total but were first filed under another."""
     reported = reported_figures(facts, filings, INDUSTRY_METRICS)
     latest = latest_figures(reported, first_reported("sic").alias("first_sic"))
-    origins = scheme.classify(latest.where("sic != first_sic"), "first_sic")
-    figures = with_metric(
-        classified(origins.withColumnRenamed("industry", "from_industry"), scheme)
+    recoded = (
+        latest.where("sic != first_sic")
+        .groupBy("tag", "ddate", "first_sic", "sic")
+        .agg(F.sum("value").alias("value"), F.count("*").alias("n_figures"))
     )
+    origins = scheme.classify(recoded, "first_sic").withColumnRenamed("industry", "from_industry")
     return (
-        figures.where("industry != from_industry")
+        with_metric(classified(origins, scheme))
+        .where("industry != from_industry")
         .groupBy(*TOTAL_KEY, "from_industry")
-        .agg(F.sum("value").alias("value"), F.count("*").alias("n_figures"))
+        .agg(F.sum("value").alias("value"), F.sum("n_figures").alias("n_figures"))
     )
 
 
