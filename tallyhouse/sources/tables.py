@@ -44,9 +44,13 @@ class Warehouse:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where a table is stored."""
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
         """A table as a stream of the files that are added to it."""

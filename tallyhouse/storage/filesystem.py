@@ -23,6 +23,10 @@ class Folder:
         """The absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toString().rstrip("/")
 
+    def size(self) -> int:
+        """The bytes of all files in it."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob, sorted; none if the folder does not exist."""
         depth = pattern.count("/") + 1

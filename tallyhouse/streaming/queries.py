@@ -13,6 +13,7 @@ from tallyhouse.streaming.activity import keep_activity_current, read_activity
 from tallyhouse.streaming.archives import ArrivalStore, land_arriving_archives
 from tallyhouse.streaming.figures import keep_figures_current, keep_totals_current
 from tallyhouse.streaming.matching import feed_annual_facts, read_annual_facts
+from tallyhouse.streaming.runner import state_sized_for
 
 
 def stream_land_archives(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
@@ -28,7 +29,9 @@ def stream_annual_facts(spark: SparkSession, data_dir: str, target: str = "") ->
     target = target or scratch_folder(spark, "annual-facts")
     data = Warehouse(spark, data_dir)
     filings = with_sic_code(data.stream("filings"))
-    feed_annual_facts(data.stream("facts"), filings, target).awaitTermination()
+    with state_sized_for(spark, data.path("facts")):
+        job = feed_annual_facts(data.stream("facts"), filings, target)
+    job.awaitTermination()
     return read_annual_facts(spark, target)
 
 
@@ -52,5 +55,8 @@ def stream_industry_totals(spark: SparkSession, data_dir: str, target: str = "")
 def stream_filing_activity(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """Filings per week and form, with how many were amended or delivered in a later quarter."""
     target = target or scratch_folder(spark, "activity")
-    keep_activity_current(Warehouse(spark, data_dir).stream("filings"), target).awaitTermination()
+    data = Warehouse(spark, data_dir)
+    with state_sized_for(spark, data.path("filings")):
+        job = keep_activity_current(data.stream("filings"), target)
+    job.awaitTermination()
     return read_activity(spark, target)

@@ -1,11 +1,17 @@
 """What the streaming jobs share: how they are checkpointed, triggered and shielded from copies."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.storage.filesystem import Folder
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_STATE_STORE = 64 << 20
+
 
 def start(writer: DataStreamWriter, target: str, interval: str | None) -> StreamingQuery:
     """Start a stream that resumes from the checkpoint kept with its target."""
@@ -27,6 +33,22 @@ def for_each_delivery(
     return start(stream.writeStream.outputMode("update").foreachBatch(deliver), target, interval)
 
 
+@contextmanager
+def state_sized_for(spark: SparkSession, input_path: str) -> Iterator[None]:
+    """Give the streams started in this block no more state stores than their input calls for.
+
+    Spark opens one per shuffle partition, never merges them, and commits each on every delivery.
+    """
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    by_size = Folder(spark, input_path).size() // _INPUT_BYTES_PER_STATE_STORE
+    needed = max(spark.sparkContext.defaultParallelism, by_size)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), needed))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
+
 def thin_out_copies(stream: DataFrame) -> DataFrame:
     """Fold the equal rows that lie close together in a task, ahead of a streaming deduplication.
 

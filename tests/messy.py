@@ -140,7 +140,8 @@ def _damaged_text(rng: random.Random, header: list[str], rows: list[dict]) -> st
 
 def _raw_tables(texts: dict[str, str]) -> dict[str, list[dict]]:
     copy = texts["2020_Q1/sub.txt"]
-    others = {"2020_Q5/sub.txt": copy, "old/2020_Q1/sub.txt": copy, "2021_Q2/sub.txt": copy}
+    folders = ["2020_Q5", "old/2020_Q1", "old/../2017_Q1", "2021_Q2"]
+    others = {f"{folder}/sub.txt": copy for folder in folders}
     empty_quarter = {f"2009_Q1/{name}": text for name, text in quarter_members([], []).items()}
     files, lines = [], [{"file_path": "2018_Q1/num.txt", "line_text": "of no file"}]
     for path, text in (texts | others | empty_quarter | {"2020_Q1/_SUCCESS": ""}).items():

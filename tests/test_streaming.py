@@ -151,6 +151,14 @@ def test_files_with_an_old_date_are_not_skipped(spark, tmp_path):
     assert sorted(sizes) == [1, 2, 3]
 
 
+def test_a_small_input_gets_few_state_stores(spark, messy_warehouse, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": 5000})
+    queries.stream_filing_activity(spark, messy_warehouse, str(tmp_path))
+    stores = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_copies_are_folded_before_any_shuffle(spark):
     rows = spark.range(40_000, numPartitions=4).selectExpr("nullif(id % 2, 0) AS a", "'x' AS b")
     thinned = thin_out_copies(rows)
