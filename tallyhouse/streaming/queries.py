@@ -28,9 +28,9 @@ def stream_annual_facts(spark: SparkSession, data_dir: str, target: str = "") ->
     """Each annual-report figure of the four metrics once, matched from two streams."""
     target = target or scratch_folder(spark, "annual-facts")
     data = Warehouse(spark, data_dir)
-    filings = with_sic_code(data.stream("filings"))
+    facts, filings = data.stream("facts"), with_sic_code(data.stream("filings"))
     with state_sized_for(spark, data.path("facts")):
-        job = feed_annual_facts(data.stream("facts"), filings, target)
+        job = feed_annual_facts(facts, filings, target)
     job.awaitTermination()
     return read_annual_facts(spark, target)
 
@@ -56,7 +56,8 @@ def stream_filing_activity(spark: SparkSession, data_dir: str, target: str = "")
     """Filings per week and form, with how many were amended or delivered in a later quarter."""
     target = target or scratch_folder(spark, "activity")
     data = Warehouse(spark, data_dir)
+    filings = data.stream("filings")
     with state_sized_for(spark, data.path("filings")):
-        job = keep_activity_current(data.stream("filings"), target)
+        job = keep_activity_current(filings, target)
     job.awaitTermination()
     return read_activity(spark, target)

@@ -127,12 +127,14 @@ def stopped_at(marker: str) -> Iterator[None]:
         yield
 
 
-def duckdb_over(warehouse: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for table in Path(warehouse).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
-    return connection
+def run_sql(warehouse: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a DuckDB statement over the tables of a warehouse folder."""
+    with duckdb.connect() as connection:
+        for table in Path(warehouse).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
+        result = connection.execute(sql)
+        return [column[0] for column in result.description], result.fetchall()
 
 
 def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
@@ -152,9 +154,9 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
 
 
 def assert_matches_sql(df: DataFrame, warehouse: str, sql: str) -> None:
-    expected = duckdb_over(warehouse).execute(sql)
-    assert df.columns == [column[0] for column in expected.description]
-    assert_rows(df, expected.fetchall())
+    columns, rows = run_sql(warehouse, sql)
+    assert df.columns == columns
+    assert_rows(df, rows)
 
 
 def final_plan(df: DataFrame) -> str:

@@ -14,7 +14,7 @@ from tallyhouse.models.outliers import rank_unusual_reports
 from tallyhouse.models.profitability import loss_probabilities, persistence
 from tallyhouse.reports.queries import company_year_fundamentals
 from tallyhouse.sources.tables import Warehouse
-from tests.support import assert_matches_sql, assert_rows, duckdb_over, fact, filing, frame
+from tests.support import assert_matches_sql, assert_rows, fact, filing, frame, run_sql
 
 
 def annual_reports(spark, figures):
@@ -93,7 +93,7 @@ def test_industry_guess_beats_the_commonest_label_without_seeing_the_codes(spark
                                  ORDER BY filed DESC, adsh DESC, batch DESC) FILTER (sic NOTNULL)
                FROM coded_filings LEFT JOIN codes USING (sic)
                WHERE cik IN (SELECT cik FROM reported) GROUP BY cik"""
-    companies = dict(duckdb_over(sample_warehouse).execute(with_subqueries(known)).fetchall())
+    companies = dict(run_sql(sample_warehouse, with_subqueries(known))[1])
     training = {cik: industry for cik, industry in companies.items() if industry and cik % 5}
     guesses = queries.predict_missing_industry(spark, sample_warehouse).collect()
     assert sorted(row[:2] for row in guesses) == sorted(companies.items() - training.items())

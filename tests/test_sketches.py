@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.crosscheck import with_subqueries
 from tallyhouse.reports import profiles, queries
-from tests.support import assert_rows, duckdb_over, fact, frame
+from tests.support import assert_rows, fact, frame, run_sql
 
 
 @pytest.fixture(params=["messy", "large"])
@@ -17,7 +17,8 @@ def warehouse(request, messy_warehouse, data_root):
 
 
 def exact(warehouse, sql):
-    return duckdb_over(warehouse).execute(with_subqueries(sql)).fetchall()
+    _, rows = run_sql(warehouse, with_subqueries(sql))
+    return rows
 
 
 def assert_quantiles(row, ascending):
