@@ -19,7 +19,7 @@ _OTHER, _BEYOND = 128, 129
 _EMBEDDING, _HIDDEN = 7, 12
 # A text is decoded in windows of a stride and two margins, so that neighbours overlap.
 STRIDE, MARGIN = 400, 24
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1024
 _TRAINING_WIDTH, _TRAINING_BATCH = 80, 48
 
 
