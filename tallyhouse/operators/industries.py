@@ -1,9 +1,9 @@
 """Assigning industries to SIC codes. The first industry with a range that holds the code wins."""
 
+import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import attrgetter
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +11,6 @@ from pyspark.sql import functions as F
 
 OTHER = "Other"
 
-# Up to this many ranges become one expression. More would make a generated method too long for
-# the JVM to compile, so a larger scheme is joined.
-MAX_INLINE_RANGES = 80
-# Up to this many codes are broadcast in that join; beyond it both sides are shuffled.
-MAX_BROADCAST_CODES = 200_000
-_CODES_PER_BLOCK = 10_000
-
 # The SIC ranges of the Fama-French twelve industries, in order of priority. The twelfth is Other.
 STANDARD_INDUSTRIES = {
     "Consumer Nondurables": "100-999 2000-2399 2700-2749 2770-2799 3100-3199 3940-3989",
@@ -51,31 +44,51 @@ class CodeRange(NamedTuple):
 
 @dataclass(frozen=True)
 class IndustryScheme:
-    """A table of ``CodeRange`` rows and, if it is small enough, the same ranges as a list."""
+    """The same ``CodeRange`` rows as a table and as a list. A scheme does not grow with the data."""
 
     ranges: DataFrame
-    inline: Sequence[CodeRange] | None = None
+    inline: Sequence[CodeRange]
 
     def classify(self, df: DataFrame, code: str = "sic") -> DataFrame:
         """Add ``industry`` for the codes in a column; a null or unlisted code gives Other."""
-        if self.inline is None:
-            return join_industry(df, self.ranges, code)
-        # No range holds -1, and without null checks the expression needs half the code.
-        filled = df.withColumn("filled_code", F.expr(f"coalesce(`{code}`, -1)"))
-        return filled.withColumn("industry", self.industry_of("filled_code")).drop("filled_code")
+        return df.withColumn("industry", self.industry_of(code))
 
     def industry_of(self, code: str) -> Column:
-        """The industry of the codes in the named column, as an expression that needs no join."""
-        if self.inline is None:
-            raise ValueError(f"a scheme of over {MAX_INLINE_RANGES} ranges needs classify()")
-        industry = F.when(F.isnull(code), OTHER)
-        in_order = sorted(self.inline, key=attrgetter("priority"))
-        for name, ranges in groupby(in_order, key=attrgetter("industry")):
-            holds = " OR ".join(
-                f"`{code}` >= {r.sic_lo} AND `{code}` <= {r.sic_hi}" for r in ranges
-            )
-            industry = industry.when(F.expr(holds), name)
-        return industry.otherwise(OTHER)
+        """The industry of the codes in the named column, as an expression that needs no join.
+
+        It is a binary search in an array, so neither the number of ranges nor their width adds to
+        the generated code.
+        """
+        starts, industries = zip(*self._intervals)
+        number_of = {name: number for number, name in enumerate(dict.fromkeys(industries))}
+        strides = [1 << bit for bit in reversed(range(len(starts).bit_length()))]
+
+        def advanced(place: Column, stride: Column) -> Column:
+            is_reached = F.get(_numbers(starts), place + stride) <= F.col(code)
+            return F.when(is_reached, place + stride).otherwise(place)
+
+        place = F.aggregate(_numbers(strides), F.lit(0), advanced)
+        return F.lit(list(number_of))[_numbers([number_of[name] for name in industries])[place]]
+
+    @cached_property
+    def _intervals(self) -> list[tuple[int, str]]:
+        """Disjoint intervals in order, each as its first code and its industry.
+
+        The first one takes every code below the second, and null.
+        """
+        waiting = sorted(self.inline, key=lambda span: span.sic_lo, reverse=True)
+        cuts = sorted({cut for span in waiting for cut in (span.sic_lo, span.sic_hi + 1)})
+        intervals, covering = [(0, OTHER)], []
+        for cut in cuts:
+            while waiting and waiting[-1].sic_lo <= cut:
+                span = waiting.pop()
+                heapq.heappush(covering, (span.priority, span))
+            while covering and covering[0][1].sic_hi < cut:
+                heapq.heappop(covering)
+            industry = covering[0][1].industry if covering else OTHER
+            if industry != intervals[-1][1]:
+                intervals.append((cut, industry))
+        return intervals
 
 
 def standard_scheme(spark: SparkSession) -> IndustryScheme:
@@ -89,24 +102,5 @@ def standard_scheme(spark: SparkSession) -> IndustryScheme:
     return IndustryScheme(table, ranges)
 
 
-def join_industry(df: DataFrame, ranges: DataFrame, code: str = "sic") -> DataFrame:
-    """Add ``industry`` from a table of ranges of any size, keeping one row per row of ``df``.
-
-    The ranges are spelled out as single codes, which turns the range lookup into an equi-join.
-    """
-    spans = ranges.where("sic_lo <= sic_hi").selectExpr(
-        "industry", "priority", "bigint(sic_lo) AS low", "bigint(sic_hi) AS high"
-    )
-    n_codes = spans.selectExpr("sum(high - low + 1)").first()[0] or 0
-    small = n_codes <= MAX_BROADCAST_CODES
-
-    blocks = spans.selectExpr("*", f"explode(sequence(low, high, {_CODES_PER_BLOCK})) AS start")
-    codes = (blocks if small else blocks.repartition("start")).selectExpr(
-        "industry",
-        "priority",
-        f"explode(sequence(start, least(high, start + {_CODES_PER_BLOCK - 1}))) AS listed_code",
-    )
-    lookup = codes.groupBy("listed_code").agg(F.min_by("industry", "priority").alias("industry"))
-    lookup = lookup.hint("broadcast" if small else "merge")
-    joined = df.join(lookup, F.col(code).eqNullSafe(F.col("listed_code")), "left")
-    return joined.drop("listed_code").fillna({"industry": OTHER})
+def _numbers(values: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})")

@@ -7,7 +7,6 @@ from tallyhouse.functions import dates
 from tallyhouse.functions.numbers import sic_code
 from tallyhouse.functions.quarters import batch_label, delivery_year
 from tallyhouse.operators import calendar, metrics, selection, series
-from tallyhouse.operators.industries import join_industry
 from tallyhouse.operators.restatements import FIGURE_KEY, latest_figures
 from tallyhouse.operators.selection import ALL_TAGS, FILING_KEY, INDUSTRY_METRICS, Selection
 from tallyhouse.schemas import FACT_SCHEMA, FILING_SCHEMA, PROFIT_TAG
@@ -100,9 +99,9 @@ def cast_sic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_industry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest figures with their industry, found by a join that suits a scheme of any size."""
+    """The latest figures with the industry of the filing that each comes from."""
     data = Warehouse(spark, data_dir)
-    return join_industry(_latest(data), data.scheme.ranges).select(*FIGURE_KEY, "sic", "industry")
+    return data.scheme.classify(_latest(data)).select(*FIGURE_KEY, "sic", "industry")
 
 
 def industry_expression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SchemeError
-from tallyhouse.operators.industries import (
-    MAX_INLINE_RANGES,
-    CodeRange,
-    IndustryScheme,
-    standard_scheme,
-)
+from tallyhouse.operators.industries import CodeRange, IndustryScheme, standard_scheme
 
 _PADDING = r"(?U)\A\s+|\s+\z"
 _RANGE = r"\A\+?([0-9]+) *- *\+?([0-9]+)\z"
@@ -39,14 +34,11 @@ def parse_scheme(lines: DataFrame) -> IndustryScheme:
     that is neither, so that a job fails before it has read or replaced anything.
     """
     entries = _entries(lines)
-    problems_first = entries.orderBy(F.isnull("problem"), "line_no")
-    head = problems_first.limit(MAX_INLINE_RANGES + 1).collect()
-    if head and head[0].problem:
-        raise SchemeError(f"line {head[0].line_no}, {head[0].text!r}: {head[0].problem}")
-    inline = [CodeRange(row.industry, row.priority, row.sic_lo, row.sic_hi) for row in head]
-    return IndustryScheme(
-        entries.select(*CodeRange._fields), inline if len(head) <= MAX_INLINE_RANGES else None
-    )
+    rows = sorted(entries.collect(), key=lambda row: row.line_no)
+    if faulty := next((row for row in rows if row.problem), None):
+        raise SchemeError(f"line {faulty.line_no}, {faulty.text!r}: {faulty.problem}")
+    inline = [CodeRange(row.industry, row.priority, row.sic_lo, row.sic_hi) for row in rows]
+    return IndustryScheme(entries.select(*CodeRange._fields), inline)
 
 
 def _entries(lines: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
+import random
+
 import pytest
 
+from tallyhouse.catalog import QUERIES
 from tallyhouse.errors import SchemeError
-from tallyhouse.operators.industries import MAX_BROADCAST_CODES, MAX_INLINE_RANGES, join_industry
 from tallyhouse.sources.scheme import read_scheme
-from tests.support import assert_rows, final_plan, write_files
+from tests.support import assert_rows, deliver, fact, filing, final_plan, write_files
 
 
 @pytest.fixture
@@ -21,7 +23,6 @@ def test_padding_overlaps_and_reversed_ranges(spark, scheme_of):
 
     expected = {10: "A", 20: "A", 21: "B, C's", 30: "B, C's", 45: "Other", None: "Other"}
     assert_rows(scheme.classify(codes(spark, expected), "code"), expected.items())
-    assert_rows(join_industry(codes(spark, expected), scheme.ranges, "code"), expected.items())
 
 
 @pytest.mark.parametrize(
@@ -43,7 +44,7 @@ def test_an_empty_scheme_leaves_everything_other(spark, scheme_of):
     assert_rows(scheme_of("\n").classify(codes(spark, [1]), "code"), [(1, "Other")])
 
 
-def test_expression_and_join_agree_with_a_scan_of_the_standard_ranges(spark, scheme):
+def test_the_search_agrees_with_a_scan_of_the_standard_ranges(spark, scheme):
     def scan(code):
         holding = (r.industry for r in scheme.inline if r.sic_lo <= (code or 0) <= r.sic_hi)
         return next(holding, "Other")
@@ -52,20 +53,29 @@ def test_expression_and_join_agree_with_a_scan_of_the_standard_ranges(spark, sch
     assert sum(industry != "Other" for _, industry in expected) == 5450
     all_codes = codes(spark, dict(expected))
     assert_rows(scheme.classify(all_codes, "code"), expected)
-    assert_rows(join_industry(all_codes, scheme.ranges, "code"), expected)
 
 
-@pytest.mark.parametrize("n_ranges", [MAX_INLINE_RANGES, MAX_INLINE_RANGES + 1])
-def test_schemes_on_both_sides_of_the_inline_limit(spark, scheme_of, n_ranges):
-    scheme = scheme_of("Even:\n" + "".join(f"{2 * n}-{2 * n}\n" for n in range(n_ranges)))
-    assert (scheme.inline is None) == (n_ranges > MAX_INLINE_RANGES)
-    expected = {0: "Even", 1: "Other", 2 * n_ranges - 2: "Even", 2 * n_ranges: "Other"}
-    assert_rows(scheme.classify(codes(spark, expected), "code"), expected.items())
+@pytest.mark.parametrize("n_ranges", [49, 81, 1000])
+def test_queries_agree_with_a_scan_of_many_overlapping_ranges(spark, tmp_path, n_ranges):
+    draw = random.Random(n_ranges).randrange
+    ranges = [(f"I{n}", (low := draw(3000)), low + draw(30)) for n in range(n_ranges)]
+    lines = [line for name, low, high in ranges for line in (f"{name}:", f"{low}-{high}")]
+    numbered = ({"line_no": n, "line_text": line} for n, line in enumerate(lines))
+    deliver(tmp_path, "industry_lines", numbered)
+    deliver(tmp_path, "filings", (filing(f"{c}", c, sic=f"{c}") for c in range(3100)))
+    deliver(tmp_path, "facts", (fact(f"{code}", 1) for code in range(3100)))
+
+    def scan(code):
+        return next((name for name, low, high in ranges if low <= code <= high), "Other")
+
+    for name in ("industry_expression", "classify_industry", "classify_filings"):
+        found = QUERIES[name](spark, str(tmp_path)).select("cik", "industry")
+        assert_rows(found, [(code, scan(code)) for code in range(3100)])
 
 
-def test_very_wide_ranges_are_not_broadcast(spark, scheme_of):
-    ranges = scheme_of(f"Wide:\n0-{MAX_BROADCAST_CODES}\n2147483646-2147483647").ranges
-    expected = {MAX_BROADCAST_CODES: "Wide", MAX_BROADCAST_CODES + 1: "Other", 2**31 - 1: "Wide"}
-    classified = join_industry(codes(spark, expected), ranges, "code")
-    assert "Broadcast" not in final_plan(classified)
+def test_the_widest_range_needs_no_join(spark, scheme_of):
+    scheme = scheme_of("Narrow:\n7-7\nWide:\n0-2147483647")
+    expected = {None: "Other", -1: "Other", 0: "Wide", 7: "Narrow", 8: "Wide", 2**31 - 1: "Wide"}
+    classified = scheme.classify(codes(spark, expected), "code")
+    assert "Exchange" not in final_plan(classified)
     assert_rows(classified, expected.items())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.operators.grouping import attach
-from tallyhouse.operators.industries import MAX_INLINE_RANGES, CodeRange, IndustryScheme
+from tallyhouse.operators.industries import CodeRange, IndustryScheme
 from tallyhouse.operators.metrics import industry_totals
 from tallyhouse.operators.selection import INDUSTRY_METRICS, in_batches
 from tallyhouse.operators.series import of_company
@@ -42,10 +42,10 @@ def test_main_job_reads_each_file_once_and_stays_in_the_jvm(spark, scheme, tmp_p
 
 def test_generated_methods_are_short_enough_to_be_compiled(spark, tmp_path, settings, capsys):
     settings({"spark.sql.adaptive.enabled": False})
-    ranges = [CodeRange(f"I{n // 2}", n // 2, 20 * n, 20 * n + 9) for n in range(MAX_INLINE_RANGES)]
-    largest_inline = IndustryScheme(spark.createDataFrame(ranges), ranges)
+    ranges = [CodeRange(f"I{n // 2}", n // 2, 20 * n, 20 * n + 9) for n in range(1000)]
+    large_scheme = IndustryScheme(spark.createDataFrame(ranges), ranges)
     quarters = read_for_selection(spark, write_files(tmp_path, FILES), INDUSTRY_METRICS)
-    industry_totals(*quarters, largest_inline).explain("codegen")
+    industry_totals(*quarters, large_scheme).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < 8000
 
