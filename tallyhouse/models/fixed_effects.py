@@ -1,27 +1,22 @@
 """Least squares with one effect per company and one per cell, such as an industry and year.
 
 A company's effect is its mean residual, so the company effects drop out of the normal equations.
-What remains is one equation per cell. Cells are bounded by the scheme and the calendar, and Spark
-sums their equations in a single pass however many companies there are.
+What remains is one equation per cell. Spark sums these sparse equations once, however many
+companies there are. The scheme and the calendar bound their size, and they are solved in memory.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import InputError
 from tallyhouse.operators.grouping import attach
 from tallyhouse.operators.industries import IndustryScheme
 from tallyhouse.operators.metrics import yearly_by_industry
 from tallyhouse.schemas import ASSETS_TAG
 from tallyhouse.storage.scratch import materialize
 
-# Up to this many cells the equations, 8 MB of them, are solved directly; beyond it by iteration.
-MAX_DIRECT_CELLS = 1_000
-MAX_CELLS = 1_000_000
 # The iteration ends when no cell's mean residual exceeds this.
 _TOLERANCE = 1e-11
 
@@ -33,82 +28,48 @@ def asset_effects(facts: DataFrame, filings: DataFrame, scheme: IndustryScheme)
     return with_fitted(rows, "log_assets", "cik", ["industry", "year"])
 
 
-def with_fitted(
-    rows: DataFrame,
-    outcome: str,
-    company: str,
-    cell: Sequence[str],
-    max_direct_cells: int = MAX_DIRECT_CELLS,
-) -> DataFrame:
+def with_fitted(rows: DataFrame, outcome: str, company: str, cell: Sequence[str]) -> DataFrame:
     """Add ``fitted``, the best sum of both effects. A company has at most one row per cell."""
     same_company = Window.partitionBy(company)
     deviation = F.col(outcome) - F.avg(outcome).over(same_company)
     centred = materialize(rows.withColumn("deviation", deviation), "effects")
 
     sums = centred.groupBy(*cell).agg(F.count("*").alias("size"), F.sum("deviation").alias("sum"))
-    cells = sums.orderBy(*cell).limit(MAX_CELLS + 1).toArrow()
-    if cells.num_rows > MAX_CELLS:
-        raise InputError(f"{', '.join(cell)} form more than {MAX_CELLS} cells")
+    cells = sums.toArrow().sort_by([(name, "ascending") for name in cell])
     sizes, deviations = cells["size"].to_numpy(), cells["sum"].to_numpy()
 
     def with_per_cell(name: str, values: np.ndarray) -> DataFrame:
         lookup = rows.sparkSession.createDataFrame(cells.select(cell).append_column(name, [values]))
-        return attach(centred, F.broadcast(lookup), cell)
+        return attach(centred, lookup, cell)
 
-    centred_effect = F.col("effect") - F.avg("effect").over(same_company)
+    overlaps = _overlaps(with_per_cell("cell_no", np.arange(len(sizes))), company).toArrow()
+    ones, others, weights = (column.to_numpy() for column in overlaps.columns)
 
     def times_equations(effects: np.ndarray) -> np.ndarray:
-        spread = with_per_cell("effect", effects).withColumn("part", centred_effect)
-        totals = spread.groupBy(*cell).agg(F.sum("part").alias("sum")).orderBy(*cell)
-        return totals.limit(len(effects)).toArrow()["sum"].to_numpy()
-
-    if cells.num_rows <= max_direct_cells:
-        numbered = with_per_cell("cell_no", np.arange(cells.num_rows))
-        equations = np.diag(sizes) - _overlaps(numbered, company, cells.num_rows)
-        effects = _solve_directly(equations, deviations, sizes)
-    else:
-        effects = _conjugate_gradients(times_equations, deviations, sizes)
+        return sizes * effects - np.bincount(ones, weights * effects[others], len(sizes))
 
+    effects = _conjugate_gradients(times_equations, deviations, sizes)
+    centred_effect = F.col("effect") - F.avg("effect").over(same_company)
     fitted = F.col(outcome) - F.col("deviation") + centred_effect
     return with_per_cell("effect", effects).select(*rows.columns, fitted.alias("fitted"))
 
 
-def _overlaps(numbered: DataFrame, company: str, n_cells: int) -> np.ndarray:
-    """How much cells share companies: each company adds 1 / its rows to the cells that it is in."""
-
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        overlaps = np.zeros((n_cells, n_cells))
-        for batch in batches:
-            for cells, weight in zip(*(c.to_numpy(zero_copy_only=False) for c in batch.columns)):
-                overlaps[cells[:, None], cells] += weight / len(cells)
-        filled = np.flatnonzero(overlaps)
-        yield pa.record_batch({"entry": filled, "weight": overlaps.flat[filled]})
-
+def _overlaps(numbered: DataFrame, company: str) -> DataFrame:
+    """How much two cells share companies: each company that is in both adds 1 / its rows."""
     careers = numbered.groupBy(company).agg(F.sort_array(F.collect_list("cell_no")).alias("cells"))
-    partial = careers.groupBy("cells").count().mapInArrow(accumulate, "entry long, weight double")
-    summed = partial.groupBy("entry").agg(F.sum("weight").alias("weight")).toArrow()
-    overlaps = np.zeros((n_cells, n_cells))
-    overlaps.flat[summed["entry"].to_numpy()] = summed["weight"].to_numpy()
-    return overlaps
-
-
-def _solve_directly(equations: np.ndarray, target: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One of the solutions; they differ only by shifts that the company effects absorb."""
-    scale = np.sqrt(sizes)
-    strengths, directions = np.linalg.eigh(equations / np.outer(scale, scale))
-    determined = strengths > _TOLERANCE
-    basis = directions[:, determined]
-    return basis @ (basis.T @ (target / scale) / strengths[determined]) / scale
+    weighted = careers.groupBy("cells").agg((F.count("*") / F.size("cells")).alias("weight"))
+    entries = weighted.withColumn("one", F.explode("cells")).withColumn("other", F.explode("cells"))
+    return entries.groupBy("one", "other").agg(F.sum("weight"))
 
 
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, sizes: np.ndarray
 ) -> np.ndarray:
-    """Solve with one Spark pass per step, in exact arithmetic at most one step per cell."""
+    """One of the solutions; they differ only by shifts that the company effects absorb."""
     solution, residual = np.zeros(len(target)), target
     direction = residual / sizes
-    for _ in range(10 * len(target)):
-        if np.abs(residual / sizes).max() <= _TOLERANCE:
+    for _ in range(10 * len(target) + 1):
+        if np.abs(residual / sizes).max(initial=0) <= _TOLERANCE:
             return solution
         image = multiply(direction)
         remaining = residual @ (residual / sizes)

@@ -1,18 +1,26 @@
 """Finding the annual reports that deserve a second look before totals are published."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.grouping import attach
 from tallyhouse.operators.industries import IndustryScheme
 from tallyhouse.operators.ordering import with_position
-from tallyhouse.operators.selection import for_companies, reported_figures
-from tallyhouse.schemas import ASSETS_TAG, EQUITY_TAG, PROFIT_TAG, REVENUE_TAG
+from tallyhouse.operators.selection import eligible_filings, for_companies, reported_figures
+from tallyhouse.schemas import ASSETS_TAG, CAPEX_TAG, EQUITY_TAG, PROFIT_TAG, REVENUE_TAG
 from tallyhouse.storage.scratch import materialize
 
-_TAGS = {"assets": ASSETS_TAG, "revenue": REVENUE_TAG, "profits": PROFIT_TAG, "equity": EQUITY_TAG}
-_REPORT = ["adsh", "cik", "filed", "industry"]
+_TAGS = {
+    "assets": ASSETS_TAG,
+    "revenue": REVENUE_TAG,
+    "profits": PROFIT_TAG,
+    "equity": EQUITY_TAG,
+    "capex": CAPEX_TAG,
+}
+# The amounts that are judged against assets, and the names of those measures.
+_RATIOS = {"profits": "return_on_assets", "equity": "equity_ratio", "capex": "capex_ratio"}
+_REPORT = ["adsh", "cik"]
 
 # A median of fewer reports cannot tell which of them is the odd one.
 _MIN_HISTORY = 3
@@ -23,14 +31,19 @@ _QUARTILE_DEVIATION = 0.6745
 
 
 def rank_unusual_reports(facts: DataFrame, filings: DataFrame, scheme: IndustryScheme) -> DataFrame:
-    """Every annual report that states assets or revenue, the most unusual at ``review_rank`` 1.
-
-    Four measures are taken on a logarithmic scale that keeps the sign, where a wrong sign or a
-    factor of 1,000 stands out. ``history_z`` is a measure's distance from the company's median
-    and ``industry_z`` from the industry's, both in robust standard deviations. They combine, as
-    the sides of a right angle, into ``score``; each report is listed with its worst ``measure``.
+    """Every unamended annual report, the most unusual at ``review_rank`` 1.
+
+    Each figure that can reach a total is measured, for every period end in the report, restated
+    ones included, and so is how far a period end lies after the filing. The scale is logarithmic
+    and keeps the sign, so a wrong sign or a factor of 1,000 stands out. ``history_z`` is a measure's
+    distance from the company's median and ``industry_z`` from the industry's, both in robust
+    standard deviations. They combine, as the sides of a right angle, into ``score``. A report is
+    listed with its worst ``measure`` and that one's ``ddate``; without any figure it scores 0.
     """
-    readings = materialize(_readings(facts, filings, scheme), "readings")
+    listed = eligible_filings(filings).groupBy(*_REPORT)
+    reports = scheme.classify(listed.agg(F.max("filed").alias("filed"), F.max("sic").alias("sic")))
+    readings = _readings(facts, filings).join(reports.select(*_REPORT, "industry"), _REPORT)
+    readings = materialize(readings, "readings")
 
     own = ["cik", "measure"]
     usual = F.when(F.count("*") >= _MIN_HISTORY, F.median("reading"))
@@ -49,43 +62,48 @@ def rank_unusual_reports(facts: DataFrame, filings: DataFrame, scheme: IndustryS
     finding = F.struct(
         F.hypot(F.coalesce(history_z, F.lit(0.0)), industry_z).alias("score"),
         "measure",
+        "ddate",
         history_z.alias("history_z"),
         industry_z.alias("industry_z"),
     )
     worst = attach(compared, norms, peers).groupBy(*_REPORT).agg(F.max(finding).alias("finding"))
-    scored = worst.select(*_REPORT, "finding.*")
+    findings = reports.join(worst, _REPORT, "left")
+    scored = findings.select(*_REPORT, "filed", "industry", "finding.*").fillna({"score": 0.0})
 
     ranked = with_position(scored, [], [F.desc("score"), "adsh", "cik"])
     return ranked.select(F.col("position").alias("review_rank"), *scored.columns)
 
 
-def _readings(facts: DataFrame, filings: DataFrame, scheme: IndustryScheme) -> DataFrame:
-    """One row per report and measure, from the last period end that is not after the filing.
+def _readings(facts: DataFrame, filings: DataFrame) -> DataFrame:
+    """One row per report, period end and measure. Of two amounts for one key, the greater counts.
 
     Readings keep two decimals. That leaves few distinct values, so an exact median needs only a
     small histogram for a group of any size.
     """
+    amounts = (F.max(F.when(F.col("tag") == t, F.col("value"))).alias(n) for n, t in _TAGS.items())
     reported = reported_figures(facts, filings, for_companies(_TAGS.values()))
-    figure = F.struct("ddate", "value")
-    reports = (
-        reported.where("ddate <= filed")
-        .groupBy("adsh", "cik")
-        .agg(
-            F.max("filed").alias("filed"),
-            F.max("sic").alias("sic"),
-            *(F.max(F.when(F.col("tag") == t, figure))["value"].alias(n) for n, t in _TAGS.items()),
-        )
-    )
-    assets = F.col("assets")
+    periods = reported.groupBy(*_REPORT, "ddate").agg(F.max("filed").alias("filed"), *amounts)
+
+    # Reports give flows for more years than balances, so a period may borrow the latest assets.
+    assets = F.when(F.col("assets") > 0, F.col("assets"))
+    dated_assets = F.when(assets.isNotNull(), F.struct("ddate", "assets"))
+    size = F.coalesce(assets, F.max(dated_assets).over(Window.partitionBy(*_REPORT))["assets"])
     measures = {
-        "assets": assets,
+        "assets": F.col("assets"),
         "revenue": F.col("revenue"),
-        "return_on_assets": ratio(F.col("profits"), assets) * 10,
-        "equity_ratio": ratio(F.col("equity"), assets) * 10,
+        "days_after_filing": F.greatest(_rough_day("ddate") - _rough_day("filed"), F.lit(0)),
     }
+    for amount, name in _RATIOS.items():
+        measures[name] = ratio(F.col(amount), F.col("size")) * 10
+        measures[amount] = F.when(F.isnull("size"), F.abs(amount))
     scaled = (F.round(_signed_log(value), 2).alias(name) for name, value in measures.items())
-    wide = scheme.classify(reports).select(*_REPORT, *scaled)
-    return wide.unpivot(_REPORT, None, "measure", "reading").where(F.isnotnull("reading"))
+    wide = periods.withColumn("size", size).select(*_REPORT, "ddate", *scaled)
+    return wide.unpivot([*_REPORT, "ddate"], None, "measure", "reading").dropna(subset="reading")
+
+
+def _rough_day(column: str) -> Column:
+    """A day number for a delivered date, which need not name a real day."""
+    return F.expr(f"{column} div 10000 * 365 + {column} div 100 % 100 * 30 + {column} % 100")
 
 
 def _in_deviations(distance: Column, quartile_deviation: Column) -> Column:

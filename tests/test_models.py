@@ -44,17 +44,35 @@ def test_effects_equal_a_regression_on_dummies(spark, request, warehouse):
     assert_least_squares(effects.toPandas())
 
 
-@pytest.mark.parametrize("max_direct_cells", [0, 100], ids=["iterated", "direct"])
-def test_effects_with_islands_and_lone_rows(spark, max_direct_cells):
+def test_effects_with_islands_and_lone_rows(spark):
     rows = [
         *[(1, 1, "a", 1.0), (1, 2, "a", 2.5), (2, 1, "a", 4.0), (2, 2, "a", 4.5), (2, 3, "b", 7.0)],
         *[(3, 1, "c", 9.0), (4, 1, "d", 2.0), (4, 2, "d", 1.0), (5, 1, "d", 3.0), (5, 2, "d", 6.0)],
     ]
     df = spark.createDataFrame(rows, "cik int, year int, industry string, log_assets double")
-    fitted = with_fitted(df, "log_assets", "cik", ["industry", "year"], max_direct_cells)
+    fitted = with_fitted(df, "log_assets", "cik", ["industry", "year"])
     assert_least_squares(fitted.toPandas())
 
 
+def test_effects_of_many_cells_take_a_fixed_number_of_jobs(spark):
+    rows = spark.range(30_000).selectExpr(
+        "id div 10 AS cik",
+        "cik % 21 + id % 10 AS year",
+        "string(pmod(hash(cik, IF(cik % 3 = 0, id % 2, 0)), 49)) AS industry",
+        "hash(id) / 1e9 + year / 10 AS log_assets",
+    )
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "effects")
+    fitted = with_fitted(rows, "log_assets", "cik", ["industry", "year"]).toPandas()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("effects")) < 15
+
+    residuals = fitted.log_assets - fitted.fitted
+    by_cell = residuals.groupby([fitted.industry, fitted.year]).mean()
+    assert len(by_cell) > 1000
+    assert max(by_cell.abs().max(), residuals.groupby(fitted.cik).mean().abs().max()) < 1e-9
+
+
 def test_no_line_through_equal_returns(spark, scheme):
     profits = {(1, 2018): 500, (1, 2019): 1, (2, 2018): 900, (2, 2019): 2, (2, 2021): 3}
     figures = {key: {"Assets": 100, "NetIncomeLoss": profit} for key, profit in profits.items()}
@@ -164,3 +182,29 @@ def test_slips_of_scale_and_sign_rank_first(spark, scheme):
     assert worst == [("3-2017", "revenue"), ("8-2019", "equity_ratio")]
     assert ranked[1].score > 10 * ranked[2].score
     assert [row.cik for row in ranked if row.history_z is None] == [99]
+
+
+def test_slips_in_restated_periods_investment_and_dates_rank_first(spark, scheme):
+    rng = np.random.default_rng(5)
+    shares = {"Assets": 1, "NetIncomeLoss": 0.05, "CapitalExpenditures": 0.03}
+    facts, filings = [], [filing("bare", 77)]
+    for cik in range(30):
+        size = 10 ** rng.uniform(6, 10)
+        for year in range(2015, 2021):
+            adsh = f"{cik}-{year}"
+            filings.append(filing(adsh, cik, filed=year * 10_000 + 10_301))
+            for tag, share in shares.items():
+                for stated in (year - 1, year):
+                    slips = {("3-2017", "Assets", 2016), ("8-2019", "CapitalExpenditures", 2019)}
+                    is_misdated = adsh == "12-2018"
+                    factor = 1000 if is_misdated or (adsh, tag, stated) in slips else 1
+                    ddate = (stated + 100 * is_misdated) * 10_000 + 1231
+                    amount = int(size * share * factor * rng.uniform(0.9, 1.1))
+                    facts.append(fact(adsh, amount, tag=tag, ddate=ddate))
+
+    tables = frame(spark, "facts", facts), frame(spark, "filings", filings)
+    ranked = sorted(rank_unusual_reports(*tables, scheme).collect())
+    assert {row.adsh for row in ranked[:3]} == {"3-2017", "8-2019", "12-2018"}
+    assert ranked[2].score > 5 * ranked[3].score
+    assert len(ranked) == len(filings)
+    assert (ranked[-1].adsh, ranked[-1].score) == ("bare", 0)
