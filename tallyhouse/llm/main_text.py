@@ -139,9 +139,12 @@ def _look_alike(node: Node, other: Node) -> bool:
 
 
 def _is_menu(node: Node, own: _Measure, threshold: float) -> bool:
-    is_list = node.tag in BLOCKS and node.tag not in HEADINGS and node.tag != "p"
-    is_mostly_links = own.links > 1 and 3 * own.link_chars > 2 * own.chars
-    return is_list and is_mostly_links and own.density < threshold
+    """A sparse list or box that is mostly links. One linked item or cell is still content."""
+    if node.tag not in BLOCKS or node.tag in HEADINGS or node.tag == "p":
+        return False
+    least_links = 2 if node.tag in _PROSE or node.tag == "td" else 1
+    is_mostly_links = own.links >= least_links and 3 * own.link_chars > 2 * own.chars
+    return is_mostly_links and own.density < threshold
 
 
 def _texts(body: Node, parts: set[Node], menus: set[Node]) -> Iterator[str]:
