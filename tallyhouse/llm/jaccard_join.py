@@ -138,7 +138,7 @@ class JaccardJoin:
         return materialize(grouped, "classes")
 
     def _travellers(self) -> DataFrame:
-        """Each text, with its home as ``side``, once per ``other`` home where it may have a link."""
+        """Each text, with its home as ``side``, once per ``other`` home that it may link to."""
         collisions = self._collisions()
         residents = self._residents(collisions)
         visits = residents.select("text_id", F.col("home").alias("other")).union(

@@ -73,7 +73,8 @@ def test_odd_turns_are_read_back_exactly(spark, vocabulary, part_chars):
     turns = with_extra(table(spark, TURNS, ODD_TURNS), "section part ids first")
     read = audit(format_conversations(turns, vocabulary, part_chars=part_chars), vocabulary)
     assert_rows(read.drop("formatted_chars"), read_plainly(ODD_TURNS))
-    assert read.where("conv_id IS NULL").first().formatted_chars == len("<|turn|>user<|text|><|end|>")
+    nameless = read.where("conv_id IS NULL").first()
+    assert nameless.formatted_chars == len("<|turn|>user<|text|><|end|>")
 
 
 def test_a_huge_conversation_is_spread_over_tasks(spark, vocabulary, many_tasks):

@@ -27,11 +27,13 @@ def by_trying_every_rule(url, allow, block):
 def test_the_trie_agrees_with_trying_every_rule(spark):
     random = Random(2)
 
+    def names(most):
+        return random.choices(["a", "b", "ab"], k=random.randint(1, most))
+
     def address(most):
-        labels, segments = (random.choices(["a", "b", "ab"], k=random.randint(1, most)) for _ in "12")
-        return ".".join(labels) + "/".join(["", *segments])[: random.randint(0, 9)]
+        return ".".join(names(most)) + "/".join(["", *names(most)])[: random.randint(0, 9)]
 
-    allow, block = ([address(3) for _ in range(25)] for _ in "12")
+    allow, block = ([address(3) for _ in range(25)] for _ in range(2))
     urls = [f"http://{address(4)}" for _ in range(2000)]
     judged = judge_urls(table(spark, "url string", zip(urls)), allow, block)
     assert_rows(judged, [(url, *by_trying_every_rule(url, allow, block)) for url in urls])
@@ -43,7 +45,7 @@ def test_odd_addresses(spark):
         (None, "", "", None, "allow"),
         ("", "", "", None, "allow"),
         ("example.org/es/", "", "", None, "allow"),
-        ("http://WWW.Example.ORG/en/123?x#y", "www.example.org", "/en/123", "example.org/en/1", "block"),
+        ("http://M.Example.ORG/en/12?x#y", "m.example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/EN/1", "example.org", "/EN/1", "org/", "allow"),
         ("http://myexample.org/es/", "myexample.org", "/es/", "org/", "allow"),
         ("http://É.org?to=http://a.com/de/", "É.org", "", None, "allow"),
