@@ -35,10 +35,12 @@ def rank_unusual_reports(facts: DataFrame, filings: DataFrame, scheme: IndustryS
 
     Each figure that can reach a total is measured, for every period end in the report, restated
     ones included, and so is how far a period end lies after the filing. The scale is logarithmic
-    and keeps the sign, so a wrong sign or a factor of 1,000 stands out. ``history_z`` is a measure's
-    distance from the company's median and ``industry_z`` from the industry's, both in robust
-    standard deviations. They combine, as the sides of a right angle, into ``score``. A report is
-    listed with its worst ``measure`` and that one's ``ddate``; without any figure it scores 0.
+    and keeps the sign, so a wrong sign or a factor of 1,000 stands out.
+
+    ``history_z`` is a measure's distance from the company's median and ``industry_z`` from the
+    industry's, both in robust standard deviations. They combine, as the sides of a right angle,
+    into ``score``. A report is listed with its worst ``measure`` and that one's ``ddate``; without
+    any figure it scores 0.
     """
     listed = eligible_filings(filings).groupBy(*_REPORT)
     reports = scheme.classify(listed.agg(F.max("filed").alias("filed"), F.max("sic").alias("sic")))

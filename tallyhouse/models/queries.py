@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models.clusters import cluster_profiles
 from tallyhouse.models.fixed_effects import asset_effects
 from tallyhouse.models.industry_guess import propose_industries
+from tallyhouse.models.investment import estimate_capex
 from tallyhouse.models.outliers import rank_unusual_reports
 from tallyhouse.models.profitability import loss_probabilities, persistence
 from tallyhouse.sources.tables import Warehouse
@@ -37,6 +38,12 @@ def predict_missing_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     return propose_industries(data.facts, data.filings, data.scheme, held_out=F.col("cik") % 5 == 0)
 
 
+def estimate_missing_capex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capital expenditure for every company and year, with a fifth of the companies held out."""
+    data = Warehouse(spark, data_dir)
+    return estimate_capex(data.facts, data.filings, data.scheme, held_out=F.col("cik") % 5 == 0)
+
+
 def cluster_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company-years in eight groups by size, return and equity share."""
     data = Warehouse(spark, data_dir)

@@ -44,7 +44,7 @@ class CodeRange(NamedTuple):
 
 @dataclass(frozen=True)
 class IndustryScheme:
-    """The same ``CodeRange`` rows as a table and as a list. A scheme does not grow with the data."""
+    """The same ``CodeRange`` rows as a table and as a list. They do not grow with the data."""
 
     ranges: DataFrame
     inline: Sequence[CodeRange]

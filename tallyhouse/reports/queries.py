@@ -6,6 +6,7 @@ from tallyhouse.reports import (
     companies,
     consistency,
     deliveries,
+    factors,
     filers,
     industries,
     peers,
@@ -245,6 +246,12 @@ def nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.closest_in_size(data.facts, data.filings, data.scheme)
 
 
+def factor_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies sorted each June by profitability and asset growth, free of hindsight."""
+    data = Warehouse(spark, data_dir)
+    return factors.profitability_growth_portfolios(data.facts, data.filings)
+
+
 def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags ranked by how many companies report them each year."""
     data = Warehouse(spark, data_dir)

@@ -10,6 +10,7 @@ from tallyhouse.models import queries
 from tallyhouse.models.clusters import cluster_profiles
 from tallyhouse.models.fixed_effects import with_fitted
 from tallyhouse.models.industry_guess import propose_industries
+from tallyhouse.models.investment import estimate_capex
 from tallyhouse.models.outliers import rank_unusual_reports
 from tallyhouse.models.profitability import loss_probabilities, persistence
 from tallyhouse.reports.queries import company_year_fundamentals
@@ -133,6 +134,33 @@ def test_industry_guess_without_training_companies_is_null(spark, scheme):
     assert_rows(propose_industries(*reports, scheme, F.lit(True)), [(1, "Healthcare", None)])
 
 
+def test_capex_estimates_beat_one_share_for_all_without_seeing_the_held_out(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    estimates = queries.estimate_missing_capex(spark, folder)
+    years = """SELECT cik, year, assets.industry, capex.value AS reported, assets.value AS assets
+               FROM coded_yearly AS assets
+               LEFT JOIN (FROM coded_yearly WHERE tag = 'CapitalExpenditures') AS capex
+               USING (cik, year) WHERE assets.tag = 'Assets' AND assets.value > 0"""
+    assets = {row[:4]: float(row[4]) for row in run_sql(folder, with_subqueries(years))[1]}
+    rows = estimates.collect()
+    assert len(rows) == len(assets) and all(0 <= row.estimate < np.inf for row in rows)
+
+    shares = [
+        (row.cik % 5, float(row.reported) / assets[row[:4]], row.estimate / assets[row[:4]])
+        for row in rows
+        if row.reported is not None
+    ]
+    fold, reported, estimated = np.transpose(shares)
+    baseline_misses = np.abs(reported - np.median(reported[fold > 0]))[fold == 0]
+    assert np.median(np.abs(reported - estimated)[fold == 0]) <= 0.5 * np.median(baseline_misses)
+
+    data = Warehouse(spark, folder)
+    held_out = data.filings.where("cik % 5 = 0").withColumn("tag", F.lit("CapitalExpenditures"))
+    blind_facts = data.facts.join(held_out, ["batch", "adsh", "tag"], "left_anti")
+    blind = estimate_capex(blind_facts, data.filings, data.scheme).drop("reported")
+    assert_rows(blind, [(*row[:3], row.estimate) for row in rows])
+
+
 def test_clusters_are_tight_and_independent_of_row_order(spark, sample_warehouse, settings):
     clusters = queries.cluster_company_profiles(spark, sample_warehouse).toPandas()
     years = company_year_fundamentals(spark, sample_warehouse).toPandas()
