@@ -3,6 +3,8 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +17,26 @@ from tallyhouse.plans.fundamentals import (
     build_industry_fundamentals,
     build_tag_report,
 )
-from tallyhouse.plans.ingest import ingest_archives, publish_from_archives, quarters_to_fetch
+from tallyhouse.plans.incremental import StoredTotals
+from tallyhouse.plans.ingest import (
+    ingest_archives,
+    publish_from_archives,
+    quarters_not_held,
+    take_inventory,
+    withdraw_delivery,
+)
 from tallyhouse.plans.publishing import company_series
 from tallyhouse.plans.quarantine import quarantine_lines
 from tallyhouse.reports.deliveries import audit_archives, audit_folders
 from tallyhouse.schemas import PROFIT_TAG
 from tallyhouse.session import session_builder
-from tallyhouse.sources.archives import read_archives, watch_archives
+from tallyhouse.sources.archives import read_archives
 from tallyhouse.sources.exports import write_csv
 from tallyhouse.sources.folders import list_files, read_lines
-from tallyhouse.streaming.archives import ArrivalStore, land_arriving_archives
+from tallyhouse.sources.holdings import Holdings, link_extracted
+from tallyhouse.sources.scheme import read_scheme
+from tallyhouse.streaming.archives import ArrivalStore, land_watched_folder
+from tallyhouse.streaming.figures import apply_quarters
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -43,15 +55,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=False)
 
 
-def _pending(spark: SparkSession, source: str, **calendar) -> DataFrame:
-    """List the quarters that a root of raw folders lacks, with their archives' locations."""
-    return quarters_to_fetch(list_files(spark, source), **calendar).orderBy("batch")
-
-
 def _ingest(spark: SparkSession, extracted: str | None, **options) -> DataFrame:
     """Land the quarters that are not stored yet from staged ZIP archives."""
-    files = list_files(spark, extracted) if extracted else None
-    return ingest_archives(spark, extracted_files=files, **options).orderBy("batch")
+    if extracted:
+        link_extracted(spark, options["target"], extracted)
+    return ingest_archives(spark, **options).orderBy("batch")
 
 
 def _publish(spark: SparkSession, **options) -> DataFrame:
@@ -62,11 +70,22 @@ def _publish(spark: SparkSession, **options) -> DataFrame:
 
 def _watch(spark: SparkSession, archive_folder: str, target: str, interval: str) -> DataFrame:
     """Land each sound archive once, as it arrives in a staging folder."""
-    arrivals = watch_archives(spark, archive_folder)
-    land_arriving_archives(arrivals, target, interval).awaitTermination()
+    land_watched_folder(spark, archive_folder, target, interval).awaitTermination()
     return ArrivalStore(spark, target).summary()
 
 
+def _live_totals(
+    spark: SparkSession, archive_folder: str, target: str, industry_file: str, interval: str
+) -> DataFrame:
+    """Land archives as they arrive, and keep the store's industry totals current."""
+    holdings = Holdings(spark, target)
+    totals = StoredTotals(spark, target, read_scheme(spark, industry_file))
+    refresh = partial(apply_quarters, holdings, totals.selection, totals.refresh)
+    refresh(list(holdings.sources()))
+    land_watched_folder(spark, archive_folder, target, interval, refresh).awaitTermination()
+    return totals.read()
+
+
 def _audit_folders(spark: SparkSession, source: str) -> DataFrame:
     """Check raw folders for strays, missing columns, missing files and changed headers."""
     return audit_folders(list_files(spark, source), read_lines(spark, source))
@@ -82,54 +101,67 @@ def _quarantine(spark: SparkSession, source: str, target: str) -> DataFrame:
     return quarantine_lines(list_files(spark, source), read_lines(spark, source), target).quarantine
 
 
-def _query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+def _query(
+    spark: SparkSession, name: str, data_dir: str, end_year: int | None, state: str
+) -> DataFrame:
     """Run a report, model or single step on a warehouse folder."""
     if name not in QUERIES:
         raise InputError(f"no query {name!r}; choose from {', '.join(QUERIES)}")
-    return QUERIES[name](spark, data_dir)
+    year = end_year or date.today().year
+    settings = {"end_year": year, "last_year": year, "target": state}
+    taken = settings.keys() & inspect.signature(QUERIES[name]).parameters.keys()
+    return QUERIES[name](spark, data_dir, **{key: settings[key] for key in taken})
 
 
 _ARGUMENTS = {
     "source": {"help": "root of the extracted YYYY_QN folders"},
     "archive_folder": {"help": "folder with staged YYYYqN.zip archives, at any depth"},
-    "store_folder": {"help": "folder of the landed quarters"},
+    "store_folder": {"help": "folder of the landed quarters, or root of extracted ones"},
+    "figures_folder": {"help": "--state of an earlier 'query stream_latest_facts' on the store"},
+    "batch": {"help": "a delivery quarter, such as 2020_Q1"},
     "target": {"help": "folder that the job writes"},
     "published": {"help": "target of an earlier 'figures' run"},
-    "data_dir": {"help": "a warehouse folder, or the target of an earlier 'ingest' run"},
+    "data_dir": {"help": "a warehouse folder, or a store that 'ingest' or 'watch' has filled"},
     "name": {"help": "name of the query"},
     "cik": {"type": int, "help": "company identifier"},
     "tag": {"help": "accounting concept, such as Assets"},
     "base_url": {"help": "address below which the archives are published"},
     "--industry-file": {"help": "industry scheme (default: the standard twelve industries)"},
     "--test-mode": {"action": "store_true", "help": "read the deliveries of 2020 only"},
+    "--lenient": {"action": "store_true", "help": "go on past a file with data but no header"},
+    "--state": {"default": "", "help": "folder in which a streaming query resumes"},
     "--prefix": {"default": "", "help": "read only the folders whose name starts with this"},
     "--tag": {"default": PROFIT_TAG, "help": "concept to sum (default: %(default)s)"},
     "--label": {"default": "profit", "help": "its name in the result (default: %(default)s)"},
     "--start-year": {"type": int, "default": FIRST_DELIVERY_YEAR, "help": "default: %(default)s"},
     "--end-year": {"type": int, "help": "default: the current year"},
-    "--extracted": {"help": "root of raw folders whose complete quarters count as present"},
+    "--extracted": {"help": "root of raw folders that the store reads in place from now on"},
     "--interval": {"help": "keep watching, such as every '5 minutes' (default: catch up and stop)"},
     "--output": {"help": "write the whole result as CSV to this new folder instead of showing it"},
     "--rows": {"type": int, "default": 20, "help": "rows to show (default: %(default)s)"},
 }
 
 _COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
-    "totals": (build_industry_fundamentals, "source target --industry-file --test-mode"),
-    "panel": (build_company_panel, "source --industry-file --prefix"),
-    "tag-report": (build_tag_report, "source --industry-file --tag --label --prefix"),
-    "figures": (build_company_figures, "source target --prefix"),
+    "totals": (build_industry_fundamentals, "source target --industry-file --test-mode --lenient"),
+    "panel": (build_company_panel, "source --industry-file --prefix --lenient"),
+    "tag-report": (build_tag_report, "source --industry-file --tag --label --prefix --lenient"),
+    "figures": (build_company_figures, "source target --prefix --lenient"),
     "series": (company_series, "published cik tag"),
-    "pending": (_pending, "source base_url --start-year --end-year"),
+    "pending": (quarters_not_held, "store_folder base_url --start-year --end-year"),
+    "inventory": (take_inventory, "store_folder base_url --start-year --end-year"),
     "ingest": (_ingest, "archive_folder target --start-year --end-year --extracted"),
     "publish": (
         _publish,
-        "archive_folder store_folder target --industry-file --start-year --end-year",
+        "archive_folder store_folder target --industry-file --start-year --end-year "
+        "--extracted --lenient",
     ),
     "watch": (_watch, "archive_folder target --interval"),
+    "live-totals": (_live_totals, "archive_folder target --industry-file --interval"),
+    "withdraw": (withdraw_delivery, "store_folder figures_folder batch"),
     "audit-folders": (_audit_folders, "source"),
     "audit-archives": (_audit_archives, "archive_folder"),
     "quarantine": (_quarantine, "source target"),
-    "query": (_query, "name data_dir"),
+    "query": (_query, "name data_dir --end-year --state"),
 }
 
 

@@ -8,13 +8,14 @@ _QUARTER_FILE = r"\A[0-9]{4}_Q[1-4]/(?:num|sub)\.txt\z"
 
 
 def batch_label(year: Column, quarter: Column) -> Column:
-    """The batch of a year and quarter."""
-    return F.format_string("%04d_Q%d", year, quarter)
+    """The batch of a year and quarter; null without a year."""
+    return F.when(year.isNotNull(), F.format_string("%04d_Q%d", year, quarter))
 
 
 def archive_url(year: Column, quarter: Column, base_url: str) -> Column:
-    """Where the quarter's archive is published below ``base_url``."""
-    return F.format_string("%s/%04dq%d.zip", F.lit(base_url.rstrip("/")), year, quarter)
+    """Where the quarter's archive is published below ``base_url``; null without a year."""
+    url = F.format_string("%s/%04dq%d.zip", F.lit(base_url.rstrip("/")), year, quarter)
+    return F.when(year.isNotNull(), url)
 
 
 def archive_batch(file_name: Column) -> Column:
@@ -39,9 +40,14 @@ def delivery_year(batch: Column) -> Column:
     return F.substring(batch, 1, 4)
 
 
+def delivery_quarter(batch: Column) -> Column:
+    """The number of a batch's quarter."""
+    return F.substring(batch, 7, 1).try_cast("int")
+
+
 def batch_start(batch: Column) -> Column:
     """The first moment, in UTC, of a batch's quarter; null if the batch names no quarter."""
     year = delivery_year(batch).try_cast("int")
-    month = F.substring(batch, 7, 1).try_cast("int") * 3 - 2
+    month = delivery_quarter(batch) * 3 - 2
     zero = F.lit(0)
     return F.try_make_timestamp(year, month, F.lit(1), zero, zero, zero, F.lit("UTC"))

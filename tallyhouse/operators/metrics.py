@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import period_year
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.industries import IndustryScheme
 from tallyhouse.operators.restatements import company_years, latest_figures, yearly_figures
-from tallyhouse.operators.selection import Selection, for_industries, reported_figures
+from tallyhouse.operators.selection import for_industries, reported_figures
 from tallyhouse.schemas import ASSETS_TAG, INDUSTRY_TOTAL_SCHEMA, METRICS, PROFIT_TAG
 
 TOTAL_KEY = ["year", "industry", "metric"]
@@ -28,7 +28,10 @@ def with_metric(figures: DataFrame, metrics: Mapping[str, str] = METRICS) -> Dat
     """One row for each figure and ``metric`` that sums its tag. Metrics may share a tag."""
     tag = F.col("tag")
     names = F.array(*(F.when(tag == summed, metric) for metric, summed in metrics.items()))
-    return figures.withColumn("metric", F.explode(names)).where(F.isnotnull("metric"))
+    # Spark moves this filter below the restatement step, into the scan.
+    summed = figures.where(tag.isin(list(metrics.values())))
+    labelled = summed.withColumn("metric", F.explode(names.cast("array<string>")))
+    return labelled.where(F.isnotnull("metric"))
 
 
 def sum_by_industry(labelled: DataFrame) -> DataFrame:
@@ -79,14 +82,11 @@ def industry_totals(
 
 
 def catalog_totals(
-    facts: DataFrame, filings: DataFrame, scheme: IndustryScheme, catalog: DataFrame
+    facts: DataFrame, filings: DataFrame, scheme: IndustryScheme, metrics: Mapping[str, str]
 ) -> DataFrame:
-    """Industry totals, with the companies behind each, for a table of ``(metric, tag)`` rows."""
-    wanted = facts.join(catalog.select("tag"), "tag", "left_semi")
-    latest = latest_figures(reported_figures(wanted, filings, Selection(require_sic=True)))
+    """Industry totals for a catalogue of metrics, with the number of companies behind each."""
     totals = (
-        classified(latest, scheme)
-        .join(catalog, "tag")
+        metric_figures(facts, filings, scheme, metrics)
         .groupBy(*TOTAL_KEY)
         .agg(F.sum("value").alias("value"), F.count_distinct("cik").alias("n_companies"))
     )

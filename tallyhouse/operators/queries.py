@@ -160,7 +160,7 @@ def filter_company_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole series of each company and tag in which some figure was given two values."""
     spread = (F.max("value") - F.min("value")).alias("spread")
     latest = latest_figures(_reported(Warehouse(spark, data_dir)), spread)
-    return series.of_watchlist(latest, latest.where("spread > 0")).drop("spread")
+    return series.series_with(latest, F.col("spread") > 0).drop("spread")
 
 
 def sort_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

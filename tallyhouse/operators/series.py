@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import real_date
@@ -13,9 +13,13 @@ def of_company(latest: DataFrame, cik: int, tag: str) -> DataFrame:
     return latest.where((F.col("cik") == cik) & (F.col("tag") == tag))
 
 
-def of_watchlist(latest: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """``of_company`` for any number of ``(cik, tag)`` pairs at once."""
-    return latest.join(watchlist.select("cik", "tag"), ["cik", "tag"], "left_semi")
+def series_with(latest: DataFrame, condition: Column) -> DataFrame:
+    """``of_company`` for every company and tag of which some figure meets a condition.
+
+    A series has one row per period end, so the calendar bounds the window.
+    """
+    is_chosen = F.bool_or(condition).over(Window.partitionBy("cik", "tag"))
+    return latest.withColumn("is_chosen", is_chosen).where("is_chosen").drop("is_chosen")
 
 
 def in_period_order(latest: DataFrame, *series_keys: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The jobs that start from extracted quarter folders."""
+"""The jobs that start from extracted quarter folders.
+
+A file with data but no header stops a job, unless it is told to be ``lenient``. It then names the
+file in a warning and goes on without that file's figures.
+"""
 
 from collections.abc import Mapping
 
@@ -23,6 +27,7 @@ def build_industry_fundamentals(
     industry_file: str | None = None,
     test_mode: bool = False,
     metrics: Mapping[str, str] = METRICS,
+    lenient: bool = False,
 ) -> DataFrame:
     """The main job: replace ``target`` with CSV totals per year, industry and metric.
 
@@ -33,24 +38,30 @@ def build_industry_fundamentals(
     check_target(spark, target, source, industry_file)
     scheme = read_scheme(spark, industry_file)
     prefix = TEST_MODE_PREFIX if test_mode else ""
-    facts, filings = read_for_selection(spark, source, for_industries(metrics.values()), prefix)
+    selection = for_industries(metrics.values())
+    facts, filings = read_for_selection(spark, source, selection, prefix, lenient)
     return publish_totals(industry_totals(facts, filings, scheme, metrics), target)
 
 
 def build_company_panel(
-    spark: SparkSession, source: str, industry_file: str | None = None, prefix: str = ""
+    spark: SparkSession,
+    source: str,
+    industry_file: str | None = None,
+    prefix: str = "",
+    lenient: bool = False,
 ) -> DataFrame:
     """Every company's latest annual figures for all tags, from the folders starting ``prefix``."""
     scheme = read_scheme(spark, industry_file)
-    return panel(*read_for_selection(spark, source, ALL_TAGS, prefix), scheme)
+    return panel(*read_for_selection(spark, source, ALL_TAGS, prefix, lenient), scheme)
 
 
 def build_company_figures(
-    spark: SparkSession, source: str, target: str, prefix: str = ""
+    spark: SparkSession, source: str, target: str, prefix: str = "", lenient: bool = False
 ) -> DataFrame:
     """Replace ``target`` with every company's latest dated figures, from which series are read."""
     check_target(spark, target, source)
-    return publish_company_figures(*read_for_selection(spark, source, ALL_TAGS, prefix), target)
+    facts, filings = read_for_selection(spark, source, ALL_TAGS, prefix, lenient)
+    return publish_company_figures(facts, filings, target)
 
 
 def build_tag_report(
@@ -60,9 +71,11 @@ def build_tag_report(
     tag: str = PROFIT_TAG,
     label: str = "profit",
     prefix: str = "",
+    lenient: bool = False,
 ) -> DataFrame:
     """One tag per year and industry. Unlike the main job, it counts companies without a code."""
     scheme = read_scheme(spark, industry_file)
     selection = for_companies([tag])
-    reported = reported_figures(*read_for_selection(spark, source, selection, prefix), selection)
+    facts, filings = read_for_selection(spark, source, selection, prefix, lenient)
+    reported = reported_figures(facts, filings, selection)
     return sum_tag(classified(latest_figures(reported), scheme), tag, label)

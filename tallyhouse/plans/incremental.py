@@ -17,7 +17,9 @@ from tallyhouse.storage.versioned import VersionedTable
 _FIGURES = """
     cik bigint, tag string, ddate int, filed int, adsh string, value decimal(28,4), sic int,
     first_filed int, inserted_in bigint, restated_in bigint,
-    previous_value decimal(28,4), previous_sic int"""
+    previous_value decimal(28,4), previous_sic int, previous_adsh string"""
+# A delivery restates a few recent years, so a merge leaves all other partitions unread.
+_PERIOD_YEAR = "left(ddate, 4)"
 
 _TOTALS = "year string, industry string, metric string, value decimal(38,4), n_figures bigint"
 
@@ -26,11 +28,12 @@ class StoredFigures:
     """The latest figure of every company, tag and period end, and when it was first filed.
 
     A figure gives way only to one that takes precedence over it. Deliveries can thus be merged
-    in any order and any number of times with the same outcome.
+    in any order and any number of times with the same outcome. A key that has lost its last
+    figure stays as a row without a value, which readers do not see.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = VersionedTable(spark, root, _FIGURES, FIGURE_KEY)
+        self._table = VersionedTable(spark, root, _FIGURES, FIGURE_KEY, _PERIOD_YEAR)
 
     def merge(self, reported: DataFrame) -> int:
         """Merge ``reported_figures`` in, writing only the keys that change. Returns the version."""
@@ -42,6 +45,31 @@ class StoredFigures:
         with materialized(arrived, "delivery") as delivery:
             return self._table.upsert(self._changes(delivery, version))
 
+    def retract(self, withdrawn: DataFrame, remaining: DataFrame) -> int:
+        """Give each key of ``withdrawn`` figures its winner among the ``remaining`` ones, or none.
+
+        Both are ``reported_figures``. Returns the version.
+        """
+        version = self._table.version() + 1
+        keys = withdrawn.select(*FIGURE_KEY).distinct()
+        rivals = attach(remaining, keys, FIGURE_KEY, "left_semi")
+        winners = latest_figures(rivals, F.min("filed").alias("first_filed"))
+        with materialized(attach(keys, winners, FIGURE_KEY, "left"), "retraction") as outcome:
+            return self._table.upsert(self._changes(outcome, version, overrule=True))
+
+    def replaced_in(self, version: int) -> DataFrame:
+        """The figures that a retraction ``deleted`` or ``reverted``, as they were and now are."""
+        changes = self._table.changes_after(version - 1).where(F.col("version") == version)
+        differs = "NOT (value <=> previous_value AND adsh <=> previous_adsh)"
+        return changes.where(f"previous_value IS NOT NULL AND {differs}").selectExpr(
+            *FIGURE_KEY,
+            "previous_value AS old_value",
+            "previous_adsh AS old_adsh",
+            "value AS new_value",
+            "adsh AS new_adsh",
+            "IF(value IS NULL, 'deleted', 'reverted') AS action",
+        )
+
     def read(self, since: int = 0) -> DataFrame:
         """The current figures, each with the ``action`` that befell it after version ``since``."""
         action = (
@@ -50,7 +78,8 @@ class StoredFigures:
             .otherwise("kept")
         )
         columns = [*FIGURE_KEY, "value", "filed", "adsh", "sic", "first_filed"]
-        return self._table.read().select(*columns, action.alias("action"))
+        current = self._table.read().where(F.isnotnull("value"))
+        return current.select(*columns, action.alias("action"))
 
     def movements_after(self, version: int) -> DataFrame:
         """What the merges after ``version`` did to any sum, as ``(tag, ddate, sic, value, n)``.
@@ -63,8 +92,11 @@ class StoredFigures:
         entries = self._table.changes_after(version).selectExpr("tag", "ddate", both_sides)
         return entries.where(F.isnotnull("value"))
 
-    def _changes(self, arrived: DataFrame, version: int) -> DataFrame:
-        """The new row of each key for which an arrived figure wins or was filed earlier."""
+    def _changes(self, arrived: DataFrame, version: int, overrule: bool = False) -> DataFrame:
+        """The new row of each key for which an arrived figure wins or was filed earlier.
+
+        If they ``overrule``, the arrived figures replace the stored ones without a contest.
+        """
         candidate = f"struct({', '.join(PRECEDENCE)})"
         stored = self._table.read(keys=arrived).selectExpr(
             *FIGURE_KEY,
@@ -73,21 +105,21 @@ class StoredFigures:
             "inserted_in",
             "restated_in",
         )
-        merged = attach(arrived, stored, FIGURE_KEY, "left").withColumns(
-            {
-                "new": F.expr(f"greatest({candidate}, old)"),
-                "first_filed": F.expr("least(first_filed, old_first_filed)"),
-            }
-        )
+        outcome = {"new": F.expr(candidate)}
+        if not overrule:
+            outcome["new"] = F.greatest(outcome["new"], "old")
+            outcome["first_filed"] = F.least("first_filed", "old_first_filed")
+        merged = attach(arrived, stored, FIGURE_KEY, "left").withColumns(outcome)
         same_report = "(new.filed, new.adsh, new.value) <=> (old.filed, old.adsh, old.value)"
         return merged.where("NOT (new <=> old AND first_filed <=> old_first_filed)").selectExpr(
             *FIGURE_KEY,
             "new.*",
             "first_filed",
-            f"coalesce(inserted_in, {version}) AS inserted_in",
+            f"IF(new.value IS NULL, NULL, coalesce(inserted_in, {version})) AS inserted_in",
             f"IF({same_report}, restated_in, {version}) AS restated_in",
             "old.value AS previous_value",
             "old.sic AS previous_sic",
+            "old.adsh AS previous_adsh",
         )
 
 

@@ -7,7 +7,7 @@ from tallyhouse.operators import calendar, metrics, series
 from tallyhouse.operators.restatements import FIGURE_KEY, latest_figures
 from tallyhouse.operators.selection import ALL_TAGS, FILING_KEY, Selection, pooled, reported_figures
 from tallyhouse.plans.incremental import StoredFigures, StoredTotals
-from tallyhouse.plans.ingest import quarters_to_fetch
+from tallyhouse.plans.ingest import quarters_to_fetch, withdraw_delivery
 from tallyhouse.plans.publishing import publish_company_figures, publish_totals
 from tallyhouse.plans.quarantine import quarantine_lines
 from tallyhouse.schemas import (
@@ -17,8 +17,10 @@ from tallyhouse.schemas import (
     LIABILITIES_TAG,
     QUARTER_FILES,
     REPURCHASES_TAG,
+    STORED_TABLES,
 )
 from tallyhouse.sources.archives import read_member
+from tallyhouse.sources.landing import LandedStore
 from tallyhouse.sources.records import quarter_file_lines, typed_fields
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.storage.scratch import scratch_folder
@@ -87,9 +89,7 @@ def preview_company_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Industry totals for the user's own catalogue of metrics."""
     data = Warehouse(spark, data_dir)
-    return metrics.catalog_totals(
-        data.facts, data.filings, data.scheme, data.table("metric_catalog")
-    )
+    return metrics.catalog_totals(data.facts, data.filings, data.scheme, data.metrics)
 
 
 def industry_metrics_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +143,17 @@ def refresh_industry_totals(
     return totals.changes_since(start)
 
 
+def withdraw_quarter(spark: SparkSession, data_dir: str, batch: str = FIRST_NEW_BATCH) -> DataFrame:
+    """Store all quarters and their latest figures, withdraw one, and list the figures that move."""
+    data, root = Warehouse(spark, data_dir), scratch_folder(spark, "store")
+    tables = {name: data.table(name) for name in STORED_TABLES}
+    batches = pooled(*(table.select("batch") for table in tables.values())).distinct().collect()
+    by_quarter = {name: table.hint("rebalance", "batch") for name, table in tables.items()}
+    LandedStore(spark, root).land([row.batch for row in batches], by_quarter)
+    StoredFigures(spark, f"{root}/latest").merge(reported_figures(data.facts, data.filings))
+    return withdraw_delivery(spark, root, f"{root}/latest", batch)
+
+
 def _split(data: Warehouse, selection: Selection, batch: str) -> tuple[DataFrame, DataFrame]:
     """The figures delivered before a batch, and from it on. The condition reaches both scans."""
     reported = reported_figures(data.facts, data.filings, selection)

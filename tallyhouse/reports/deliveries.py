@@ -9,7 +9,7 @@ from tallyhouse.functions.quarters import base_name, file_batch
 from tallyhouse.operators.grouping import attach
 from tallyhouse.operators.selection import FILING_KEY, INDUSTRY_METRICS, Selection, rows_per
 from tallyhouse.schemas import QUARTER_FILES
-from tallyhouse.sources.archives import with_digest, with_status
+from tallyhouse.sources.archives import with_digest, with_size, with_status
 from tallyhouse.storage.scratch import materialize
 
 FULL_FACT_KEY = [*FILING_KEY, "tag", "version", "ddate", "qtrs", "uom", "segments", "coreg"]
@@ -57,8 +57,8 @@ def audit_folders(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def audit_archives(archives: DataFrame) -> DataFrame:
     """Each staged archive with its status, its size and the first delivery of the same file."""
-    described = with_digest(with_status(archives)).selectExpr(
-        "archive_id", "file_name", "batch", "status", "digest", "bigint(length(zip_bytes)) n_bytes"
+    described = with_digest(with_status(with_size(archives))).select(
+        "archive_id", "file_name", "batch", "status", "digest", "n_bytes"
     )
     inspected = materialize(described, "archive-audit")
     identity = ["file_name", "digest"]

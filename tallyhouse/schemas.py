@@ -34,12 +34,25 @@ FILING_SCHEMA = (
     .add("prevrpt", "integer")
 )
 
-# Further columns of a filing that reports use. They are landed where a delivery has them.
-FILING_DETAILS = StructType().add("name", "string").add("period", "integer").add("aciks", "string")
-
 # The two files of a quarter, with the columns that each must have.
 QUARTER_FILES = {FACTS_FILE: FACT_SCHEMA, FILINGS_FILE: FILING_SCHEMA}
 
+# A store keeps the industry code as delivered, and further columns where a delivery has them.
+STORED_FILING_SCHEMA = (
+    StructType([field for field in FILING_SCHEMA if field.name != "sic"])
+    .add("sic", "string")
+    .add("name", "string")
+    .add("period", "integer")
+    .add("accepted", "timestamp")
+    .add("aciks", "string")
+)
+
+# The tables of a store, with the file that each is filled from.
+STORED_TABLES = {
+    "facts": (FACTS_FILE, FACT_SCHEMA),
+    "filings": (FILINGS_FILE, STORED_FILING_SCHEMA),
+}
+
 INDUSTRY_TOTAL_SCHEMA = (
     StructType()
     .add("year", "string")

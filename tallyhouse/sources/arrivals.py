@@ -1,11 +1,12 @@
 """Reading the files that arrive in a folder as a stream."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 # By default Spark skips a file dated a week before the newest, as a copied one may well be.
 _ANY_AGE = "36500d"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def file_stream(
@@ -14,3 +15,10 @@ def file_stream(
     """A reader that takes every new file: all that are waiting at once, or so many at a time."""
     reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     return reader.option("maxFilesPerTrigger", files_per_delivery) if files_per_delivery else reader
+
+
+def new_files(spark: SparkSession, path: str, files_per_delivery: int | None = None) -> DataFrame:
+    """``(location, n_bytes)`` of the non-empty files that appear below a path. None is opened."""
+    reader = file_stream(spark, _BINARY_FILE, files_per_delivery).format("binaryFile")
+    files = reader.load(path, recursiveFileLookup=True)
+    return files.selectExpr("path AS location", "length AS n_bytes")

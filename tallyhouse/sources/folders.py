@@ -6,45 +6,57 @@ with the same expressions that read the lines of archives.
 """
 
 import logging
-from collections import defaultdict
-from collections.abc import Collection, Hashable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingColumnError, NoQuartersError
+from tallyhouse.functions.fields import is_data_line
 from tallyhouse.operators.selection import Selection, rows_per
-from tallyhouse.schemas import FACTS_FILE, FACT_SCHEMA, FILINGS_FILE, FILING_SCHEMA
+from tallyhouse.schemas import FACTS_FILE, FACT_SCHEMA, FILINGS_FILE, FILING_SCHEMA, QUARTER_FILES
 from tallyhouse.sources.records import typed_fields, with_text_fields
 from tallyhouse.sources.unzip import column_names
 from tallyhouse.storage.filesystem import Folder
+from tallyhouse.storage.listing import files_below, spread_out
+from tallyhouse.storage.task_files import open_file
 
 _log = logging.getLogger(__name__)
 
-_QUARTER_FOLDER = "[0-9][0-9][0-9][0-9]_Q[1-4]"
+QUARTER_FOLDER = "[0-9][0-9][0-9][0-9]_Q[1-4]"
 
+# Two code points that are no characters. As a separator they leave every line one field.
+_NO_SEPARATOR = "\uffff\ufffe"
 
-def read_facts(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+
+def read_facts(
+    spark: SparkSession, root: str, prefix: str = "", lenient: bool = False
+) -> DataFrame:
     """The typed rows, with their ``batch``, of every quarter's ``num.txt``."""
-    return read_quarter_files(spark, root, FACTS_FILE, FACT_SCHEMA, prefix)
+    return read_quarter_files(spark, root, FACTS_FILE, FACT_SCHEMA, prefix, lenient=lenient)
 
 
-def read_filings(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+def read_filings(
+    spark: SparkSession, root: str, prefix: str = "", lenient: bool = False
+) -> DataFrame:
     """The typed rows, with their ``batch``, of every quarter's ``sub.txt``."""
-    return read_quarter_files(spark, root, FILINGS_FILE, FILING_SCHEMA, prefix)
+    return read_quarter_files(spark, root, FILINGS_FILE, FILING_SCHEMA, prefix, lenient=lenient)
 
 
 def read_for_selection(
-    spark: SparkSession, root: str, selection: Selection, prefix: str = ""
+    spark: SparkSession, root: str, selection: Selection, prefix: str = "", lenient: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Facts and filings, skipping unsplit the lines whose text rules them out of a selection."""
     needed = [selection.taxonomy] if selection.tags is None else selection.tags
+    forms = selection.forms
     return (
-        read_quarter_files(spark, root, FACTS_FILE, FACT_SCHEMA, prefix, needed),
-        read_quarter_files(spark, root, FILINGS_FILE, FILING_SCHEMA, prefix, selection.forms),
+        read_quarter_files(spark, root, FACTS_FILE, FACT_SCHEMA, prefix, needed, lenient),
+        read_quarter_files(spark, root, FILINGS_FILE, FILING_SCHEMA, prefix, forms, lenient),
     )
 
 
@@ -53,98 +65,127 @@ def read_quarter_files(
     root: str,
     file_name: str,
     schema: StructType,
-    prefix: str = "",
+    prefix: str | tuple[str, ...] = "",
     containing: Collection[str] = (),
+    lenient: bool = False,
+    optional: Collection[str] = (),
 ) -> DataFrame:
-    """Read one file of each quarter folder whose name starts with ``prefix``.
+    """Read one file of each quarter folder whose name starts with ``prefix``, or with one of them.
 
     Strays and the folders outside the prefix are never opened. Given ``containing``, only the
     lines with one of those texts are read.
 
-    Raises ``NoQuartersError`` if no folder matches and ``MissingColumnError`` if a header lacks
-    a column of ``schema``. A file without any header, as an interrupted extraction leaves it,
-    only draws a warning; should it have lines, their fields are all null.
+    Raises ``NoQuartersError`` if no folder matches, and ``MissingColumnError`` if a header lacks a
+    column of ``schema`` that is not ``optional`` or if a file has data but no header. ``lenient``
+    turns that last case into a warning, and each line of such a file into a row of nulls.
     """
     folder = Folder(spark, root)
-    files = [f for f in folder.find(f"{_QUARTER_FOLDER}/{file_name}") if f.startswith(prefix)]
+    files = [f for f in folder.find(f"{QUARTER_FOLDER}/{file_name}") if f.startswith(prefix)]
     if not files:
         wanted = f" starting with {prefix!r}" if prefix else ""
         raise NoQuartersError(f"no quarter folder YYYY_QN{wanted} in {root} has a {file_name}")
-    headers = folder.first_lines(files)
-    places = {file: _places(folder / file, header, schema) for file, header in headers.items()}
+    headers = {file: line for file, line in folder.first_lines(files).items() if line}
+    places = {f: _places(folder / f, header, schema, optional) for f, header in headers.items()}
+    headless = [folder / file for file in files if file not in headers]
+    for path in headless:
+        if not lenient and not spark.read.text(path).where(is_data_line(F.col("value"))).isEmpty():
+            raise MissingColumnError(f"{path} has data lines but no header in its first line")
+        _log.warning("%s has no header, so no figure can be read from it", path)
 
-    text = spark.read.text([folder / file for file in files], lineSep="\n")
-    if containing:
-        text = text.where(reduce(or_, map(F.col("value").contains, containing)))
-    lines = _lines(text, F.substring_index(F.input_file_name(), "/", -2))
-    all_headers = "\n".join(filter(None, headers.values()))
-    if not containing or any(needed in all_headers for needed in containing):
-        lines = _without_headers(lines, headers)
+    # The plain text reader is the faster one, and will do if the filter drops the headers anyway.
+    plain, headed = headless, [folder / file for file in headers]
+    if containing and not any(text in line for text in containing for line in headers.values()):
+        plain, headed = headless + headed, []
+    scans = [spark.read.text(plain, lineSep="\n")] if plain else []
+    scans += [_below_headers(spark, headed)] if headed else []
+    is_wanted = reduce(or_, map(F.col("value").contains, containing)) if containing else F.lit(True)
+    file_path = F.substring_index("_metadata.file_path", "/", -2)
+    lines = reduce(DataFrame.union, (_lines(scan.where(is_wanted), file_path) for scan in scans))
 
     split = with_text_fields(lines.withColumn("places", _per_file(places)), schema)
     return split.select(F.expr("left(file_path, 7) AS batch"), *typed_fields(schema))
 
 
 def count_by_batch(spark: SparkSession, root: str) -> DataFrame:
-    """``(batch, n_facts, n_filings)`` for every quarter folder that holds a row."""
-    return rows_per(read_facts(spark, root), read_filings(spark, root), "batch")
+    """``(batch, n_facts, n_filings)`` for every quarter folder with a data line, headed or not."""
+    facts, filings = (read(spark, root, lenient=True) for read in (read_facts, read_filings))
+    return rows_per(facts, filings, "batch")
+
+
+def quarter_folders(spark: SparkSession, root: str) -> dict[str, bool]:
+    """For each folder with a quarter file, whether it has both. The calendar bounds them."""
+    files = Folder(spark, root).find(f"{QUARTER_FOLDER}/{{{','.join(QUARTER_FILES)}}}")
+    n_files = Counter(file.partition("/")[0] for file in files)
+    return {batch: count == len(QUARTER_FILES) for batch, count in n_files.items()}
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``(file_path, header_line)`` of every file below the root, strays included, for audits."""
-    folder = Folder(spark, root)
-    headers = folder.first_lines(folder.walk())
-    return spark.createDataFrame(list(headers.items()), "file_path string, header_line string")
+    header = "IF(is_header, line_text, NULL) AS header_line"
+    return _opening_lines(spark, root).selectExpr("file_path", header)
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """``(line_id, file_path, line_text)`` of all lines after the first, unsplit, for audits.
+    """``(line_id, file_path, line_text)`` of all data lines below the root, unsplit, for audits.
 
     ``line_id`` tells the lines of one read apart; it is not a line number.
     """
-    folder = Folder(spark, root)
-    location = F.expr("url_decode(replace(replace(input_file_name(), ':///', ':/'), '+', '%2B'))")
-    relative = F.substr(location, F.lit(len(f"{folder.location()}/") + 1))
-    text = spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True)
-    lines = _without_headers(_lines(text, relative), folder.first_lines(folder.walk()))
+    location = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    scan = _below_headers(spark, [str(root)], recursiveFileLookup=True)
+    # The scan drops each file's first line with any text, even where that is no header.
+    skipped = _opening_lines(spark, root).where("NOT is_header").drop("is_header")
+    lines = _lines(scan, _relative(spark, root, location)).unionByName(skipped)
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
-def _places(path: str, header: str | None, schema: StructType) -> tuple[int, ...]:
-    """Where each column of the schema stands in a file's lines."""
-    if header is None:
-        _log.warning("%s has no header, so no figure can be read from it", path)
-        return (-1,) * len(schema)
+def _opening_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each file's first line with any text, and whether it is the file's very first."""
+
+    def opening(location: str) -> tuple[str, bool] | None:
+        with open_file(location) as stream:
+            lines = enumerate(line.decode("utf-8-sig", "replace") for line in stream)
+            return next(((line.rstrip("\r\n"), n == 0) for n, line in lines if line.strip()), None)
+
+    @F.arrow_udf("line_text string, is_header boolean")
+    def opening_of(locations: pa.Array) -> pa.Array:
+        kind = pa.struct({"line_text": pa.string(), "is_header": pa.bool_()})
+        return pa.array(map(opening, locations.to_pylist()), kind)
+
+    files = spread_out(files_below(spark, root)).withColumn("opening", opening_of("location"))
+    return files.select(_relative(spark, root, F.col("location")).alias("file_path"), "opening.*")
+
+
+def _relative(spark: SparkSession, root: str, location: Column) -> Column:
+    return F.substr(location, F.lit(len(f"{Folder(spark, root).location()}/") + 1))
+
+
+def _below_headers(spark: SparkSession, paths: list[str], **options) -> DataFrame:
+    """Whole lines as ``value``. Only the CSV reader can skip a file's header in a single scan."""
+    dialect = {"sep": _NO_SEPARATOR, "quote": "", "lineSep": "\n"}
+    return spark.read.csv(paths, "value string", header=True, **dialect, **options)
+
+
+def _places(
+    path: str, header: str, schema: StructType, optional: Collection[str]
+) -> tuple[int, ...]:
+    """Where each column of the schema stands in a file's lines, and -1 if nowhere."""
     names = column_names(header)
-    if missing := [name for name in schema.names if name not in names]:
+    if missing := [name for name in schema.names if name not in names and name not in optional]:
         raise MissingColumnError(f"{path} lacks the column {', '.join(missing)}")
-    return tuple(map(names.index, schema.names))
+    return tuple(names.index(name) if name in names else -1 for name in schema.names)
 
 
-def _per_file(constants: Mapping[str, Hashable]) -> Column:
-    """The constant of each line's file. Files share a few layouts, so this needs no join."""
+def _per_file(places: Mapping[str, tuple[int, ...]]) -> Column:
+    """The places of each line's file. Files share a few layouts, so this needs no join."""
     files_with = defaultdict(list)
-    for file, constant in constants.items():
-        files_with[constant].append(file)
-    chosen = F.when(F.lit(False), None)
-    for constant, files in files_with.items():
-        literal = F.lit(list(constant) if isinstance(constant, tuple) else constant)
-        chosen = chosen.when(F.col("file_path").isin(files), literal)
+    for file, layout in places.items():
+        files_with[layout].append(file)
+    chosen = F.when(F.lit(False), F.lit([0]))
+    for layout, files in files_with.items():
+        chosen = chosen.when(F.col("file_path").isin(files), F.lit(list(layout)))
     return chosen
 
 
 def _lines(text: DataFrame, file_path: Column) -> DataFrame:
     line = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
     return text.select(file_path.alias("file_path"), line.alias("line_text"))
-
-
-def _without_headers(lines: DataFrame, headers: Mapping[str, str | None]) -> DataFrame:
-    """Drop each file's first line.
-
-    A text scan has no line numbers, so all lines equal to the header go, and a second, cheap scan
-    puts back any beyond the first.
-    """
-    is_header = F.col("line_text").eqNullSafe(_per_file(headers))
-    copy_no = F.row_number().over(Window.partitionBy("file_path").orderBy("line_text"))
-    repeats = lines.where(is_header).withColumn("copy_no", copy_no).where("copy_no > 1")
-    return lines.where(~is_header).unionByName(repeats.drop("copy_no"))

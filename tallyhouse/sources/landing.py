@@ -1,84 +1,163 @@
 """Landed quarters: typed facts and filings as Parquet, stored by quarter.
 
 Every attempt to land writes a load of its own, ``facts/load=…/batch=…`` and the same below
-``filings``, and is recorded once both tables are complete. Readers take only recorded loads. A
-stopped attempt is thus never seen and need not be cleared away, and nothing depends on renaming
-folders, which object stores cannot do in one step.
+``filings``. A quarter's part of a load counts once both tables are complete and a marker
+``<batch>.<load>`` says so. A stopped attempt is thus never seen and need not be cleared away, and
+nothing depends on renaming folders, which object stores cannot do in one step.
+
+- ``landed/`` marks a load that holds a whole quarter.
+- ``arrived/`` marks a load with some more archives of a quarter, as a watcher finds them. These
+  count while no load holds that quarter whole.
+- ``withdrawn/`` cancels a marker of either kind.
+- ``rejected/`` names the quarters of which an archive was turned down.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from urllib.parse import quote_plus, unquote_plus
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import FACTS_FILE, FACT_SCHEMA, FILINGS_FILE, FILING_DETAILS, FILING_SCHEMA
-from tallyhouse.sources.archives import read_member
+from tallyhouse.functions.quarters import base_name
+from tallyhouse.schemas import STORED_TABLES
+from tallyhouse.sources.archives import member_rows
+from tallyhouse.sources.arrivals import file_stream, new_files
+from tallyhouse.sources.records import with_sic_code
 from tallyhouse.storage.filesystem import Folder
 from tallyhouse.storage.versioned import no_rows
 
-_TABLES = {
-    "facts": (FACTS_FILE, FACT_SCHEMA),
-    "filings": (FILINGS_FILE, StructType([*FILING_SCHEMA, *FILING_DETAILS])),
-}
+# What to ask of ``inflated`` for ``tables_of``: both members, with no further required column.
+BOTH_MEMBERS = {member: () for member, _ in STORED_TABLES.values()}
 
+_WHOLE, _PART, _WITHDRAWN, _REJECTED = "landed", "arrived", "withdrawn", "rejected"
 
-def write_load(sound_archives: DataFrame, root: str) -> str:
-    """Store the facts and filings of archives that are known to be sound. Returns the load."""
-    load = uuid4().hex
-    for table, (member, schema) in _TABLES.items():
-        rows = read_member(sound_archives, member, schema, verify=False)
-        rows.drop("archive_id").write.parquet(f"{root}/{table}/load={load}", partitionBy="batch")
-    return load
 
-
-def read_loads(spark: SparkSession, root: str, table: str, loads: Iterable[str]) -> DataFrame:
-    """The ``facts`` or ``filings`` of some loads, with ``load`` and ``batch``."""
-    _, fields = _TABLES[table]
-    schema = StructType(list(fields)).add("load", "string").add("batch", "string")
-    paths = [f"{root}/{table}/load={load}" for load in set(loads)]
-    if not paths:
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", f"{root}/{table}").parquet(*paths)
+def tables_of(pieces: DataFrame) -> dict[str, DataFrame]:
+    """The ``facts`` and ``filings`` in inflated archives."""
+    return {
+        table: member_rows(pieces, member, schema).drop("archive_id")
+        for table, (member, schema) in STORED_TABLES.items()
+    }
 
 
 class LandedStore:
-    """Whole quarters. A marker ``landed/<batch>.<load>`` records the load that holds each."""
+    """The quarters that have been landed in a folder, by batch jobs or by a watcher."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._folder = Folder(spark, root)
 
     def batches(self) -> list[str]:
-        """The quarters that have landed."""
-        return list(self._loads())
-
-    def land(self, batches: Iterable[str], sound_archives: DataFrame) -> None:
-        """Store all archives of some quarters, and only then record those quarters as landed."""
-        load = write_load(sound_archives, self._folder.path)
-        for batch in batches:
-            self._folder.mark(f"landed/{batch}.{load}")
+        """The quarters that have landed, whole or in parts."""
+        parts = self._parts()
+        arrived = [] if parts is None else parts.select("batch").distinct().collect()
+        return sorted({*self._whole_loads(), *(row.batch for row in arrived)})
+
+    def land(self, batches: Iterable[str], tables: Mapping[str, DataFrame]) -> None:
+        """Store the whole tables of some quarters, and only then record those as landed."""
+        self._mark(_WHOLE, batches, self.write_load(tables))
+
+    def write_load(self, tables: Mapping[str, DataFrame]) -> str:
+        """Store ``facts`` and ``filings`` as a new load, which does not count yet."""
+        load = uuid4().hex
+        for table, (_, schema) in STORED_TABLES.items():
+            rows = tables[table].select(*schema.names, "batch")
+            rows.write.parquet(self._folder / f"{table}/load={load}", partitionBy="batch")
+        return load
+
+    def add_part(self, batches: Iterable[str], load: str) -> None:
+        """Let a load count beside the earlier parts of its quarters. Doing so twice is harmless."""
+        self._mark(_PART, batches, load)
+
+    def note_rejected(self, batches: Iterable[str]) -> None:
+        """Remember that archives of these quarters were offered and found wanting."""
+        self._mark(_REJECTED, set(batches) - set(self.rejected_batches()), "archive")
+
+    def rejected_batches(self) -> list[str]:
+        """The quarters of which an archive was ever rejected, whether or not they landed later."""
+        return [batch for batch, _ in self._markers(_REJECTED)]
+
+    def withdraw(self, batch: str) -> None:
+        """Take a quarter out of every table, so that it can land anew. Its files stay, unread."""
+        for kind in (_WHOLE, _PART):
+            for _, load in self._markers(kind, quote_plus(batch)):
+                self._mark(_WITHDRAWN, [batch], load)
+
+    def has_withdrawals(self) -> bool:
+        """Whether a quarter was ever withdrawn."""
+        return self._folder.exists(_WITHDRAWN)
+
+    def table(self, name: str) -> DataFrame:
+        """``facts`` or ``filings`` as they are stored, with the industry code as delivered."""
+        whole, parts = self._whole_loads(), self._parts()
+        is_whole = F.concat_ws(".", "batch", "load").isin(list(map(".".join, whole.items())))
+        rows = self._read(name, {f"load={load}" for load in whole.values()}).where(is_whole)
+        if parts is not None:
+            others = self._read(name, [""]).where(~F.col("batch").isin(list(whole)))
+            rows = rows.unionByName(others.join(parts, ["load", "batch"], "left_semi"))
+        return rows.drop("load")
 
     @property
     def facts(self) -> DataFrame:
         """The facts of the landed quarters."""
-        return self._read("facts")
+        return self.table("facts")
 
     @property
     def filings(self) -> DataFrame:
-        """The filings of the landed quarters."""
-        return self._read("filings")
+        """The filings of the landed quarters, with a numeric industry code."""
+        return with_sic_code(self.table("filings"))
+
+    def changed_batches(self) -> DataFrame:
+        """A stream with the ``batch`` of every load, from the moment that it counts."""
+        return _named(new_files(self._spark, self._folder / f"{{{_WHOLE},{_PART}}}")).drop("load")
+
+    def written_rows(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
+        """A stream of all rows ever written to a table. A load that was stopped repeats some."""
+        reader = file_stream(self._spark, _load_schema(name), files_per_delivery)
+        return reader.parquet(self._folder / name).drop("load")
+
+    def _mark(self, kind: str, batches: Iterable[str], load: str) -> None:
+        for batch in batches:
+            self._folder.mark(f"{kind}/{quote_plus(batch)}.{load}")
+
+    def _markers(self, kind: str, batch_pattern: str = "*") -> list[tuple[str, str]]:
+        names = (path.partition("/")[2] for path in self._folder.find(f"{kind}/{batch_pattern}.*"))
+        return [(unquote_plus(batch), load) for batch, load in (n.rsplit(".", 1) for n in names)]
 
-    def _loads(self) -> dict[str, str]:
+    def _whole_loads(self) -> dict[str, str]:
         """One load per batch, even if two runs at the same time have each landed it."""
-        markers = self._folder.find("landed/[0-9]*_Q[1-4].*")
-        return dict(marker.removeprefix("landed/").split(".") for marker in markers)
-
-    def _read(self, table: str) -> DataFrame:
-        loads = self._loads()
-        recorded = F.concat_ws(".", "batch", "load").isin(
-            [".".join(pair) for pair in loads.items()]
-        )
-        stored = read_loads(self._spark, self._folder.path, table, loads.values())
-        return stored.where(recorded).drop("load")
+        withdrawn = set(self._markers(_WITHDRAWN))
+        return dict(marker for marker in self._markers(_WHOLE) if marker not in withdrawn)
+
+    def _parts(self) -> DataFrame | None:
+        """``(batch, load)`` of the parts that count. They grow with time, so Spark reads them."""
+
+        def marked(kind: str) -> DataFrame:
+            files = self._spark.read.format("binaryFile").load(self._folder / kind)
+            return _named(files.selectExpr("path AS location"))
+
+        if not self._folder.exists(_PART):
+            return None
+        if not self.has_withdrawals():
+            return marked(_PART)
+        return marked(_PART).subtract(marked(_WITHDRAWN))
+
+    def _read(self, name: str, folders: Iterable[str]) -> DataFrame:
+        paths = [self._folder / f"{name}/{folder}" for folder in folders]
+        if not paths:
+            return no_rows(self._spark, _load_schema(name))
+        reader = self._spark.read.schema(_load_schema(name))
+        return reader.option("basePath", self._folder / name).parquet(*paths)
+
+
+def _load_schema(table: str) -> StructType:
+    return StructType(list(STORED_TABLES[table][1])).add("load", "string").add("batch", "string")
+
+
+def _named(markers: DataFrame) -> DataFrame:
+    """The ``batch`` and ``load`` in the names of scanned marker files."""
+    name = base_name(F.col("location"))
+    batch = F.url_decode(F.regexp_replace(name, r"\.\w+\z", ""))
+    return markers.select(batch.alias("batch"), F.substring_index(name, ".", -1).alias("load"))

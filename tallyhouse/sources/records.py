@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
+from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType, TimestampType
 
 from tallyhouse.functions.fields import is_data_line, split_fields
 from tallyhouse.functions.numbers import decimal_number, sic_code, whole_number
@@ -19,6 +19,9 @@ def typed_field(field: StructField) -> Column:
         return whole_number(text, field.dataType)
     if isinstance(field.dataType, FractionalType):
         return decimal_number(text, field.dataType)
+    if isinstance(field.dataType, TimestampType):
+        # Delivered times name no zone and are UTC, whatever the zone of the session.
+        return F.concat(text, F.lit(" UTC")).try_cast(field.dataType)
     return text.try_cast(field.dataType)
 
 
@@ -27,6 +30,11 @@ def typed_fields(schema: StructType) -> list[Column]:
     return [typed_field(field).alias(field.name) for field in schema]
 
 
+def with_sic_code(filings: DataFrame) -> DataFrame:
+    """Replace the delivered text in ``sic`` with the code that it stands for."""
+    return filings.withColumn("sic", sic_code(F.col("sic")))
+
+
 def with_layout(files: DataFrame, schema: StructType) -> DataFrame:
     """Replace ``header_line`` with its ``width`` and the ``places`` of the schema's columns."""
     header = split_fields(F.col("header_line"))

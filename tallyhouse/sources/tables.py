@@ -4,12 +4,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import sic_code
 from tallyhouse.operators.industries import IndustryScheme
+from tallyhouse.schemas import METRICS, STORED_TABLES
 from tallyhouse.sources.arrivals import file_stream
-from tallyhouse.sources.landing import LandedStore
+from tallyhouse.sources.holdings import Holdings, is_store
+from tallyhouse.sources.records import with_sic_code
 from tallyhouse.sources.scheme import parse_scheme, read_scheme
 from tallyhouse.storage.filesystem import Folder
 
@@ -37,8 +37,8 @@ TABLE_SCHEMAS = {
 class Warehouse:
     """The input tables below one folder. A table is one file or a folder of files.
 
-    The folder may also be a ``LandedStore``. That gives ``facts`` and ``filings``, and ``scheme``
-    from an ``industries.txt`` beside them, or else the standard industries.
+    The folder may also be a store of landed or extracted quarters. That gives ``facts`` and
+    ``filings``, and ``scheme`` from an ``industries.txt`` beside them, or else the standard one.
     """
 
     spark: SparkSession
@@ -50,10 +50,14 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
+        if name in STORED_TABLES and self.holdings:
+            return self.holdings.table(name)
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
         """A table as a stream of the files that are added to it."""
+        if name in STORED_TABLES and self.holdings:
+            return self.holdings.written_rows(name, files_per_delivery)
         # Opening the table makes a wrong path fail, where a stream alone would wait for files.
         reader = file_stream(self.spark, self.table(name).schema, files_per_delivery)
         # A stream takes a single file only when it is named by a glob.
@@ -62,27 +66,31 @@ class Warehouse:
     @property
     def facts(self) -> DataFrame:
         """Every reported number."""
-        return self._landed.facts if self._landed else self.table("facts")
+        return self.table("facts")
 
     @property
     def filings(self) -> DataFrame:
         """Every submission, with a numeric industry code."""
-        return self._landed.filings if self._landed else with_sic_code(self.table("filings"))
+        return with_sic_code(self.table("filings"))
 
     @cached_property
     def scheme(self) -> IndustryScheme:
         """The industry scheme, checked for mistakes."""
-        if not self._landed:
+        if not self.holdings:
             return parse_scheme(self.table("industry_lines"))
         folder = Folder(self.spark, self.folder)
         return read_scheme(self.spark, folder / _SCHEME_FILE if folder.find(_SCHEME_FILE) else None)
 
     @cached_property
-    def _landed(self) -> LandedStore | None:
-        store = LandedStore(self.spark, self.folder)
-        return store if store.batches() else None
+    def metrics(self) -> dict[str, str]:
+        """The tag of each metric in the user's catalogue. A store without one has the built-in."""
+        if self.holdings and not Folder(self.spark, self.path("metric_catalog")).exists():
+            return METRICS
+        return dict(self.table("metric_catalog").collect())
 
-
-def with_sic_code(filings: DataFrame) -> DataFrame:
-    """Replace the delivered text in ``sic`` with the code that it stands for."""
-    return filings.withColumn("sic", sic_code(F.col("sic")))
+    @cached_property
+    def holdings(self) -> Holdings | None:
+        """The quarters in the folder, if it is a store and has no table of facts."""
+        if Folder(self.spark, self.path("facts")).exists() or not is_store(self.spark, self.folder):
+            return None
+        return Holdings(self.spark, self.folder)

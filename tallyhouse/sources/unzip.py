@@ -1,16 +1,19 @@
 """Inflating ZIP members inside Spark tasks, the one step for which Spark has no reader."""
 
 import csv
+import hashlib
 import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
 
+from tallyhouse.storage.task_files import open_file
+
 SOUND = "sound"
 BLOCK_BYTES = 1 << 20
 
@@ -26,30 +29,38 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_PIECE = pa.schema(
+    {
+        "member": pa.string(),
+        "block_no": pa.int64(),
+        "header_line": pa.string(),
+        "text": pa.string(),
+        "status": pa.string(),
+    }
+)
 
+# An archive's bytes, or the location of its file.
+Source = bytes | str
 RequiredColumns = Mapping[str, Sequence[str]]
 
 
-def archive_status(content: bytes, required: RequiredColumns) -> str:
+class StorageFailure(Exception):
+    """A file could not be read. That says nothing about its content, so the task is retried."""
+
+
+def archive_status(source: Source, required: RequiredColumns) -> str:
     """``sound`` if each required member reads to its end and has its columns, else why not."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-    except _DAMAGE:
-        return "unreadable"
-    if not set(required) <= set(archive.namelist()):
-        return "missing_member"
-    status = SOUND
-    for name, columns in required.items():
-        try:
-            with archive.open(name) as member:
-                header = _header_line(member)
-                while member.read(BLOCK_BYTES):
-                    pass
-        except _DAMAGE:
-            return "damaged_member"
-        if not set(columns) <= set(column_names(header)):
-            status = "missing_column"
-    return status
+    [verdict] = archive_pieces(source, required, wanted=())
+    return verdict["status"]
+
+
+def archive_digest(source: Source) -> str:
+    """The SHA-256 of an archive's bytes."""
+    digest = hashlib.sha256()
+    with _opened(source) as stream:
+        while block := stream.read(BLOCK_BYTES):
+            digest.update(block)
+    return digest.hexdigest()
 
 
 def column_names(header: str) -> list[str]:
@@ -60,31 +71,76 @@ def column_names(header: str) -> list[str]:
         return []
 
 
-def member_blocks(content: bytes, name: str) -> Iterator[tuple[str, str]]:
-    """A member's header with each block of about ``BLOCK_BYTES`` of whole, LF-ended lines."""
-    with zipfile.ZipFile(io.BytesIO(content)).open(name) as member:
-        header = _header_line(member)
-        while block := member.read(BLOCK_BYTES) + member.readline():
-            yield header, block.replace(b"\r\n", b"\n").decode("utf-8", "replace")
+def archive_pieces(
+    source: Source, required: RequiredColumns, wanted: Collection[str]
+) -> Iterator[dict]:
+    """Inflate each required member once: the blocks of the ``wanted`` ones, then the ``status``.
+
+    A block is about ``BLOCK_BYTES`` of whole, LF-ended lines. Damage may come to light after some
+    blocks are out, so they count only if the status is ``sound``.
+    """
+    with _opened(source) as stream:
+        try:
+            archive = zipfile.ZipFile(stream)
+        except _DAMAGE:
+            yield {"status": "unreadable"}
+            return
+        if not set(required) <= set(archive.namelist()):
+            yield {"status": "missing_member"}
+            return
+        status = SOUND
+        try:
+            for name, columns in required.items():
+                with archive.open(name) as member:
+                    header = _header_line(member)
+                    for number, block in enumerate(_blocks(member)):
+                        if name in wanted:
+                            text = block.replace(b"\r\n", b"\n").decode("utf-8", "replace")
+                            yield dict(zip(_PIECE.names, (name, number, header, text)))
+                if not set(columns) <= set(column_names(header)):
+                    status = "missing_column"
+        except _DAMAGE:
+            status = "damaged_member"
+        yield {"status": status}
 
 
 def inflate(
-    batches: Iterator[pa.RecordBatch], name: str, required: RequiredColumns | None
+    batches: Iterator[pa.RecordBatch], required: RequiredColumns, wanted: Collection[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn ``(archive_id, batch, zip_bytes)`` rows into one row per block of a member.
-
-    Archives that are not sound by ``required`` give nothing. Only one block is held at a time.
-    """
+    """Turn ``(archive_id, batch, source)`` rows into ``archive_pieces``, one held at a time."""
     for archives in batches:
         for row in range(archives.num_rows):
-            content = archives["zip_bytes"][row].as_py()
-            if required and archive_status(content, required) != SOUND:
-                continue
             origin = {key: archives[key].slice(row, 1) for key in ("archive_id", "batch")}
-            for number, (header, text) in enumerate(member_blocks(content, name)):
-                block = {"block_no": [number], "header_line": [header], "text": [text]}
-                yield pa.RecordBatch.from_pydict(origin | block)
+            for piece in archive_pieces(archives["source"][row].as_py(), required, wanted):
+                cells = {f.name: pa.array([piece.get(f.name)], f.type) for f in _PIECE}
+                yield pa.RecordBatch.from_pydict(origin | cells)
+
+
+class _StoredArchive(io.RawIOBase):
+    """A file whose read errors cannot be taken for the ``OSError`` of a damaged member."""
+
+    def __init__(self, location: str):
+        self._stream = open_file(location)
+        self.seek, self.tell, self.close = self._stream.seek, self._stream.tell, self._stream.close
+
+    def seekable(self) -> bool:
+        return True
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return self._stream.read(size)
+        except OSError as error:
+            raise StorageFailure(error) from error
+
+
+def _opened(source: Source) -> BinaryIO:
+    return _StoredArchive(source) if isinstance(source, str) else io.BytesIO(source)
 
 
 def _header_line(member: BinaryIO) -> str:
     return member.readline().decode("utf-8-sig", "replace").removesuffix("\n").removesuffix("\r")
+
+
+def _blocks(member: BinaryIO) -> Iterator[bytes]:
+    while block := member.read(BLOCK_BYTES) + member.readline():
+        yield block

@@ -1,6 +1,6 @@
 """Listing and marking files through the file systems that the Spark session is set up for."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,9 +23,9 @@ class Folder:
         """The absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toString().rstrip("/")
 
-    def size(self) -> int:
-        """The bytes of all files in it."""
-        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+    def exists(self, relative: str = "") -> bool:
+        """Whether the folder, or a path below it, is there."""
+        return self._files.exists(self._hadoop_path(self / relative))
 
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob, sorted; none if the folder does not exist."""
@@ -33,17 +33,8 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(self / pattern)) or ()
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
-    def walk(self, below: str = "") -> Iterator[str]:
-        """The relative path of every file, at any depth."""
-        for entry in self._files.listStatus(self._hadoop_path(self / below)):
-            relative = below + entry.getPath().getName()
-            if entry.isDirectory():
-                yield from self.walk(f"{relative}/")
-            else:
-                yield relative
-
     def first_lines(self, files: Iterable[str]) -> dict[str, str | None]:
-        """The first line of each file, or None if the file or that line is empty."""
+        """The first line of each file, or None if the file is empty or that line blank."""
         buffered, decoded = self._jvm.java.io.BufferedReader, self._jvm.java.io.InputStreamReader
         lines = {}
         for relative in files:
@@ -52,12 +43,21 @@ class Folder:
                 line = buffered(decoded(stream, "UTF-8")).readLine() or ""
             finally:
                 stream.close()
-            lines[relative] = line.removeprefix("\N{BYTE ORDER MARK}") or None
+            line = line.removeprefix("\N{BYTE ORDER MARK}")
+            lines[relative] = line if line.strip() else None
         return lines
 
     def mark(self, relative: str) -> None:
-        """Create an empty marker file."""
-        self._files.create(self._hadoop_path(self / relative)).close()
+        """Create a marker file. It has a blank line, since Spark's readers skip empty files."""
+        self.write_line(relative, "")
+
+    def write_line(self, relative: str, line: str) -> None:
+        """Create or replace a file of one line."""
+        stream = self._files.create(self._hadoop_path(self / relative))
+        try:
+            stream.write(f"{line}\n".encode())
+        finally:
+            stream.close()
 
 
 class TemporaryFolder(Folder):

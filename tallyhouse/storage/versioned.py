@@ -1,6 +1,7 @@
 """A keyed Parquet table that takes upserts without being rewritten."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -11,8 +12,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.grouping import attach, greatest_per
 from tallyhouse.storage.filesystem import Folder
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+# A write holds some changed rows, all rows of some partitions, or all rows of the table.
+_CHANGES, _FOLD, _SNAPSHOT = "changes", "fold", "snapshot"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -31,8 +32,9 @@ class VersionedTable:
     """Each write is a new folder in ``data/``, which counts once its marker is in ``commits/``.
 
     Nothing is overwritten or removed, so a stopped write leaves the table as it was and a reader
-    is never disturbed. After ``max_change_sets`` upserts the table is folded into a snapshot, to
-    keep reads short. A table has one writer at a time.
+    is never disturbed. ``partition`` is an SQL expression of the key with few integer values. A
+    lookup reads only the partitions of its keys, and a partition that ``max_change_sets`` upserts
+    have touched is folded on its own, to keep reads short. A table has one writer at a time.
     """
 
     def __init__(
@@ -41,13 +43,16 @@ class VersionedTable:
         root: str,
         schema: str,
         key: Sequence[str],
+        partition: str = "0",
         max_change_sets: int = 16,
     ):
         self._spark = spark
         self._folder = Folder(spark, root)
         self._schema = StructType.fromDDL(f"{schema}, version bigint")
         self._key = list(key)
+        self._partition = f"coalesce(int({partition}), -1) AS part"
         self._max_change_sets = max_change_sets
+        self._listed: dict[_Commit, list[str]] = {}
 
     def version(self) -> int:
         """The number of the last finished write, 0 before the first."""
@@ -59,34 +64,24 @@ class VersionedTable:
         ``version`` gives the table as it was then. ``keys`` narrows it to the keys of those rows
         before any version is compared.
         """
-        commits = self._live_commits(version)
-
-        def rows_of(some: Sequence[_Commit]) -> DataFrame:
-            rows = self._rows(some)
-            return rows if keys is None else attach(rows, keys, self._key, "left_semi")
-
-        if len(commits) <= 1:
-            return rows_of(commits)
-        # Only the later, small writes are compared by version. The first passes through.
-        base, later = rows_of(commits[:1]), rows_of(commits[1:])
-        unchanged = attach(base, later, self._key, "left_anti")
-        if len(commits) > 2:
-            values = [name for name in self._schema.names[:-1] if name not in self._key]
-            later = greatest_per(later, self._key, ["version", *values])
-        return unchanged.unionByName(later)
+        live = self._live_folders(version)
+        if keys is None or not live:
+            return self._merged(live.values())
+        touched = keys.selectExpr(self._partition).distinct().collect()
+        return self._merged((live[f"part={row.part}"] for row in touched), keys)
 
     def changes_after(self, version: int) -> DataFrame:
         """Every row upserted since ``version``; a key is there once for each time it changed."""
-        return self._rows(
-            [c for c in self._commits() if c.kind == _CHANGES and c.version > version]
-        )
+        commits = (c for c in self._commits() if c.kind == _CHANGES and c.version > version)
+        return self._rows([folder for commit in commits for folder in self._folders_of(commit)])
 
     def upsert(self, rows: DataFrame) -> int:
         """Add or replace ``rows``, which hold each key at most once. Returns the new version."""
         version = self.version() + 1
         self._commit(rows.withColumn("version", F.lit(version)), version, _CHANGES)
-        if len(self._live_commits(version)) > self._max_change_sets:
-            self._commit(self.read(version), version, _SNAPSHOT)
+        histories = self._live_folders(version).values()
+        if long := [folders for folders in histories if len(folders) > self._max_change_sets]:
+            self._commit(self._merged(long), version, _FOLD)
         return version
 
     def replace(self, rows: DataFrame, version: int) -> None:
@@ -96,22 +91,54 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:010d}-{kind}-{uuid4().hex}"
         typed = (f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self._schema)
-        rows.selectExpr(*typed).write.parquet(self._folder / f"data/{name}")
+        placed = rows.selectExpr(*typed, self._partition).hint("rebalance", "part")
+        placed.write.parquet(self._folder / f"data/{name}", partitionBy="part")
         self._folder.mark(f"commits/{name}")
 
     def _commits(self) -> list[_Commit]:
-        """Finished writes in order; a snapshot follows the changes of its own version."""
+        """Finished writes in order; a fold follows the changes of its own version."""
         names = (marker.removeprefix("commits/") for marker in self._folder.find("commits/[0-9]*"))
         return sorted(_Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names)
 
-    def _live_commits(self, version: int | None) -> list[_Commit]:
-        """The last snapshot up to ``version``, if there is one, and the changes after it."""
+    def _folders_of(self, commit: _Commit) -> list[str]:
+        """A write never changes, so each is listed once."""
+        if commit not in self._listed:
+            self._listed[commit] = self._folder.find(f"data/{commit.name}/part=*")
+        return self._listed[commit]
+
+    def _live_folders(self, version: int | None) -> dict[str, list[str]]:
+        """For each partition, its last full copy up to ``version`` and the changes after that."""
         commits = [c for c in self._commits() if version is None or c.version <= version]
         start = max((i for i, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
-        return commits[start:]
+        live = defaultdict(list)
+        for commit in commits[start:]:
+            for folder in self._folders_of(commit):
+                history = live[folder.rpartition("/")[2]]
+                if commit.kind == _FOLD:
+                    history.clear()
+                history.append(folder)
+        return live
+
+    def _merged(self, histories: Iterable[list[str]], keys: DataFrame | None = None) -> DataFrame:
+        histories = [history for history in histories if history]
+        longest = max(map(len, histories), default=0)
+
+        def rows_of(folders: Sequence[str]) -> DataFrame:
+            rows = self._rows(folders)
+            return rows if keys is None else attach(rows, keys, self._key, "left_semi")
+
+        # Only the later, small writes are compared by version. The first passes through.
+        base = rows_of([history[0] for history in histories])
+        if longest <= 1:
+            return base
+        later = rows_of([folder for history in histories for folder in history[1:]])
+        unchanged = attach(base, later, self._key, "left_anti")
+        if longest > 2:
+            values = [name for name in self._schema.names[:-1] if name not in self._key]
+            later = greatest_per(later, self._key, ["version", *values])
+        return unchanged.unionByName(later)
 
-    def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return no_rows(self._spark, self._schema)
-        paths = (self._folder / f"data/{commit.name}" for commit in commits)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*(self._folder / f for f in folders))

@@ -1,12 +1,14 @@
 """Landing each sound archive once, as it arrives."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.selection import pooled
-from tallyhouse.sources.archives import SOUND, with_digest, with_status
-from tallyhouse.sources.landing import read_loads, write_load
+from tallyhouse.sources import archives as zips
+from tallyhouse.sources.landing import BOTH_MEMBERS, LandedStore, tables_of
 from tallyhouse.storage.scratch import materialized
 from tallyhouse.storage.versioned import VersionedTable
 from tallyhouse.streaming.runner import for_each_delivery
@@ -14,58 +16,74 @@ from tallyhouse.streaming.runner import for_each_delivery
 _LEDGER = "batch string, digest string, archive_id string, status string, load string"
 _LEDGER_KEY = ["batch", "digest"]
 
+# Called after each delivery with the quarters that it brought rows for. It must be idempotent.
+Follower = Callable[[Sequence[str]], object]
+
 
 def land_arriving_archives(
-    archives: DataFrame, target: str, interval: str | None = None
+    archives: DataFrame, target: str, interval: str | None = None, then: Follower | None = None
 ) -> StreamingQuery:
-    """Land a stream of archives, such as ``watch_archives``, in the ``ArrivalStore`` at target."""
+    """Land a stream of archives in the ``ArrivalStore`` at ``target``."""
     store = ArrivalStore(archives.sparkSession, target)
-    return for_each_delivery(archives, store.land, target, interval)
+    return for_each_delivery(archives, lambda rows: store.receive(rows, then), target, interval)
+
+
+def land_watched_folder(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    interval: str | None = None,
+    then: Follower | None = None,
+) -> StreamingQuery:
+    """Land the files that are moved into a staging folder, and record empty ones as rejected."""
+    store = ArrivalStore(spark, target)
+
+    def receive(delivery: DataFrame) -> None:
+        empty = zips.read_archives(delivery.sparkSession, folder).where("n_bytes = 0")
+        store.receive(delivery.unionByName(empty), then)
+
+    return for_each_delivery(zips.watch_archives(spark, folder), receive, target, interval)
 
 
-class ArrivalStore:
-    """Facts and filings by quarter, and a ledger of every distinct archive with its status.
+class ArrivalStore(LandedStore):
+    """A store that also keeps a ledger of every distinct archive, with its status.
 
-    Each delivery appends a load and is entered in the ledger last. Repeated before that, it writes
-    another load and the first is never read; repeated after it, it finds nothing new.
+    A delivery writes a load, enters it in the ledger and then marks it. Repeated before the entry,
+    it writes another load and the first is never read; repeated after it, it only marks again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._root = root
+        super().__init__(spark, root)
         self._ledger = VersionedTable(spark, f"{root}/ledger", _LEDGER, _LEDGER_KEY)
 
-    def land(self, archives: DataFrame) -> None:
-        """Store the rows of the sound archives not seen before, and record the rejected ones."""
-        distinct = (
-            with_digest(with_status(archives))
-            .where(F.isnotnull("batch"))
-            .groupBy(*_LEDGER_KEY, "status")
-            .agg(F.min("archive_id").alias("archive_id"))
-        )
-        with materialized(distinct.join(self.ledger, _LEDGER_KEY, "left_anti"), "arrivals") as new:
-            sound = archives.join(new.where(F.col("status") == SOUND), "archive_id", "left_semi")
-            load = write_load(sound, self._root)
-            self._ledger.upsert(new.withColumn("load", F.lit(load)))
+    def receive(self, archives: DataFrame, then: Follower | None = None) -> None:
+        """Store the rows of the sound archives not seen before, and record the rejected ones.
+
+        Digests are compared first, so a copy of a known archive is never inflated.
+        """
+        named = zips.with_batch(archives).where(F.isnotnull("batch"))
+        distinct = zips.with_digest(named).groupBy(*_LEDGER_KEY)
+        with materialized(distinct.agg(F.min("archive_id").alias("archive_id")), "seen") as seen:
+            new = seen.join(self.ledger, _LEDGER_KEY, "left_anti")
+            if not new.isEmpty():
+                self._enter(new, named.join(new, "archive_id", "left_semi"))
+            entries = self._ledger.read(keys=seen).select("batch", "load").distinct().collect()
+
+        self.note_rejected(batch for batch, load in entries if not load)
+        for batch, load in entries:
+            if load:
+                self.add_part([batch], load)
+        if then:
+            then(sorted({batch for batch, load in entries if load}))
 
     @property
     def ledger(self) -> DataFrame:
         """``(batch, digest, archive_id, status, load)`` of each distinct archive seen."""
         return self._ledger.read().drop("version")
 
-    @property
-    def facts(self) -> DataFrame:
-        """The facts of the landed archives."""
-        return self._read("facts")
-
-    @property
-    def filings(self) -> DataFrame:
-        """The filings of the landed archives."""
-        return self._read("filings")
-
     def summary(self) -> DataFrame:
         """Per batch, the archives landed and rejected and the rows stored."""
-        verdict = F.when(F.col("status") == SOUND, "n_landed").otherwise("n_rejected")
+        verdict = F.when(F.col("status") == zips.SOUND, "n_landed").otherwise("n_rejected")
         entries = pooled(
             self.ledger.select("batch", verdict.alias("counted_in")),
             self.facts.select("batch", F.lit("n_facts").alias("counted_in")),
@@ -76,6 +94,9 @@ class ArrivalStore:
             *(F.count_if(F.col("counted_in") == count).alias(count) for count in counts)
         )
 
-    def _read(self, table: str) -> DataFrame:
-        loads = (row.load for row in self.ledger.select("load").distinct().collect())
-        return read_loads(self._spark, self._root, table, loads).drop("load")
+    def _enter(self, new: DataFrame, archives: DataFrame) -> None:
+        with materialized(zips.inflated(archives, BOTH_MEMBERS), "inflated") as pieces:
+            load = self.write_load(tables_of(zips.of_sound_archives(pieces)))
+            judged = new.join(zips.statuses(pieces), ["archive_id", "batch"])
+            is_sound = F.col("status") == zips.SOUND
+            self._ledger.upsert(judged.withColumn("load", F.when(is_sound, load)))

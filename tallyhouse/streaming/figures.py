@@ -4,9 +4,10 @@ A restatement may come years late, so no watermark could ever release a key. The
 therefore the only state, and each delivery is reduced to its winners before it is merged in.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.industries import IndustryScheme
@@ -15,9 +16,11 @@ from tallyhouse.operators.selection import (
     Selection,
     eligible_facts,
     eligible_filings,
+    reported_figures,
     with_filing,
 )
 from tallyhouse.plans.incremental import StoredFigures, StoredTotals
+from tallyhouse.sources.holdings import Holdings
 from tallyhouse.streaming.runner import for_each_delivery
 
 # Called for each delivery, so that a long-running job sees the filings added in the meantime.
@@ -44,6 +47,42 @@ def keep_totals_current(
     return _apply_reported(facts, load_filings, totals.selection, totals.refresh, target, interval)
 
 
+def follow_store(
+    holdings: Holdings,
+    selection: Selection,
+    apply: Callable[[DataFrame], object],
+    target: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """``apply_quarters`` whenever a store gains rows, by ingest, by a watcher or by extraction."""
+
+    def apply_changed(delivery: DataFrame) -> None:
+        apply_quarters(holdings, selection, apply, _batches_in(delivery))
+
+    return for_each_delivery(holdings.changed_batches(), apply_changed, target, interval)
+
+
+def apply_quarters(
+    holdings: Holdings,
+    selection: Selection,
+    apply: Callable[[DataFrame], object],
+    batches: Sequence[str],
+) -> None:
+    """Hand the figures of some quarters to a merge, such as ``StoredTotals.refresh``.
+
+    A quarter is paired anew as a whole, since a fact's filing may come in a later archive.
+    """
+    if batches:
+        is_wanted = F.col("batch").isin(batches)
+        facts, filings = holdings.facts.where(is_wanted), holdings.filings.where(is_wanted)
+        apply(reported_figures(facts, filings, selection))
+
+
+def _batches_in(delivery: DataFrame) -> list[str]:
+    """The calendar bounds them."""
+    return [row.batch for row in delivery.select("batch").distinct().collect()]
+
+
 def _apply_reported(
     facts: DataFrame,
     load_filings: FilingsLoader,
@@ -53,6 +92,7 @@ def _apply_reported(
     interval: str | None,
 ) -> StreamingQuery:
     def pair_and_apply(delivery: DataFrame) -> None:
-        apply(with_filing(delivery, eligible_filings(load_filings(), selection)))
+        filings = load_filings().where(F.col("batch").isin(_batches_in(delivery)))
+        apply(with_filing(delivery, eligible_filings(filings, selection)))
 
     return for_each_delivery(eligible_facts(facts, selection), pair_and_apply, target, interval)

@@ -34,9 +34,10 @@ def feed_annual_facts(
     """Append each distinct eligible fact once, as soon as both it and its filing have arrived.
 
     Batches must arrive in ascending order; within one, either side may come first. A quarter's
-    state is dropped when both streams have moved on to a later quarter. The facts of a filing
-    are spread over ``lanes`` join keys, so that a very large one does not fall to one task; a
-    checkpoint must keep the number that it was started with.
+    state is dropped when both streams have moved on to a later quarter, and what comes for it
+    after that is counted by ``rows_dropped_as_late``. The facts of a filing are spread over
+    ``lanes`` join keys, so that a very large one does not fall to one task; a checkpoint must keep
+    the number that it was started with.
     """
     figures = _once_per_quarter(eligible_facts(facts, selection)).withColumn(
         "lane", F.pmod(F.hash("tag", "ddate", "value"), F.lit(lanes))
@@ -51,6 +52,12 @@ def feed_annual_facts(
     return start(writer, target, interval)
 
 
+def rows_dropped_as_late(job: StreamingQuery) -> int:
+    """How many eligible rows of a job's recent deliveries came after their quarter was closed."""
+    operators = (state for progress in job.recentProgress for state in progress.stateOperators)
+    return sum(state.numRowsDroppedByWatermark for state in operators)
+
+
 def read_annual_facts(spark: SparkSession, target: str) -> DataFrame:
     """The rows that ``feed_annual_facts`` has committed."""
     return spark.read.schema(_MATCHED).parquet(f"{target}/annual_facts")

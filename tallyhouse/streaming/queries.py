@@ -1,19 +1,32 @@
 """The streaming jobs, each run on a warehouse folder until it has caught up with all its files.
 
 Given a ``target``, a later run resumes there and reads only the files added since. Without one,
-a job starts afresh in a working folder.
+a job starts afresh in a working folder. Its state is spread over as many stores as the session has
+shuffle partitions at the first start.
 """
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.selection import ALL_TAGS
 from tallyhouse.plans.incremental import StoredFigures, StoredTotals
-from tallyhouse.sources.tables import Warehouse, with_sic_code
+from tallyhouse.sources.holdings import Holdings
+from tallyhouse.sources.records import with_sic_code
+from tallyhouse.sources.tables import Warehouse
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.streaming.activity import keep_activity_current, read_activity
 from tallyhouse.streaming.archives import ArrivalStore, land_arriving_archives
-from tallyhouse.streaming.figures import keep_figures_current, keep_totals_current
-from tallyhouse.streaming.matching import feed_annual_facts, read_annual_facts
-from tallyhouse.streaming.runner import state_sized_for
+from tallyhouse.streaming.figures import (
+    apply_quarters,
+    follow_store,
+    keep_figures_current,
+    keep_totals_current,
+)
+from tallyhouse.streaming.matching import feed_annual_facts, read_annual_facts, rows_dropped_as_late
+
+_log = logging.getLogger(__name__)
 
 
 def stream_land_archives(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
@@ -24,14 +37,25 @@ def stream_land_archives(spark: SparkSession, data_dir: str, target: str = "") -
     return ArrivalStore(spark, target).summary()
 
 
+def stream_archives_to_totals(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+    """Land each sound archive as it arrives, and keep the industry totals current."""
+    target = target or scratch_folder(spark, "live-store")
+    data = Warehouse(spark, data_dir)
+    totals = StoredTotals(spark, target, data.scheme)
+    refresh = partial(apply_quarters, Holdings(spark, target), totals.selection, totals.refresh)
+    land_arriving_archives(data.stream("quarter_archives"), target, then=refresh).awaitTermination()
+    return totals.read()
+
+
 def stream_annual_facts(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """Each annual-report figure of the four metrics once, matched from two streams."""
     target = target or scratch_folder(spark, "annual-facts")
     data = Warehouse(spark, data_dir)
     facts, filings = data.stream("facts"), with_sic_code(data.stream("filings"))
-    with state_sized_for(spark, data.path("facts")):
-        job = feed_annual_facts(facts, filings, target)
+    job = feed_annual_facts(facts, filings, target)
     job.awaitTermination()
+    if n_late := rows_dropped_as_late(job):
+        _log.warning("dropped %d rows that came after a later quarter", n_late)
     return read_annual_facts(spark, target)
 
 
@@ -39,7 +63,11 @@ def stream_latest_facts(spark: SparkSession, data_dir: str, target: str = "") ->
     """Every company's latest figures, kept current as facts arrive in any order."""
     target = target or scratch_folder(spark, "live-figures")
     data = Warehouse(spark, data_dir)
-    keep_figures_current(data.stream("facts"), lambda: data.filings, target).awaitTermination()
+    if data.holdings:
+        job = follow_store(data.holdings, ALL_TAGS, StoredFigures(spark, target).merge, target)
+    else:
+        job = keep_figures_current(data.stream("facts"), lambda: data.filings, target)
+    job.awaitTermination()
     return StoredFigures(spark, target).read().drop("sic", "action")
 
 
@@ -47,17 +75,17 @@ def stream_industry_totals(spark: SparkSession, data_dir: str, target: str = "")
     """The industry totals, kept current as facts arrive and restate one another."""
     target = target or scratch_folder(spark, "live-totals")
     data = Warehouse(spark, data_dir)
-    job = keep_totals_current(data.stream("facts"), lambda: data.filings, data.scheme, target)
+    totals = StoredTotals(spark, target, data.scheme)
+    if data.holdings:
+        job = follow_store(data.holdings, totals.selection, totals.refresh, target)
+    else:
+        job = keep_totals_current(data.stream("facts"), lambda: data.filings, data.scheme, target)
     job.awaitTermination()
-    return StoredTotals(spark, target, data.scheme).read()
+    return totals.read()
 
 
 def stream_filing_activity(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """Filings per week and form, with how many were amended or delivered in a later quarter."""
     target = target or scratch_folder(spark, "activity")
-    data = Warehouse(spark, data_dir)
-    filings = data.stream("filings")
-    with state_sized_for(spark, data.path("filings")):
-        job = keep_activity_current(filings, target)
-    job.awaitTermination()
+    keep_activity_current(Warehouse(spark, data_dir).stream("filings"), target).awaitTermination()
     return read_activity(spark, target)

@@ -15,7 +15,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.tables import TABLE_SCHEMAS, with_sic_code
+from tallyhouse.sources.records import with_sic_code
+from tallyhouse.sources.tables import TABLE_SCHEMAS
 from tallyhouse.storage.filesystem import Folder
 
 FACT_HEADER = "adsh tag version ddate qtrs uom segments coreg value footnote".split()
@@ -96,6 +97,14 @@ def write_files(root: Path, contents: Mapping[str, str | bytes]) -> str:
     return str(root)
 
 
+def make_unreadable(files: Iterable[Path]) -> None:
+    """Spoil some files, so that a job fails if it opens any of them."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_bytes(b"spoilt for the test")
+
+
 def zipped(members: Mapping[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:

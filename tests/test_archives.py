@@ -1,3 +1,4 @@
+import zipfile
 from collections import Counter
 from datetime import date
 
@@ -14,8 +15,9 @@ from tallyhouse.schemas import FACT_SCHEMA
 from tallyhouse.sources import unzip
 from tallyhouse.sources.archives import read_archives, read_member
 from tallyhouse.sources.folders import list_files
-from tallyhouse.sources.landing import LandedStore
+from tallyhouse.sources.landing import BOTH_MEMBERS, LandedStore
 from tallyhouse.sources.tables import Warehouse
+from tallyhouse.streaming.archives import land_watched_folder
 from tallyhouse.streaming.queries import stream_land_archives
 from tests import plain
 from tests.support import (
@@ -140,7 +142,7 @@ def test_restart_redoes_only_the_unfinished_quarter(spark, tmp_path, together):
 
     totals, report = publish_from_archives(spark, archives, store, target)
     assert_rows(totals, TOTALS)
-    expected = [("2020_Q1", "present", 0, 0), ("2021_Q1", "landed", 7, 3)]
+    expected = [("2020_Q1", "present", 0, 0, "landed"), ("2021_Q1", "landed", 7, 3, "landed")]
     assert_rows(report.where("status != 'unavailable'"), expected)
     assert LandedStore(spark, store).facts.count() == 23
 
@@ -161,6 +163,28 @@ def test_nothing_to_land_publishes_no_totals(spark, tmp_path, staged):
     assert report.where("status = 'landed'").count() == len(staged)
 
 
+def test_an_archive_is_never_loaded_as_one_cell(spark, tmp_path, settings):
+    settings({"spark.sql.sources.binaryFile.maxLength": 10})
+    staged = write_files(tmp_path / "100% staged", {"2020q1.zip": FIRST, "x y/2021q1.zip": SECOND})
+    totals, _ = publish_from_archives(spark, staged, str(tmp_path / "s"), str(tmp_path / "t"))
+    assert_rows(totals, TOTALS)
+    land_watched_folder(spark, staged, str(tmp_path / "watched")).awaitTermination()
+    assert LandedStore(spark, str(tmp_path / "watched")).facts.count() == 23
+
+
+def test_each_member_is_inflated_once(monkeypatch):
+    opened, open_member = [], zipfile.ZipFile.open
+
+    def counted(archive, name):
+        opened.append(name)
+        return open_member(archive, name)
+
+    monkeypatch.setattr(zipfile.ZipFile, "open", counted)
+    *blocks, verdict = unzip.archive_pieces(FIRST, BOTH_MEMBERS, BOTH_MEMBERS)
+    assert opened == [block["member"] for block in blocks] == ["num.txt", "sub.txt"]
+    assert verdict == {"status": "sound"}
+
+
 def test_calendar_ends_with_the_current_year_by_default(spark):
     calendar = quarter_calendar(spark, 2020, today=date(2021, 1, 1))
     assert_rows(calendar, [(y, q, f"{y}_Q{q}") for y in (2020, 2021) for q in (1, 2, 3, 4)])

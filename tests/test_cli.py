@@ -30,10 +30,13 @@ def run(spark, tmp_path, messy_warehouse, capsys):
         ("ingest @zips @store --start-year 2020 --extracted @raw", "|2020_Q1|present|0|0|"),
         ("publish @zips @store @totals --start-year 2020", "|2020_Q1|landed|16|9|"),
         ("watch @zips @store", "|2020_Q1|1|0|16|9|"),
+        ("watch @zips @store", "|2020_Q2|0|1|0|0|"),
+        ("inventory @raw https://a.example --end-year 2009", "|2021_Q1|folder|7|3|NULL|"),
         ("audit-folders @raw", "|2020_Q1/num.txt|2020_Q1|ok|16|"),
         ("audit-archives @zips", "|2020_Q2|unreadable|0|"),
         ("quarantine @raw @sorted", "|line_id|file_path|reason|line_text|"),
         ("query fact_key_check @warehouse", "|latest|"),
+        ("query pending_quarters @warehouse --end-year 2031 --rows 99", "|2031_Q4|"),
     ],
 )
 def test_commands_show_their_result(run, line, shown):

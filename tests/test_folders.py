@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyhouse.errors import MissingColumnError, NoQuartersError
+from tallyhouse.plans.fundamentals import build_industry_fundamentals
 from tallyhouse.plans.quarantine import quarantine_lines
 from tallyhouse.reports.deliveries import audit_folders
 from tallyhouse.schemas import QUARTER_FILES
@@ -20,7 +21,7 @@ from tests.support import (
     tsv,
     write_files,
 )
-from tests.worked_example import FILES
+from tests.worked_example import FILES, TOTALS_DELIVERED_IN_2020
 
 
 @pytest.mark.parametrize("file_name", QUARTER_FILES)
@@ -69,6 +70,25 @@ def test_an_empty_file_gives_a_warning_and_no_rows(spark, tmp_path, caplog):
     assert "2021_Q1/sub.txt has no header" in caplog.text
 
 
+@pytest.mark.parametrize("first_line", ["\n", " \r\n"])
+def test_data_without_a_header_stops_the_job_unless_it_is_lenient(
+    spark, tmp_path, caplog, first_line
+):
+    damaged = {"2021_Q1/num.txt": first_line + FILES["2021_Q1/num.txt"]}
+    root = write_files(tmp_path / "raw", FILES | damaged)
+    target = write_files(tmp_path / "totals", {"earlier.csv": "kept"})
+    with pytest.raises(MissingColumnError, match="2021_Q1/num.txt has data lines but no header"):
+        build_industry_fundamentals(spark, root, target)
+    assert (tmp_path / "totals" / "earlier.csv").read_text() == "kept"
+
+    totals = build_industry_fundamentals(spark, root, target, lenient=True)
+    assert_rows(totals, TOTALS_DELIVERED_IN_2020)
+    assert "2021_Q1/num.txt has no header" in caplog.text
+    unread = folders.read_facts(spark, root, "2021", lenient=True)
+    assert_rows(unread, [("2021_Q1", *[None] * 9)] * 8)
+    assert folders.read_lines(spark, root).where("file_path = '2021_Q1/num.txt'").count() == 8
+
+
 @pytest.mark.parametrize(
     ("folder", "prefix"), [("absent", ""), ("raw/2020_Q1", ""), ("raw", "2019")]
 )

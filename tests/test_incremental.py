@@ -6,7 +6,16 @@ from tallyhouse.plans.incremental import StoredFigures, StoredTotals
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.storage.versioned import VersionedTable
 from tests.messy import BATCHES
-from tests.support import assert_matches_sql, assert_rows, fact, filing, frame, of_batch, stopped_at
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    fact,
+    filing,
+    frame,
+    make_unreadable,
+    of_batch,
+    stopped_at,
+)
 from tests.worked_example import FACTS, FILINGS, NEXT, TOTALS, TOTALS_DELIVERED_IN_2020
 
 
@@ -26,6 +35,27 @@ def test_table_keeps_the_last_write_of_each_key_across_snapshots(spark, tmp_path
     assert_rows(table.changes_after(2), [("a", 2, 3), (None, 3, 3), ("b", None, 5)])
 
 
+def test_only_the_partitions_with_long_histories_are_folded(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id int, amount int", ["id"], "id % 2", 2)
+    for amount, n_keys in enumerate([4, 1, 1]):
+        table.upsert(spark.range(n_keys).selectExpr("id", f"{amount} AS amount"))
+    assert [path.name for path in tmp_path.glob("data/*-fold-*/part=*")] == ["part=0"]
+    assert_rows(table.read(), [(0, 2, 3), (1, 0, 1), (2, 0, 1), (3, 0, 1)])
+
+
+def test_a_merge_reads_only_the_years_that_it_touches(spark, tmp_path):
+    figures = StoredFigures(spark, str(tmp_path))
+
+    def merge(adsh, value, ddates):
+        facts = frame(spark, "facts", [fact(adsh, value, ddate=ddate) for ddate in ddates])
+        figures.merge(reported_figures(facts, frame(spark, "filings", [filing(adsh, 1)])))
+
+    merge("a", 1, [20101231, 20191231])
+    make_unreadable(tmp_path.glob("data/*/part=2010/*.parquet"))
+    merge("b", 2, [20191231])
+    assert_rows(figures.movements_after(1).select("value", "n"), [(2, 1), (-1, -1)])
+
+
 def test_an_older_filing_delivered_late_only_moves_the_first_date(spark, tmp_path):
     figures = StoredFigures(spark, str(tmp_path))
 

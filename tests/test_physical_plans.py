@@ -12,9 +12,9 @@ from tallyhouse.operators.metrics import industry_totals
 from tallyhouse.operators.selection import INDUSTRY_METRICS, in_batches
 from tallyhouse.operators.series import of_company
 from tallyhouse.plans.ingest import ingest_archives
-from tallyhouse.sources.folders import read_for_selection
+from tallyhouse.sources.folders import count_by_batch, read_facts, read_for_selection
 from tallyhouse.sources.landing import LandedStore
-from tests.support import fact, filing, final_plan, frame, write_files, zipped
+from tests.support import fact, filing, final_plan, frame, make_unreadable, write_files, zipped
 from tests.worked_example import FILES, MEMBERS
 
 
@@ -59,11 +59,28 @@ def test_filters_and_columns_reach_the_scan(spark, sample_warehouse, settings):
     assert "footnote" not in plan and "aciks" not in plan
 
 
+@pytest.mark.parametrize("name", ["label_metric", "catalog_metric_totals"])
+def test_the_tags_of_metrics_reach_the_scan(spark, messy_warehouse, settings, name):
+    settings({"spark.sql.maxMetadataStringLength": 2000})
+    assert "In(tag, [" in final_plan(QUERIES[name](spark, messy_warehouse))
+
+
+def test_each_input_is_scanned_once(spark, messy_warehouse, tmp_path):
+    root = write_files(tmp_path, FILES)
+    assert final_plan(read_facts(spark, root)).count("FileScan") == 1
+    assert final_plan(count_by_batch(spark, root)).count("FileScan") == 2
+    plan = final_plan(QUERIES["filter_company_tag"](spark, messy_warehouse))
+    assert plan.count("FileScan") == 2 and "Reused" not in plan
+
+
 def test_a_year_of_the_landed_store_is_read_by_partition(spark, tmp_path):
-    staged = write_files(tmp_path / "staged", {"2020q1.zip": zipped(MEMBERS["2020_Q1"])})
-    ingest_archives(spark, staged, str(tmp_path / "store"))
-    plan = final_plan(in_batches(LandedStore(spark, str(tmp_path / "store")).facts, "2021"))
-    assert re.search(r"PartitionFilters: \[[^]]*batch|LocalTableScan <empty>", plan)
+    archives = {f"{batch[:4]}q1.zip": zipped(members) for batch, members in MEMBERS.items()}
+    ingest_archives(spark, write_files(tmp_path / "staged", archives), str(tmp_path / "store"))
+    make_unreadable(tmp_path.glob("store/facts/*/batch=2020_Q1/*.parquet"))
+    facts = LandedStore(spark, str(tmp_path / "store")).facts
+    assert len(in_batches(facts, "2021").collect()) == 7
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        facts.collect()
 
 
 def test_leaders_are_cut_before_the_shuffle(spark, sample_warehouse):

@@ -8,10 +8,10 @@ from pyspark.errors import AnalysisException
 
 from tallyhouse.crosscheck import statement
 from tallyhouse.plans.incremental import StoredTotals
-from tallyhouse.sources.archives import watch_archives
-from tallyhouse.sources.tables import TABLE_SCHEMAS, Warehouse, with_sic_code
+from tallyhouse.sources.records import with_sic_code
+from tallyhouse.sources.tables import TABLE_SCHEMAS, Warehouse
 from tallyhouse.streaming import queries
-from tallyhouse.streaming.archives import ArrivalStore, land_arriving_archives
+from tallyhouse.streaming.archives import ArrivalStore, land_watched_folder
 from tallyhouse.streaming.figures import keep_totals_current
 from tallyhouse.streaming.matching import feed_annual_facts, read_annual_facts
 from tallyhouse.streaming.runner import for_each_delivery, thin_out_copies
@@ -21,6 +21,8 @@ from tests.support import (
     deliver,
     fact,
     filing,
+    frame,
+    make_unreadable,
     of_batch,
     stopped_at,
     stored_rows,
@@ -84,6 +86,17 @@ def test_a_running_job_publishes_after_each_delivery_and_sees_new_filings(spark,
         job.stop()
 
 
+def test_a_delivery_reads_no_other_quarters_filings(spark, scheme, tmp_path):
+    stored, target = str(tmp_path / "by-quarter"), str(tmp_path / "target")
+    frame(spark, "filings", FILINGS).write.parquet(stored, partitionBy="batch")
+    filings = spark.read.parquet(stored)
+    make_unreadable(tmp_path.glob(f"by-quarter/batch={NEXT}/*.parquet"))
+    deliver(tmp_path, "facts", of_batch(FACTS, "2020_Q1"))
+    facts = Warehouse(spark, str(tmp_path)).stream("facts")
+    keep_totals_current(facts, lambda: filings, scheme, target).awaitTermination()
+    assert_rows(StoredTotals(spark, target, scheme).read(), TOTALS_DELIVERED_IN_2020)
+
+
 def test_either_side_may_come_first_and_old_quarters_are_released(spark, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": 2})
     data, target = Warehouse(spark, str(tmp_path)), tmp_path / "target"
@@ -117,8 +130,7 @@ def test_watched_folder_lands_each_archive_once(spark, tmp_path):
     store = ArrivalStore(spark, str(target))
 
     def arrive(files):
-        stream = watch_archives(spark, write_files(staging, files))
-        land_arriving_archives(stream, str(target)).awaitTermination()
+        land_watched_folder(spark, write_files(staging, files), str(target)).awaitTermination()
 
     arrive({"a/2020q1.zip": first, "b/2020q1.zip": first, "2021q1.zip": b"junk", "x.zip": first})
     with stopped_at("ledger/commits"):
@@ -131,6 +143,13 @@ def test_watched_folder_lands_each_archive_once(spark, tmp_path):
     assert_rows(store.summary(), [("2020_Q1", 1, 0, 16, 9), (NEXT, 1, 1, 7, 3)])
     assert store.facts.count() == store.facts.distinct().count() == 23
 
+    loads = sorted(target.glob("facts/*"))
+    arrive({"e/2020q1.zip": first})
+    assert sorted(target.glob("facts/*")) == loads
+
+    arrive({"2020q2.zip": b""})
+    assert_rows(store.summary().where("batch = '2020_Q2'"), [("2020_Q2", 0, 1, 0, 0)])
+
 
 def test_files_with_an_old_date_are_not_skipped(spark, tmp_path):
     sizes = []
@@ -151,12 +170,22 @@ def test_files_with_an_old_date_are_not_skipped(spark, tmp_path):
     assert sorted(sizes) == [1, 2, 3]
 
 
-def test_a_small_input_gets_few_state_stores(spark, messy_warehouse, tmp_path, settings):
-    settings({"spark.sql.shuffle.partitions": 5000})
-    queries.stream_filing_activity(spark, messy_warehouse, str(tmp_path))
-    stores = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
-    assert len(stores) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+def test_a_tiny_input_keeps_the_state_stores_it_was_given(spark, tmp_path, settings):
+    n_stores = spark.sparkContext.defaultParallelism + 3
+    settings({"spark.sql.shuffle.partitions": n_stores})
+    deliver(tmp_path, "filings", FILINGS[:1])
+    queries.stream_filing_activity(spark, str(tmp_path), str(tmp_path / "target"))
+    assert len(list(tmp_path.glob("target/checkpoint/state/0/[0-9]*"))) == n_stores
+
+
+def test_rows_of_a_closed_quarter_are_reported(spark, tmp_path, settings, caplog):
+    settings({"spark.sql.shuffle.partitions": 1})
+    for batch in (NEXT, "2020_Q1"):
+        assert "dropped" not in caplog.text
+        deliver(tmp_path, "facts", [fact("a", 1, batch=batch), fact("a", 2, batch=batch)])
+        deliver(tmp_path, "filings", [filing("a", 1, batch=batch)])
+        queries.stream_annual_facts(spark, str(tmp_path), str(tmp_path / "target"))
+    assert "dropped 3 rows" in caplog.text
 
 
 def test_copies_are_folded_before_any_shuffle(spark):
