@@ -7,7 +7,7 @@ list in the other gives the mask.
 
 import hashlib
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -15,7 +15,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm.batches import offsets_of, portions, rows_of
 from tallyhouse.llm.frames import broadcast_if_small, text_of
-from tallyhouse.llm.vocabulary import Vocabulary
+from tallyhouse.llm.vocabulary import Vocabulary, text_encoder
 from tallyhouse.storage.scratch import materialize
 
 PART_CHARS = 1 << 20
@@ -100,17 +99,14 @@ def format_conversations(
     """
     rows = turns.select("conv_id", "turn", text_of("role").alias("role"), text_of().alias("text"))
     schema = StructType([rows.schema["conv_id"], *StructType.fromDDL(_FORMATTED)])
-    encoding = turns.sparkSession.sparkContext.broadcast(_encoding(vocabulary, template))
-    token_sizes = np.array(
-        [len(token or b"") for token in vocabulary.token_bytes()]
-        + [len(marker.encode()) for marker in template.markers],
-        np.int16,
-    )
+    ranks = turns.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
+    token_sizes = np.array([len(token or b"") for token in _tokens(vocabulary, template)], np.int16)
+    pattern = vocabulary.pattern
 
-    def formatted(part: list[dict]) -> dict:
+    def formatted(part: list[dict], encode: Callable[[str], list[int]]) -> dict:
         pieces = [piece for turn in part for piece in template.pieces(turn["role"], turn["text"])]
         text = "".join(pieces)
-        ids = np.array(encoding.value.encode(text, allowed_special="all"), np.int32)
+        ids = np.array(encode(text), np.int32)
         bounds = offsets_of([len(piece.encode()) for piece in pieces])
         trained = 5 * np.flatnonzero([turn["role"] in trained_roles for turn in part]) + 3
         mask = _overlapping(
@@ -119,11 +115,12 @@ def format_conversations(
         return {"text": text, "ids": ids, "loss_mask": mask}
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        encode = text_encoder(ranks.value, pattern, template.markers)
         sections = groupby(rows_of(batches), itemgetter("conv_id", "section"))
         for (conv_id, section), own in sections:
             for n, part in enumerate(portions(own, _turn_weight, part_chars)):
                 place = {"part": ((section or 0) << 32) + n, "is_whole": section is None}
-                yield {"conv_id": conv_id} | place | formatted(part)
+                yield {"conv_id": conv_id} | place | formatted(part, encode)
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for done in portions(parts(batches), lambda part: len(part["text"]), PART_CHARS):
@@ -146,14 +143,16 @@ def audit(
     unescaped text under the mask. Whole conversations are digested where they are. The parts of
     a longer one stream through a single digest, one at a time.
     """
-    encoding = formatted.sparkSession.sparkContext.broadcast(_encoding(vocabulary, template))
+    tokens = formatted.sparkSession.sparkContext.broadcast(_tokens(vocabulary, template))
     schema = StructType.fromDDL(_READ_BACK)
 
+    def decoded(ids: pa.Array) -> str:
+        return b"".join(map(tokens.value.__getitem__, ids.to_numpy().tolist())).decode()
+
     def read_back(part: pa.StructScalar) -> dict:
         ids = part["ids"].values
-        rendered = encoding.value.decode(ids.to_numpy().tolist())
-        trained = ids.filter(part["loss_mask"].values).to_numpy().tolist()
-        turns, loss = template.parse(rendered), template.unescape(encoding.value.decode(trained))
+        rendered, trained = decoded(ids), decoded(ids.filter(part["loss_mask"].values))
+        turns, loss = template.parse(rendered), template.unescape(trained)
         texts = {"turns": "".join(f"{role}\n{text}\n" for role, text in turns), "loss": loss}
         if part["is_whole"].as_py():
             texts = {name: hashlib.sha256(t.encode()).hexdigest() for name, t in texts.items()}
@@ -183,14 +182,8 @@ def audit(
     )
 
 
-def _encoding(vocabulary: Vocabulary, template: Template) -> tiktoken.Encoding:
-    first_free = max(vocabulary.ranks.values()) + 1
-    return tiktoken.Encoding(
-        "chat",
-        pat_str=vocabulary.pattern,
-        mergeable_ranks=dict(vocabulary.ranks),
-        special_tokens={marker: first_free + n for n, marker in enumerate(template.markers)},
-    )
+def _tokens(vocabulary: Vocabulary, template: Template) -> list[bytes | None]:
+    return vocabulary.token_bytes() + [marker.encode() for marker in template.markers]
 
 
 def _turn_weight(turn: dict) -> int:

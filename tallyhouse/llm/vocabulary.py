@@ -1,18 +1,24 @@
-"""A byte-level BPE vocabulary, and the merging of one word by it."""
+"""A byte-level BPE vocabulary, and the encoding of one word or text by it."""
 
 import base64
 import heapq
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
+import regex
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
 
 # The split into pre-tokens that the public byte-level rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_REMEMBERED_WORDS = 1 << 17
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -66,3 +72,25 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
         if end < size and (rank := ranks.get(word[start : ends[end]])) is not None:
             heapq.heappush(merges, (rank, start, end, ends[end]))
     return [ranks[word[start:end]] for start, end in enumerate(ends[:size]) if end]
+
+
+def text_encoder(
+    ranks: Mapping[bytes, int], pattern: str, specials: Sequence[str]
+) -> Callable[[str], list[int]]:
+    """Encodes whole texts. Each of ``specials`` is one token, with the next free id."""
+    special_ids = {text: n for n, text in enumerate(specials, start=max(ranks.values()) + 1)}
+    longest_first = sorted(specials, key=len, reverse=True)
+    at_specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})").split
+    words_of = regex.compile(pattern).findall
+    ids_of = lru_cache(_REMEMBERED_WORDS)(lambda word: merge_word(word.encode(), ranks))
+
+    def encode(text: str) -> list[int]:
+        ids = []
+        for piece in at_specials(text):
+            if piece in special_ids:
+                ids.append(special_ids[piece])
+            else:
+                ids.extend(chain.from_iterable(map(ids_of, words_of(piece))))
+        return ids
+
+    return encode

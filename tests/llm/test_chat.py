@@ -24,6 +24,7 @@ ODD_TURNS = [
     (2, 0, "assistant", "tied"),
     (None, 5, "user", ""),
     (3, 0, "assistant", prose(1, 20_000)),
+    (3, 1, "assistant", " " * 1_100_000 + "."),
 ]
 
 
