@@ -44,6 +44,7 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class such as "has-sidebar" or "tag-social" describes an element without naming it.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+_COMMENTS_HEADING = re.compile(r"[\d\s]*(reader )?(comments?|replies|responses)[\d\s():]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -144,11 +145,13 @@ def _clear_furniture(body: Node) -> None:
     for node in nodes:
         if node.tag in ("article", "main") or node.parent in in_article:
             in_article.add(node)
-        words = _naming_words(node)
+        # Inside code, a class such as "comment" only colours the text.
+        words = set() if node.parent and node.parent.tag in ("code", "pre") else _naming_words(node)
         is_page_header = (node.tag == "header" or "header" in words) and not (
             node in in_article or words & {"article", "entry", "post"}
         )
         is_named = node.tag == "form" or is_page_header or words & _FURNITURE_WORDS
+        is_named = is_named or (node is not body and _opens_with_comments_heading(node))
         # Some pages wrap everything, article included, in a form or a "sidebar-layout".
         is_wrapper = node in holds_title and 2 * n_chars[node] > n_chars[body]
         is_declared = node.tag in _FURNITURE_TAGS or node.attributes.get("role") in _FURNITURE_ROLES
@@ -166,6 +169,14 @@ def _is_unshown(node: Node) -> bool:
     )
 
 
+def _opens_with_comments_heading(node: Node) -> bool:
+    first = next((item for item in node.content if not isinstance(item, str) or item.strip()), "")
+    if isinstance(first, str) or first.tag not in HEADINGS - {"h1"}:
+        return False
+    heading = "".join(item for item in first.content if isinstance(item, str))
+    return bool(_COMMENTS_HEADING.fullmatch(heading.lower()))
+
+
 def _naming_words(node: Node) -> set[str]:
     """The words of an element's classes and id. A heading's id only repeats its text."""
     names = (node.attributes.get("class") or "").split()

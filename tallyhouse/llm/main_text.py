@@ -4,6 +4,7 @@ Content has many characters per tag and few of them in links. Every node gets th
 the node whose children's densities have the greatest sum is the core of the article. The lowest
 density on its path to the body is the threshold for everything else: neighbours of that path
 belong to the article if they reach it, and lists of links inside the article go if they do not.
+Since a short article can be outweighed by what surrounds it, the core is sought near the title.
 """
 
 import math
@@ -23,8 +24,11 @@ from tallyhouse.llm.frames import text_of
 _PROSE = HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure li ol p pre table tbody th thead tr ul".split()
 )
+_CONTAINERS = BLOCKS - _PROSE
 # A container continues the article if it looks like the core's and has this share of its sum.
 _CONTINUATION_SHARE = 0.1
+# A title heads an article if the container that it opens has this share of the unlinked text.
+_TITLED_SHARE = 0.25
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -48,13 +52,15 @@ def main_text(html: str) -> str:
     body = parse(html)
     nodes = body.subtree()
     measures = _measure(nodes)
-    containers = (node for node in nodes if node.tag in BLOCKS and node.tag not in _PROSE)
+    titled = _titled_part(nodes, measures)
+    outermost, *inner = (titled or body).subtree()
+    containers = [outermost, *(node for node in inner if node.tag in _CONTAINERS)]
     core = max(containers, key=lambda node: measures[node].density_sum)
     threshold = min(measures[node].density for node in core.path())
 
     menus = {node for node in nodes if _is_menu(node, measures[node], threshold)}
-    texts = _texts(body, _article_parts(core, measures, threshold), menus - set(core.path()))
-    return " ".join("".join(texts).split())
+    parts = _article_parts(core, titled, measures, threshold)
+    return " ".join("".join(_texts(body, parts, menus - set(core.path()))).split())
 
 
 @dataclass
@@ -106,36 +112,62 @@ def _composite_density(counts: _Measure, link_share: float) -> float:
     return chars / tags * math.log(max(chars / link_chars * tags / links, 1), base)
 
 
-def _article_parts(core: Node, measures: dict[Node, _Measure], threshold: float) -> set[Node]:
+def _titled_part(nodes: list[Node], measures: dict[Node, _Measure]) -> Node | None:
+    """The smallest node with the page's only title and a good part of its text, if not the body."""
+
+    def unlinked(node: Node) -> int:
+        return measures[node].chars - measures[node].link_chars
+
+    titles = [node for node in nodes if node.tag == "h1" and unlinked(node)]
+    if len(titles) != 1:
+        return None
+    title, *ancestors, body = titles[0].path()
+    least = unlinked(title) + _TITLED_SHARE * unlinked(body)
+    return next((node for node in ancestors if unlinked(node) >= least and not _heads(node)), None)
+
+
+def _article_parts(
+    core: Node, titled: Node | None, measures: dict[Node, _Measure], threshold: float
+) -> set[Node]:
     """The subtrees that make up the article: the core, and what goes with it along its path."""
     path = list(core.path())
     if declared := next((node for node in path if node.tag == "article"), None):
         return {declared}
 
     parts, least_sum = {core}, _CONTINUATION_SHARE * measures[core].density_sum
-    for step in path[:-1]:
+    n_below_title = path.index(titled) if titled in path else 0
+    for level, step in enumerate(path[:-1]):
         for sibling in step.parent.children:
-            own = measures[sibling]
-            # Headings are short by nature, so a title is judged by its place alone.
-            is_title = _is_title(sibling) and not own.links and step.parent in path[1:3]
-            is_prose = sibling.tag in _PROSE and step is core and step.parent.tag != "body"
-            is_continuation = _look_alike(sibling, step) and own.density_sum >= least_sum
-            is_dense = own.density >= threshold
-            if sibling is not step and (is_title or (is_dense and (is_prose or is_continuation))):
+            own, is_prose = measures[sibling], sibling.tag in _PROSE
+            if level < n_below_title:
+                belongs = is_prose or _heads(sibling) or _look_alike(sibling, step)
+            elif _heads(sibling):
+                # Headings are short by nature, so a title is judged by its place alone.
+                belongs = level < 2 and not own.links and not titled
+            elif is_prose:
+                belongs = level == 0 and len(path) > 2 and not titled and own.density >= threshold
+            else:
+                is_dense = own.density >= threshold and own.density_sum >= least_sum
+                belongs = is_dense and _look_alike(sibling, step)
+            if belongs and sibling is not step:
                 parts.add(sibling)
     return parts
 
 
-def _is_title(node: Node) -> bool:
-    return node.tag in HEADINGS or node.tag in ("header", "hgroup")
+def _heads(node: Node) -> bool:
+    """Whether a node is a heading, or the header around one."""
+    is_header = node.tag in ("header", "hgroup") or "head" in (node.attributes.get("class") or "")
+    return is_header or node.tag in HEADINGS or [child.tag for child in node.children] == ["h1"]
 
 
 def _look_alike(node: Node, other: Node) -> bool:
-    """Whether two containers have the same tag, class and id, and ``node`` holds paragraphs."""
-    same_class = node.attributes.get("class") == other.attributes.get("class")
-    same_id = node.tag == "section" or node.attributes.get("id") == other.attributes.get("id")
+    """Whether two containers are sections, share a class, or are unnamed holders of paragraphs."""
+    own_class = node.attributes.get("class")
+    if node.tag != other.tag or own_class != other.attributes.get("class"):
+        return False
+    is_unnamed = "id" not in node.attributes and "id" not in other.attributes
     holds_prose = any(child.tag in _PROSE for child in node.children)
-    return node.tag == other.tag and same_class and same_id and holds_prose
+    return node.tag == "section" or (is_unnamed and (bool(own_class) or holds_prose))
 
 
 def _is_menu(node: Node, own: _Measure, threshold: float) -> bool:

@@ -30,6 +30,12 @@ LAYOUTS = {
         <tr><td colspan=2>Last changed in May.</table>""",
     "longer comments": f"""<div id="story"><h1>Title</h1>{PARAGRAPHS}</div>
         <section id="comments">{f"<article><p>{OTHER}</p></article>" * 9}</section>""",
+    "unmarked comments": f"""<div class="a"><h1>Title</h1>{PARAGRAPHS}</div>
+        <div class="b">{f"<p>{OTHER}</p>" * 6}</div>""",
+    "comments under a heading": f"""<div><h1>Title</h1>{PARAGRAPHS}
+        <div> <h3>2 Comments</h3><p>{OTHER}</p><p>{OTHER}</p></div></div>""",
+    "sections": f"""<div>{LINKS}</div><div><div><h1>Title</h1></div><p>{ONE}</p>
+        <section id="x"><p>{TWO}</p></section><section><p>{THREE}</p></section></div>""",
     "furniture inside": f"""<article><h1>Title</h1><p>{ONE}</p><div class="ad-slot">Buy</div>
         <p>{TWO}</p><div>{LINKS}</div><form><label>Mail</label><input></form><p hidden>x</p>
         <script>var a = "<p>b</p>";</script><!-- <p>c</p> --><p>{THREE}</p></article>""",
