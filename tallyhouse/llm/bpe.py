@@ -14,7 +14,7 @@ buckets where they were cut, and the positions are never shuffled.
 import zlib
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import count
 from uuid import uuid4
@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
@@ -40,19 +40,25 @@ _ROW_BYTES = 256
 _WORDS_PER_SHARD = 250_000
 _WORDS_PER_OUTPUT_BATCH = 250_000
 
+BytesOfIds = Callable[[pa.ListArray], pa.Array]
+
 
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
     keep: Sequence[str] = ("doc_id",),
     block_bytes: int = BLOCK_BYTES,
+    derived: Mapping[str, BytesOfIds] | None = None,
 ) -> DataFrame:
     """The ``keep`` columns and the token ``ids`` of every row's whole ``text``.
 
     No special token is ever made. A null or empty text has no ids, and repeated rows are each
     encoded. A text longer than ``block_bytes`` is a block of its own.
+
+    ``derived`` names further binary columns, such as a ``decoder``'s, to be made from the ids by
+    the task that reassembles them. That spares the ids a second trip out of the JVM.
     """
-    spark = docs.sparkSession
+    spark, derived = docs.sparkSession, dict(derived or {})
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.struct(*keep).alias("kept"), text_of().alias("text"))
     kept_type = texts.schema["kept"].dataType
@@ -85,20 +91,31 @@ def encode(
         .agg(F.collect_list(F.struct("slots", "sizes", "ids")).alias("answers"))
     )
 
-    stored_type = blocks.schema["kept"].dataType.elementType
+    schema = StructType().add("kept", blocks.schema["kept"].dataType.elementType)
+    added = {"ids": ArrayType(IntegerType())} | dict.fromkeys(derived, BinaryType())
+    for name, kind in added.items():
+        schema.add(name, kind)
     joined = blocks.drop("words").join(answers.hint("merge"), "block", "left")
-    encoded = joined.mapInArrow(
-        _reassemble, StructType().add("kept", stored_type).add("ids", ArrayType(IntegerType()))
-    )
-    return encoded.select(*(F.col("kept")[n].alias(n) for n in keep if n != "ids"), "ids")
+    encoded = joined.mapInArrow(partial(_reassemble, derived=derived), schema)
+    return encoded.select(*(F.col("kept")[n].alias(n) for n in keep if n not in added), *added)
 
 
-def decode(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for; null if it is null or holds an unknown id.
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``decoded``, the bytes that ``ids`` stand for, replacing such a column.
 
-    The table of each token's bytes is broadcast and joined to the ids inside each task, which
-    keeps them in order without a shuffle.
+    It is null if the array is null or holds an id that the vocabulary lacks.
     """
+    to_bytes = decoder(encoded.sparkSession, vocabulary)
+
+    @F.arrow_udf(BinaryType())
+    def decoded(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([to_bytes(lists[n : n + 256]) for n in range(0, len(lists), 256)])
+
+    return encoded.withColumn("decoded", decoded("ids"))
+
+
+def decoder(spark: SparkSession, vocabulary: Vocabulary) -> BytesOfIds:
+    """Joins ids to the broadcast table of token bytes inside a task, where they stay in order."""
     table = spark.sparkContext.broadcast(pa.array(vocabulary.token_bytes(), pa.binary()))
 
     def joined(lists: pa.ListArray) -> pa.Array:
@@ -111,11 +128,7 @@ def decode(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Co
         )
         return pc.binary_join(pieces, b"")
 
-    @F.arrow_udf(BinaryType())
-    def token_bytes(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([joined(lists[at : at + 256]) for at in range(0, len(lists), 256)])
-
-    return token_bytes(ids)
+    return joined
 
 
 def _stored_in_buckets(blocks: DataFrame, n_buckets: int) -> DataFrame:
@@ -193,7 +206,9 @@ def _answer_blocks(
         )
 
 
-def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reassemble(
+    batches: Iterator[pa.RecordBatch], derived: Mapping[str, BytesOfIds]
+) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in batch.to_struct_array()):
         answers = block["answers"].as_py() or []
         slots, sizes, ids = (
@@ -207,12 +222,9 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = starts[rows[0] : rows[-1] + 2]
             by_word = ids_by_slot.take(positions[bounds[0] : bounds[-1]])
             text_offsets = by_word.offsets.take(bounds - bounds[0])
-            yield pa.record_batch(
-                {
-                    "kept": block["kept"].values.take(rows),
-                    "ids": pa.ListArray.from_arrays(text_offsets, by_word.values),
-                }
-            )
+            by_text = pa.ListArray.from_arrays(text_offsets, by_word.values)
+            columns = {"kept": block["kept"].values.take(rows), "ids": by_text}
+            yield pa.record_batch(columns | {name: make(by_text) for name, make in derived.items()})
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:

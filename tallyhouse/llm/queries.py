@@ -43,22 +43,23 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
-    return tokens_with_digests(read_table(spark, folder, "documents"), read_vocabulary()).drop("ids")
+    docs = read_table(spark, folder, "documents")
+    return tokens_with_digests(docs, read_vocabulary()).drop("ids")
 
 
 def tokens_with_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode and decode documents. Ids are digested as little-endian unsigned 32-bit integers."""
 
-    @F.arrow_udf("string")
-    def digest_of(lists: pa.Array) -> pa.Array:
+    def digests(lists: pa.ListArray) -> pa.Array:
         packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array((hashlib.sha256(ids).hexdigest() for ids in packed), pa.string())
+        return pa.array((hashlib.sha256(ids).digest() for ids in packed), pa.binary())
 
-    return bpe.encode(docs, vocabulary).select(
+    derived = {"digest": digests, "decoded": bpe.decoder(docs.sparkSession, vocabulary)}
+    return bpe.encode(docs, vocabulary, derived=derived).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        digest_of("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode(docs.sparkSession, "ids", vocabulary), 256).alias("decoded_sha256"),
+        F.lower(F.hex("digest")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
