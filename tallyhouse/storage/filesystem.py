@@ -49,7 +49,9 @@ class Folder:
 
     def mark(self, relative: str) -> None:
         """Create a marker file. It has a blank line, since Spark's readers skip empty files."""
-        self.write_line(relative, "")
+        path = self._hadoop_path(self / relative)
+        if not (self._files.exists(path) and self._files.getFileStatus(path).getLen()):
+            self.write_line(relative, "")
 
     def write_line(self, relative: str, line: str) -> None:
         """Create or replace a file of one line."""

@@ -1,8 +1,10 @@
 """Working tables in the cluster's shared folder, where the loss of an executor cannot harm them."""
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +47,11 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='tallyhouse-')}"

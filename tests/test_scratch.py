@@ -34,9 +34,17 @@ def test_working_tables_go_to_the_shared_folder_and_only_they_are_removed(
     assert lasting.count() == 3
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder(spark, shared_folder, monkeypatch):
+def test_a_single_machine_needs_no_setting_and_gets_none(spark, shared_folder):
+    shared_folder(None)
+    before = spark.sparkContext.getCheckpointDir()
+    assert materialize(spark.range(3), "local").count() == 3
+    assert spark.sparkContext.getCheckpointDir() == before
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(spark, shared_folder, monkeypatch, master):
     shared_folder(None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "master", master)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         scratch_folder(spark, "anything")
