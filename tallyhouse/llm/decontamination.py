@@ -4,7 +4,8 @@ A short item has almost no Jaccard similarity with a long document that quotes i
 by containment: the share of the item's word shingles that the document holds.
 
 1. Items are partitioned by size, and each partition gets the length of bottom-k MinHash sketch
-   that its sizes call for.
+   that its sizes call for. Wording that items share, such as "which of the following is", ranks
+   last, so that it does not pair every document that uses it with all of those items.
 2. A document is sketched by all its shingle hashes up to the greatest MinHash value of the
    partitions that are small enough to fit into it. Its sketch so grows with its size, and an item
    is found as surely in a book as in a paragraph.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import broadcast_if_small, computed_once, document_key, text_of, without
 from tallyhouse.llm.words import indexes, plain_words, required_overlap, spelled, windows
+from tallyhouse.operators.grouping import attach
 from tallyhouse.storage.scratch import materialize
 
 # The largest item of a size partition has at most this many times the shingles of the smallest.
@@ -42,7 +44,7 @@ def find_leaks(
     without words is never found. Repeated rows on either side give a pair once. No pair is false,
     and a true one is missed with ``miss_probability`` at most; short items are never missed.
     """
-    items = materialize(_sketched_items(benchmark, threshold, width, miss_probability), "items")
+    items = materialize(_sketched(_ranked(benchmark, width), threshold, miss_probability), "items")
     # Sizes are 32-bit, so there are about a hundred partitions at most.
     partitions = (
         items.groupBy("width", "partition")
@@ -91,11 +93,9 @@ def keep_clean(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     return without(docs, materialize(find_leaks(docs, benchmark, **options), "leaks"))
 
 
-def _sketched_items(
-    benchmark: DataFrame, threshold: float, width: int, miss_probability: float
-) -> DataFrame:
-    """Each distinct item with its shingles, size partition and MinHash sketch."""
-    words, own_width, size = F.col("words"), F.col("width"), F.size("shingles")
+def _ranked(benchmark: DataFrame, width: int) -> DataFrame:
+    """Each distinct item with its shingles, ordered by how many items use them and by hash."""
+    words, own_width = F.col("words"), F.col("width")
     split = (
         benchmark.select("item_id", plain_words(text_of()).alias("words"))
         .where(F.size(words) > 0)
@@ -106,15 +106,32 @@ def _sketched_items(
         indexes(F.size(words) - own_width + 1),
         lambda at: F.array_join(F.slice(words, at + 1, own_width), " "),
     )
-    partition = F.floor(F.log(_PARTITION_RATIO, size))
-    hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
-    return computed_once(split, shingles=F.array_distinct(shingles)).select(
+    uses = split.select(
         F.struct("item_id", F.xxhash64(words).alias("words_hash")).alias("item"),
         "width",
-        "shingles",
-        required_overlap(size, threshold).alias("required"),
+        F.explode(F.array_distinct(shingles)).alias("shingle"),
+    )
+    users = uses.groupBy("shingle").agg(F.count("*").alias("n_items"))
+    entry = F.struct("n_items", F.xxhash64("shingle").alias("hash"), "shingle")
+    by_item = attach(uses, users, ["shingle"]).groupBy("item", "width")
+    return by_item.agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+
+
+def _sketched(items: DataFrame, threshold: float, miss_probability: float) -> DataFrame:
+    """Each ranked item with its size partition and MinHash sketch."""
+    size = F.size("ranked")
+    required, partition = required_overlap(size, threshold), F.floor(F.log(_PARTITION_RATIO, size))
+    # With shared wording last the order is not random, so such an item leaves nothing to chance.
+    length = F.when(F.array_max("ranked.n_items") > 1, size - required + 1).otherwise(
+        _sketch_length(partition, threshold, miss_probability)
+    )
+    return items.select(
+        "item",
+        "width",
+        F.col("ranked.shingle").alias("shingles"),
+        required.alias("required"),
         partition.alias("partition"),
-        F.slice(hashes, 1, _sketch_length(partition, threshold, miss_probability)).alias("sketch"),
+        F.slice("ranked.hash", 1, length).alias("sketch"),
     )
 
 

@@ -51,6 +51,22 @@ def test_every_edited_or_cut_quotation_is_found(spark, monkeypatch, settings, th
     assert_rows(leaks.select("key.doc_id", "item_id", "containment"), expected)
 
 
+def test_wording_that_all_items_share_makes_no_candidates(spark, monkeypatch):
+    opening, candidates = "which of the following statements is true about", []
+    items = [(n, f"{opening} {prose(n, 14)}") for n in range(100)]
+    docs = [(n, f"{prose(200 + n, 30)} {opening} us {prose(300 + n, 30)}") for n in range(100)]
+    verify = decontamination._verified
+
+    def counted(pairs, *rest):
+        candidates.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(decontamination, "_verified", counted)
+    leaks = find_leaks(documents(spark, [*docs, (-1, items[7][1])]), table(spark, ITEMS, items))
+    assert_rows(leaks.select("key.doc_id", "item_id"), [(-1, 7)])
+    assert candidates == [1]
+
+
 def test_odd_rows_on_both_sides(spark):
     ending, opening = " ".join(prose(905, 30_000).split()[-15:]), prose(908, 24)
     items = [(1, ending), (1, ending), (None, opening), (2, opening), (3, None), (4, "?!")]
