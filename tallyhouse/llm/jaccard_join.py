@@ -12,6 +12,7 @@ there. An ordinary group of near copies is so one small task, and a huge one is
 """
 
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ class JaccardJoin:
         ``class_id`` is the least id in the class. ``n_links`` counts the other documents that reach
         the threshold with this one, copies included, and ``n_similar_texts`` the different texts.
         """
-        return self._rows.join(self._grouped_texts(), "fingerprint", "left").selectExpr(
+        return self._rows.join(self._grouped_texts, "fingerprint", "left").selectExpr(
             "doc_id",
             "coalesce(class_id, doc_id) AS class_id",
             "coalesce(class_size, 1) AS class_size",
@@ -92,7 +93,7 @@ class JaccardJoin:
 
     def one_per_class(self) -> DataFrame:
         """The row with the least id of each class, with all its columns. A null id comes last."""
-        docs, grouped = self._docs, self._grouped_texts()
+        docs, grouped = self._docs, self._grouped_texts
         rows = docs.select(_fingerprint(docs).alias("fingerprint"), F.struct("*").alias("row"))
         alone = rows.join(broadcast_if_small(grouped.select("fingerprint")), "fingerprint", "anti")
         leaders = broadcast_if_small(grouped.where("leads").select("fingerprint", "class_id"))
@@ -101,6 +102,7 @@ class JaccardJoin:
         first = first_per(leading, ["fingerprint"], [F.xxhash64(F.to_json("row"))], 1, "place")
         return alone.select("row.*").union(first.select("row.*"))
 
+    @cached_property
     def _grouped_texts(self) -> DataFrame:
         """The class and link counts of each text that has a copy or a link."""
         schema = "text_id bigint, root bigint, n_texts bigint, n_documents bigint"
