@@ -172,7 +172,7 @@ def _look_alike(node: Node, other: Node) -> bool:
 
 def _is_menu(node: Node, own: _Measure, threshold: float) -> bool:
     """A sparse list or box that is mostly links. One linked item or cell is still content."""
-    if node.tag not in BLOCKS or node.tag in HEADINGS or node.tag == "p":
+    if not own.links or node.tag not in BLOCKS or node.tag == "p" or _heads(node):
         return False
     least_links = 2 if node.tag in _PROSE or node.tag == "td" else 1
     is_mostly_links = own.links >= least_links and 3 * own.link_chars > 2 * own.chars

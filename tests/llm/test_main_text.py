@@ -17,7 +17,7 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in r
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>
-        <header><h1>Title</h1></header>{PARAGRAPHS}<footer>Filed under x</footer></article>
+        <header><h1><a href=x>Title</a></h1></header>{PARAGRAPHS}<footer>Filed</footer></article>
         <aside><p>{OTHER}</p></aside></main><footer>{OTHER}</footer>""",
     "no hints at all": f"""<div>{LINKS}</div><div>We use small files.</div>
         <div><h1>Title</h1>{PARAGRAPHS}</div><div><h3>More</h3>{LINKS}</div><div>(c) 2020</div>""",
