@@ -157,7 +157,7 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame], str]] = {
     ),
     "watch": (_watch, "archive_folder target --interval"),
     "live-totals": (_live_totals, "archive_folder target --industry-file --interval"),
-    "withdraw": (withdraw_delivery, "store_folder figures_folder batch"),
+    "withdraw": (withdraw_delivery, "store_folder figures_folder batch --industry-file"),
     "audit-folders": (_audit_folders, "source"),
     "audit-archives": (_audit_archives, "archive_folder"),
     "quarantine": (_quarantine, "source target"),

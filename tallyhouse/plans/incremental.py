@@ -145,18 +145,15 @@ class StoredTotals:
 
     def refresh(self, reported: DataFrame) -> int:
         """Apply new ``reported_figures``, chosen by ``selection``. Returns the new version."""
-        booked = self._table.version()
-        version = self.figures.merge(reported)
-        movements = classified(self.figures.movements_after(booked), self._scheme)
-        entries = with_metric(movements, self._metrics).selectExpr(*TOTAL_KEY, "value", "n")
-        balances = self._table.read().selectExpr(*TOTAL_KEY, "value", "n_figures AS n")
-        totals = (
-            balances.unionByName(entries)
-            .groupBy(*TOTAL_KEY)
-            .agg(F.sum("value").alias("value"), F.sum("n").alias("n_figures"))
-        )
-        self._table.replace(totals.where("n_figures > 0"), version)
-        return version
+        return self._book(self.figures.merge(reported))
+
+    def retract(self, withdrawn: DataFrame, remaining: DataFrame) -> int:
+        """``StoredFigures.retract``, with the totals following. Returns the new version."""
+        return self._book(self.figures.retract(withdrawn, remaining))
+
+    def version(self) -> int:
+        """The version last published, 0 before the first."""
+        return self._table.version()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The totals as they are, or as they were at ``version``."""
@@ -178,3 +175,16 @@ class StoredTotals:
             .otherwise("kept")
         )
         return compared.withColumn("action", action)
+
+    def _book(self, version: int) -> int:
+        """Publish the totals of the figures at ``version``, from the changes not yet booked."""
+        movements = classified(self.figures.movements_after(self.version()), self._scheme)
+        entries = with_metric(movements, self._metrics).selectExpr(*TOTAL_KEY, "value", "n")
+        balances = self._table.read().selectExpr(*TOTAL_KEY, "value", "n_figures AS n")
+        totals = (
+            balances.unionByName(entries)
+            .groupBy(*TOTAL_KEY)
+            .agg(F.sum("value").alias("value"), F.sum("n").alias("n_figures"))
+        )
+        self._table.replace(totals.where("n_figures > 0"), version)
+        return version

@@ -105,10 +105,12 @@ def test_live_totals_pair_a_late_filing_and_read_no_other_quarter(spark, tmp_pat
     assert_rows(arrive(4, "2021q1.zip", zipped(restated)), [(7,)])
 
 
-def test_live_totals_start_from_what_the_store_holds(spark, scheme, tmp_path):
+def test_live_totals_start_from_what_is_held_and_follow_a_withdrawal(spark, scheme, tmp_path):
     store = write_files(tmp_path / "store", FIRST_EXTRACTED)
     main(["live-totals", write_files(tmp_path / "staged", {"2021q1.zip": SECOND}), store])
     assert_rows(StoredTotals(spark, store, scheme).read(), TOTALS)
+    main(["withdraw", store, str(tmp_path / "latest"), NEXT])
+    assert_rows(StoredTotals(spark, store, scheme).read(), TOTALS_DELIVERED_IN_2020)
 
 
 def test_live_totals_equal_those_of_the_extracted_archives(spark, messy_warehouse, tmp_path):
