@@ -65,7 +65,7 @@ def labelled_examples(
             before, after = random.choice(_FRAMES)
             if random.random() < 0.1:
                 after = random.choice("!?;*#$%&") * random.randint(1, 3) + " "
-            prose = _prose(excerpts, random) if random.random() < 0.9 else ""
+            prose = _prose(excerpts, random) if random.random() < 0.7 else ""
             pieces += [
                 (prose, standard_spans(prose)),
                 (before if prose else "", []),

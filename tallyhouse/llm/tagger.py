@@ -1,8 +1,9 @@
 """A character-level bidirectional LSTM with CRF transitions (Lample et al., 2016), in NumPy.
 
 Tag 0 is outside any span, and tag k inside a span of the k-th kind. Every character of a corpus
-goes through this network, so it is small, and squashes by hard sigmoid and softsign, which cost a
-fraction of ``tanh``. Arrays are laid out as (position, feature, window).
+goes through this network, so it is small: its input and forget gates are coupled (Greff et al.,
+2017), and it squashes by hard sigmoid and softsign, which cost a fraction of ``tanh``. Arrays are
+laid out as (position, feature, window).
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,7 +17,7 @@ from tallyhouse.llm.batches import offsets_of, portions
 
 # ASCII characters are their own symbols. All others share one, and another stands beyond the text.
 _OTHER, _BEYOND = 128, 129
-_EMBEDDING, _HIDDEN = 7, 12
+_EMBEDDING, _HIDDEN = 5, 12
 # A text is decoded in windows of a stride and two margins, so that neighbours overlap.
 STRIDE, MARGIN = 400, 24
 _WINDOWS_AT_ONCE = 1024
@@ -50,11 +51,7 @@ class Tagger:
     def _decode(self, symbols: np.ndarray) -> np.ndarray:
         emissions, transitions = _emissions(self.weights, symbols), self.weights["transitions"]
         emissions[:, 0][symbols == _BEYOND] = 1e4
-        # No tagged character can win more than this through transitions. Where none makes up for
-        # its emission by that, the best path is all outside and needs no search.
-        relative = transitions - transitions[0, 0]
-        most = max(relative[1:, 1:].max(), relative[0, 1:].max() + relative[1:, 0].max())
-        is_open = (emissions[:, 1:] > emissions[:, :1] - most).any(axis=(0, 1))
+        is_open = _may_hold_span(emissions, transitions)
         paths = np.zeros(symbols.shape, np.uint8)
         if is_open.any():
             paths[:, is_open] = _viterbi(emissions.compress(is_open, axis=2), transitions)
@@ -69,8 +66,8 @@ class Tagger:
 def train_tagger(
     examples: Sequence[tuple[str, Sequence[Span]]],
     kinds: Sequence[str],
-    steps: int = 400,
-    rate: float = 0.02,
+    steps: int = 500,
+    rate: float = 0.03,
     seed: int = 0,
 ) -> Tagger:
     """Maximise the CRF likelihood of texts with labelled spans, by Adam on random windows."""
@@ -138,10 +135,10 @@ def _initial_weights(n_tags: int, random: np.random.Generator) -> dict[str, np.n
     for symbol in range(_OTHER + 1):
         if symbol == _OTHER or chr(symbol).isalnum():
             embedding[:, symbol] = embedding[:, ord("0" if chr(symbol).isdigit() else "A")]
-    # Rows are the input, forget and output gates and the candidate; the last column is the bias.
-    cells = random.normal(0, 0.08, (2, 4 * _HIDDEN, _EMBEDDING + _HIDDEN + 1))
-    cells[:, 3 * _HIDDEN :] *= 4
-    cells[:, :, -1] = np.repeat([0.5, 0.75, 0.6, 0], _HIDDEN)
+    # Rows are the forget gate, the output gate and the candidate; the last column is the bias.
+    cells = random.normal(0, 0.08, (2, 3 * _HIDDEN, _EMBEDDING + _HIDDEN + 1))
+    cells[:, 2 * _HIDDEN :] *= 6
+    cells[:, :, -1] = np.repeat([0.6, 0.7, 0], _HIDDEN)
     weights = {
         "embedding": embedding,
         "cells": cells,
@@ -166,15 +163,16 @@ def _emissions(
         inputs[:, :_EMBEDDING] = by_symbol.take(both, axis=0).transpose(0, 2, 1)
         seen = None if tape is None else inputs.copy()
         sums = weights["cells"] @ inputs
-        gates = sums[:, : 3 * _HIDDEN].clip(0, 1).reshape(2, 3, _HIDDEN, n_windows)
-        candidate, before = _softsign(sums[:, 3 * _HIDDEN :]), memory
-        memory = gates[:, 0] * candidate
-        memory += gates[:, 1] * before
-        shown = _softsign(memory)
-        np.multiply(gates[:, 2], shown, out=hidden)
+        gates = sums[:, : 2 * _HIDDEN].clip(0, 1).reshape(2, 2, _HIDDEN, n_windows)
+        candidate = _softsign(sums[:, 2 * _HIDDEN :])
+        # The memory is a weighted mean of itself and the candidate, and so needs no squashing.
+        lead = memory - candidate
+        memory = gates[:, 0] * lead
+        memory += candidate
+        np.multiply(gates[:, 1], memory, out=hidden)
         np.matmul(readout, inputs[:, _EMBEDDING:], out=scores[step])
         if tape is not None:
-            tape.append((seen, gates, candidate, before, shown, inputs[:, _EMBEDDING:].copy()))
+            tape.append((seen, gates, candidate, lead, memory, inputs[:, _EMBEDDING:].copy()))
     return scores[:, 0] + scores[::-1, 1]
 
 
@@ -191,25 +189,23 @@ def _gradients(
     tape = []
     emissions = _emissions(weights, symbols, tape)
     d_emissions, d_transitions = _crf_gradients(emissions, weights["transitions"], tags)
-    seen, gates, candidate, before, shown, read = map(np.stack, zip(*tape))
+    seen, gates, candidate, lead, memory, read = map(np.stack, zip(*tape))
 
     d_scores = np.stack([d_emissions, d_emissions[::-1]], axis=1)
     d_read = weights["readout"][:, :, :-1].transpose(0, 2, 1) @ d_scores
-    # The slopes of memory and output in each of the four sums, for all steps at once.
-    gate_slopes = np.stack([candidate, before, shown], axis=2) * ((gates > 0) & (gates < 1))
-    candidate_slope = gates[:, :, :1] * (1 - np.abs(candidate[:, :, None])) ** 2
+    # The slopes of memory and output in each of the three sums, for all steps at once.
+    gate_slopes = np.stack([lead, memory], axis=2) * ((gates > 0) & (gates < 1))
+    candidate_slope = (1 - gates[:, :, :1]) * (1 - np.abs(candidate[:, :, None])) ** 2
     d_parts = np.concatenate([gate_slopes, candidate_slope], axis=2)
-    d_sums = d_parts.reshape(len(tape), 2, 4 * _HIDDEN, -1)
-    output_slope = gates[:, :, 2] * (1 - np.abs(shown)) ** 2
+    d_sums = d_parts.reshape(len(tape), 2, 3 * _HIDDEN, -1)
     backwards = weights["cells"].transpose(0, 2, 1).copy()
     d_hidden = d_memory = 0
     for step in reversed(range(len(tape))):
         d_hidden = d_hidden + d_read[step]
-        d_memory = d_memory + d_hidden * output_slope[step]
-        d_parts[step, :, :2] *= d_memory[:, None]
-        d_parts[step, :, 2] *= d_hidden
-        d_parts[step, :, 3] *= d_memory
-        d_memory = d_memory * gates[step, :, 1]
+        d_memory = d_memory + d_hidden * gates[step, :, 1]
+        d_parts[step, :, ::2] *= d_memory[:, None]
+        d_parts[step, :, 1] *= d_hidden
+        d_memory = d_memory * gates[step, :, 0]
         d_hidden = backwards[:, _EMBEDDING:-1] @ d_sums[step]
 
     both = np.stack([symbols, symbols[::-1]], axis=1).ravel()
@@ -244,6 +240,22 @@ def _crf_gradients(
     return expected / totals - observed, expected_moves - observed_moves
 
 
+def _may_hold_span(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """False for the windows whose best path is provably all outside, so that it needs no search.
+
+    That holds if no run of characters gains anything by being tagged, even with the best tag at
+    each of them and the best transitions into, through and out of the run.
+    """
+    relative = transitions - transitions[0, 0]
+    into, through, out = relative[0, 1:].max(), relative[1:, 1:].max(), relative[1:, 0].max()
+    # The most that a run ending at each character gains. One at the edge lacks a transition.
+    gains = emissions[:, 1:].max(axis=1) - emissions[:, 0]
+    for step in range(1, len(gains)):
+        gains[step] += np.maximum(gains[step - 1] + through, into)
+    gains[:-1] += out
+    return gains.max(axis=0) > 0
+
+
 def _viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The best path of tags through each window."""
     best = emissions.copy()
