@@ -9,7 +9,7 @@ import hashlib
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -57,16 +57,19 @@ class Template:
         """The special tokens, whose ids follow those of the vocabulary in this order."""
         return self.opener, self.separator, self.closer
 
+    @cached_property
+    def _reserved(self) -> re.Pattern:
+        return re.compile("|".join(map(re.escape, ("\\", *self.markers, *self.controls))))
+
     def escape(self, text: str) -> str:
         """The text with every control string broken up."""
-        controls = "|".join(map(re.escape, ("\\", *self.markers, *self.controls)))
-        if not re.search(controls, text):
+        if not self._reserved.search(text):
             return text
-        return re.sub(f"(?s)(?={controls}).", r"\g<0>\\", text)
+        return re.sub(f"(?s)(?={self._reserved.pattern}).", r"\g<0>\\", text)
 
     def unescape(self, text: str) -> str:
         """The inverse of ``escape``."""
-        return re.sub(r"(?s)\\(.)", r"\1", text)
+        return re.sub(r"(?s)\\(.)", r"\1", text) if "\\" in text else text
 
     def pieces(self, role: str, text: str) -> tuple[str, ...]:
         """A rendered turn in five pieces, of which the text is the fourth."""
@@ -103,10 +106,10 @@ def format_conversations(
     token_sizes = np.array([len(token or b"") for token in _tokens(vocabulary, template)], np.int16)
     pattern = vocabulary.pattern
 
-    def formatted(part: list[dict], encode: Callable[[str], list[int]]) -> dict:
+    def formatted(part: list[dict], encode: Callable[[str], np.ndarray]) -> dict:
         pieces = [piece for turn in part for piece in template.pieces(turn["role"], turn["text"])]
         text = "".join(pieces)
-        ids = np.array(encode(text), np.int32)
+        ids = encode(text)
         bounds = offsets_of([len(piece.encode()) for piece in pieces])
         trained = 5 * np.flatnonzero([turn["role"] in trained_roles for turn in part]) + 3
         mask = _overlapping(

@@ -3,13 +3,17 @@
 import base64
 import heapq
 import os
+import re
+from array import array
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import regex
+import tiktoken
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
@@ -18,6 +22,7 @@ MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _REMEMBERED_WORDS = 1 << 17
+_SAFE_PIECE_CHARS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -76,21 +81,29 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 def text_encoder(
     ranks: Mapping[bytes, int], pattern: str, specials: Sequence[str]
-) -> Callable[[str], list[int]]:
-    """Encodes whole texts. Each of ``specials`` is one token, with the next free id."""
+) -> Callable[[str], np.ndarray]:
+    """Encodes whole texts. Each of ``specials`` is one token, with the next free id.
+
+    tiktoken is several times faster than ``merge_word``, but its pattern matcher overflows on a
+    very long run of one kind of character. So a long stretch between two special tokens is merged
+    here word by word, which gives the same ids.
+    """
     special_ids = {text: n for n, text in enumerate(specials, start=max(ranks.values()) + 1)}
     longest_first = sorted(specials, key=len, reverse=True)
-    at_specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})").split
+    at_specials = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split
     words_of = regex.compile(pattern).findall
     ids_of = lru_cache(_REMEMBERED_WORDS)(lambda word: merge_word(word.encode(), ranks))
+    compiled = tiktoken.Encoding("texts", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(text: str) -> list[int]:
-        ids = []
-        for piece in at_specials(text):
+    def encode(text: str) -> np.ndarray:
+        ids = array("i")
+        for piece in filter(None, at_specials(text)):
             if piece in special_ids:
                 ids.append(special_ids[piece])
+            elif len(piece) <= _SAFE_PIECE_CHARS:
+                ids.frombytes(compiled.encode_to_numpy(piece, disallowed_special=()).tobytes())
             else:
                 ids.extend(chain.from_iterable(map(ids_of, words_of(piece))))
-        return ids
+        return np.frombuffer(ids, np.int32)
 
     return encode

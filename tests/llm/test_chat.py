@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.chat import PART_CHARS, Template, audit, format_conversations
+from tallyhouse.llm.vocabulary import text_encoder
 from tests.llm.support import prose, table, with_extra
 from tests.support import assert_rows
 
@@ -50,6 +51,16 @@ def test_escaping_is_reversible_and_leaves_no_control_string():
         assert not any(control in escaped for control in controls)
 
 
+@pytest.mark.parametrize("n_pieces", [0, 1, 300, 30_000])
+def test_short_and_long_texts_are_encoded_alike(vocabulary, library_encoder, n_pieces):
+    pieces = [*prose(3, 200).split(), *" \t\n\x1c\xa0'.", "  ", "'ll", "東京", "Où", "😀", "2024"]
+    text = "".join(Random(n_pieces).choices(pieces, k=n_pieces))
+    encode = text_encoder(vocabulary.ranks, vocabulary.pattern, ["<|end|>"])
+    ids = library_encoder.encode(text)
+    assert encode(text).tolist() == ids
+    assert encode(f"{text}<|end|>{text}").tolist() == [*ids, len(vocabulary.ranks), *ids]
+
+
 @pytest.mark.parametrize("train_on_closer", [False, True])
 def test_ids_and_mask_equal_those_of_separately_encoded_pieces(
     spark, vocabulary, library_encoder, train_on_closer
