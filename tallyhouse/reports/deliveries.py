@@ -8,6 +8,7 @@ from tallyhouse.functions.fields import is_data_line, split_fields
 from tallyhouse.functions.quarters import base_name, file_batch
 from tallyhouse.operators.grouping import attach
 from tallyhouse.operators.selection import FILING_KEY, INDUSTRY_METRICS, Selection, rows_per
+from tallyhouse.operators.sizing import spread_by
 from tallyhouse.schemas import QUARTER_FILES
 from tallyhouse.sources.archives import with_digest, with_size, with_status
 from tallyhouse.storage.scratch import materialize
@@ -109,7 +110,8 @@ def reconcile_batches(facts: DataFrame, filings: DataFrame) -> DataFrame:
 
 def repeated_facts(facts: DataFrame) -> DataFrame:
     """The facts delivered more than once in a filing, and whether their values conflict."""
-    grouped = facts.groupBy(*FULL_FACT_KEY).agg(
+    spread = spread_by(facts.select(*FULL_FACT_KEY, "value"), FULL_FACT_KEY)
+    grouped = spread.groupBy(*FULL_FACT_KEY).agg(
         F.count("*").alias("n_rows"),
         F.min("value").alias("low_value"),
         F.max("value").alias("high_value"),
