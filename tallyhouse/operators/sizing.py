@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 _GROUPED_BYTES_PER_TASK = 2 << 20
+_LOOKUP_BYTES_PER_TASK = 32 << 20
 # Up to this many partitions, Spark writes a shuffle without first gathering the rows in memory.
 _STREAMED_PARTITIONS = 200
 
@@ -24,6 +25,19 @@ def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(min(needed, max(_shuffle_partitions(df), _STREAMED_PARTITIONS)), *keys)
 
 
+def as_lookup(df: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join, whose keys are unique, so that the other is never sorted.
+
+    A side that is small enough is still broadcast. One that is too large to hash a partition at a
+    time, or of unknown size, is left to a sort, which can spill.
+    """
+    if df.isStreaming:
+        return df
+    broadcast_limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    hash_limit = _shuffle_partitions(df) * _LOOKUP_BYTES_PER_TASK
+    return df.hint("shuffle_hash") if broadcast_limit < _stored_bytes(df) <= hash_limit else df
+
+
 def _stored_bytes(df: DataFrame) -> int:
     """Spark's estimate from file sizes, as ``explain("cost")`` shows it. Runs no job."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -25,3 +25,33 @@ def test_more_rows_are_spread_over_more_tasks(spark, settings):
 
     settings({"spark.sql.shuffle.partitions": 5000})
     assert [n_tasks(n_rows) for n_rows in (2**28, 2**30, 2**40)] == [1024, 4096, 5000]
+
+
+@pytest.fixture
+def many_filings(settings):
+    """Treat the test's filings as too many to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+def assert_facts_stream_past_filings(df):
+    plan = final_plan(df)
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan
+
+
+def test_tags_are_counted_without_sorting_facts(spark, messy_warehouse, many_filings, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        "tallyhouse.reports.profiles.materialize", lambda df, _: stored.append(df) or df
+    )
+    usage = QUERIES["tag_usage"](spark, messy_warehouse)
+    assert_facts_stream_past_filings(*stored)
+    assert_matches_sql(usage, messy_warehouse, statement("tallyhouse.reports", "tag_usage"))
+
+
+@pytest.mark.parametrize(
+    ("n_rows", "join"),
+    [(10**3, "BroadcastHashJoin"), (10**7, "ShuffledHashJoin"), (10**10, "SortMergeJoin")],
+)
+def test_a_lookup_is_hashed_only_while_it_fits(spark, capsys, n_rows, join):
+    spark.range(10**12).join(sizing.as_lookup(spark.range(n_rows)), "id").explain()
+    assert join in capsys.readouterr().out
