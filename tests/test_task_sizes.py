@@ -55,3 +55,10 @@ def test_tags_are_counted_without_sorting_facts(spark, messy_warehouse, many_fil
 def test_a_lookup_is_hashed_only_while_it_fits(spark, capsys, n_rows, join):
     spark.range(10**12).join(sizing.as_lookup(spark.range(n_rows)), "id").explain()
     assert join in capsys.readouterr().out
+
+
+def test_keys_are_counted_without_sorting_facts(spark, messy_warehouse, many_filings):
+    counted = QUERIES["count_distinct_keys"](spark, messy_warehouse)
+    assert_facts_stream_past_filings(counted)
+    expected = statement("tallyhouse.operators", "count_distinct_keys")
+    assert_matches_sql(counted, messy_warehouse, expected)
