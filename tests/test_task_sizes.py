@@ -62,3 +62,9 @@ def test_keys_are_counted_without_sorting_facts(spark, messy_warehouse, many_fil
     assert_facts_stream_past_filings(counted)
     expected = statement("tallyhouse.operators", "count_distinct_keys")
     assert_matches_sql(counted, messy_warehouse, expected)
+
+
+def test_latest_figures_are_counted_without_sorting_facts(spark, messy_warehouse, many_filings):
+    counted = QUERIES["count_rows"](spark, messy_warehouse)
+    assert_facts_stream_past_filings(counted)
+    assert_matches_sql(counted, messy_warehouse, statement("tallyhouse.operators", "count_rows"))
