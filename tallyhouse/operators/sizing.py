@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+_COMPRESSION = 20
 _GROUPED_BYTES_PER_TASK = 2 << 20
 _LOOKUP_BYTES_PER_TASK = 32 << 20
 # Up to this many partitions, Spark writes a shuffle without first gathering the rows in memory.
@@ -33,9 +34,13 @@ def as_lookup(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    broadcast_limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
     hash_limit = _shuffle_partitions(df) * _LOOKUP_BYTES_PER_TASK
-    return df.hint("shuffle_hash") if broadcast_limit < _stored_bytes(df) <= hash_limit else df
+    return df.hint("shuffle_hash") if _broadcast_limit(df) < _stored_bytes(df) <= hash_limit else df
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether the rows are within the session's limit for a broadcast even when unpacked."""
+    return _stored_bytes(df) * _COMPRESSION <= _broadcast_limit(df)
 
 
 def _stored_bytes(df: DataFrame) -> int:
@@ -43,5 +48,9 @@ def _stored_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _broadcast_limit(df: DataFrame) -> int:
+    return df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

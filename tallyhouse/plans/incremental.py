@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import attach
 from tallyhouse.operators.industries import IndustryScheme
+from tallyhouse.operators.membership import with_key_in
 from tallyhouse.operators.metrics import TOTAL_KEY, classified, with_metric
 from tallyhouse.operators.restatements import FIGURE_KEY, PRECEDENCE, latest_figures
 from tallyhouse.operators.selection import for_industries
@@ -38,7 +39,7 @@ class StoredFigures:
     def merge(self, reported: DataFrame) -> int:
         """Merge ``reported_figures`` in, writing only the keys that change. Returns the version."""
         version = self._table.version() + 1
-        arrived = latest_figures(reported, F.min("filed").alias("first_filed"))
+        arrived = _winners(reported)
         if version == 1:
             return self._table.upsert(self._changes(arrived, version))
         # With its size known, a small delivery is looked up without shuffling the table.
@@ -52,8 +53,7 @@ class StoredFigures:
         """
         version = self._table.version() + 1
         keys = withdrawn.select(*FIGURE_KEY).distinct()
-        rivals = attach(remaining, keys, FIGURE_KEY, "left_semi")
-        winners = latest_figures(rivals, F.min("filed").alias("first_filed"))
+        winners = _winners(with_key_in(remaining, keys, FIGURE_KEY))
         with materialized(attach(keys, winners, FIGURE_KEY, "left"), "retraction") as outcome:
             return self._table.upsert(self._changes(outcome, version, overrule=True))
 
@@ -188,3 +188,13 @@ class StoredTotals:
         )
         self._table.replace(totals.where("n_figures > 0"), version)
         return version
+
+
+def _winners(reported: DataFrame) -> DataFrame:
+    """The latest figures with their ``first_filed`` date.
+
+    The figures of one company and period end share most columns, so they compress far better when
+    they travel together. Such a group is one statement and its restatements.
+    """
+    by_statement = reported.repartition("cik", "ddate")
+    return latest_figures(by_statement, F.min("filed").alias("first_filed"))

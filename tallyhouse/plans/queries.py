@@ -20,7 +20,7 @@ from tallyhouse.schemas import (
     STORED_TABLES,
 )
 from tallyhouse.sources.archives import read_member
-from tallyhouse.sources.landing import LandedStore
+from tallyhouse.sources.landing import LandedStore, open_quarter_files
 from tallyhouse.sources.records import quarter_file_lines, typed_fields
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.storage.scratch import scratch_folder
@@ -148,8 +148,8 @@ def withdraw_quarter(spark: SparkSession, data_dir: str, batch: str = FIRST_NEW_
     data, root = Warehouse(spark, data_dir), scratch_folder(spark, "store")
     tables = {name: data.table(name) for name in STORED_TABLES}
     batches = pooled(*(table.select("batch") for table in tables.values())).distinct().collect()
-    by_quarter = {name: table.hint("rebalance", "batch") for name, table in tables.items()}
-    LandedStore(spark, root).land([row.batch for row in batches], by_quarter)
+    with open_quarter_files(spark):
+        LandedStore(spark, root).land([row.batch for row in batches], tables)
     StoredFigures(spark, f"{root}/latest").merge(reported_figures(data.facts, data.filings))
     return withdraw_delivery(spark, root, f"{root}/latest", batch)
 
