@@ -16,13 +16,14 @@ _LOOKUP_BYTES_PER_TASK = 32 << 20
 _STREAMED_PARTITIONS = 200
 
 
-def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread_by(df: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """Deal the rows out to small tasks, ahead of a grouping by ``keys`` that are nearly unique.
 
     The grouping then needs no shuffle of its own, and so no table of all keys in an input split.
+    Spark cannot tell the size of a join, so for one, ``like`` names a table of about its size.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    needed = max(_stored_bytes(df) // _GROUPED_BYTES_PER_TASK, cores)
+    needed = max(_stored_bytes(df if like is None else like) // _GROUPED_BYTES_PER_TASK, cores)
     return df.repartition(min(needed, max(_shuffle_partitions(df), _STREAMED_PARTITIONS)), *keys)
 
 

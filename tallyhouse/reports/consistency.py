@@ -18,6 +18,7 @@ from tallyhouse.operators.selection import (
     for_companies,
     reported_figures,
 )
+from tallyhouse.operators.sizing import as_lookup, spread_by
 from tallyhouse.reports.filers import families
 from tallyhouse.schemas import ASSETS_TAG, EQUITY_TAG, LIABILITIES_TAG, METRICS, TOTAL
 from tallyhouse.storage.scratch import materialize
@@ -33,8 +34,9 @@ def check_figure_key(facts: DataFrame, filings: DataFrame) -> DataFrame:
     """
     reports = eligible_filings(filings)
     weighted = reports.groupBy(*reports.columns).agg(F.count("*").alias("copies"))
-    joined = eligible_facts(facts).join(weighted, FILING_KEY)
-    latest = latest_figures(joined, F.sum("copies").alias("n_pairs"))
+    joined = eligible_facts(facts).join(as_lookup(weighted), FILING_KEY)
+    spread = spread_by(joined, FIGURE_KEY, like=facts)
+    latest = latest_figures(spread, F.sum("copies").alias("n_pairs"))
     per_key = latest.groupBy(*FIGURE_KEY).agg(
         F.sum("n_pairs").alias("n_pairs"), F.count("*").alias("n_winners")
     )

@@ -68,3 +68,11 @@ def test_latest_figures_are_counted_without_sorting_facts(spark, messy_warehouse
     counted = QUERIES["count_rows"](spark, messy_warehouse)
     assert_facts_stream_past_filings(counted)
     assert_matches_sql(counted, messy_warehouse, statement("tallyhouse.operators", "count_rows"))
+
+
+def test_the_key_check_holds_keys_only_in_small_tasks(spark, messy_warehouse, many_filings):
+    checked = QUERIES["fact_key_check"](spark, messy_warehouse)
+    assert_facts_stream_past_filings(checked)
+    after_shuffle, before_shuffle = final_plan(checked).split("Exchange hashpartitioning(cik")
+    assert "keys=[cik" not in before_shuffle and "coalesced" not in after_shuffle
+    assert_matches_sql(checked, messy_warehouse, statement("tallyhouse.reports", "fact_key_check"))
