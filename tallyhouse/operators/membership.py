@@ -28,6 +28,15 @@ def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return attach(candidates, wanted.hint("merge"), keys, "left_semi")
 
 
+def without_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` do not occur among the ``others``. This may scan ``rows`` twice."""
+    unwanted = others.select(*keys)
+    if is_small(unwanted):
+        return attach(rows, unwanted, keys, "left_anti")
+    candidates, rest = _sifted(rows, unwanted)
+    return rest.unionByName(attach(candidates, unwanted.hint("merge"), keys, "left_anti"))
+
+
 def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``with_key_in`` and maybe further rows, to thin out the input of a join on those keys."""
     wanted = others.select(*keys)

@@ -80,3 +80,16 @@ def rows_and_keys(request, spark, monkeypatch):
 def test_rows_are_kept_by_key_exactly(rows_and_keys):
     kept = membership.with_key_in(*rows_and_keys, ["id"])
     assert_rows(kept, [(n,) for n in (None, *range(100))] * 2)
+
+
+def test_rows_are_dropped_by_key_exactly(rows_and_keys):
+    left = membership.without_key_in(*rows_and_keys, ["id"])
+    assert_rows(left, [(n,) for n in range(100, 300)] * 2)
+
+
+def test_figures_that_a_merge_left_alone_are_read_without_a_shuffle(spark, warehouse):
+    stored = QUERIES["upsert_latest_facts"](spark, warehouse)
+    n_kept = N_COMPANIES * N_DATES - 1
+    actions = stored.groupBy("action").count()
+    assert_rows(actions, [("inserted", 1), ("updated", 1), ("kept", n_kept)])
+    assert largest_shuffle(stored) == 2
