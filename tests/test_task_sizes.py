@@ -76,3 +76,11 @@ def test_the_key_check_holds_keys_only_in_small_tasks(spark, messy_warehouse, ma
     after_shuffle, before_shuffle = final_plan(checked).split("Exchange hashpartitioning(cik")
     assert "keys=[cik" not in before_shuffle and "coalesced" not in after_shuffle
     assert_matches_sql(checked, messy_warehouse, statement("tallyhouse.reports", "fact_key_check"))
+
+
+def test_keys_are_sketched_without_sorting_facts(spark, messy_warehouse, settings):
+    with_broadcast = QUERIES["approx_key_counts"](spark, messy_warehouse).collect()
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    estimates = QUERIES["approx_key_counts"](spark, messy_warehouse)
+    assert_facts_stream_past_filings(estimates)
+    assert sorted(estimates.collect()) == sorted(with_broadcast)
