ambiguous_latest_facts: drop unneeded facts before shuffling them

Symptom: The report wrote and read 419 MB of shuffle for 0.07 GB of input.
Evidence: Each of its two passes shuffled 5.14 million facts (130 MB) to meet their filings, although 3.48 million belong to annual reports and the second pass concerns 14,271 figures.
Fix: A Bloom filter of bounded size drops the facts of other filings at the scan, and the second pass takes only the filings of contested companies and days. The joins stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 558 -> 515 s, shuffle 4.41 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.45 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 302 MB; at 6 GB of input CPU 2355 -> 1799 s, shuffle 26.94 -> 17.04 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 8.73 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 236 -> 346 MB; with hot keys, at 1 GB of input CPU 557 -> 496 s, shuffle 4.38 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.50 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 243 -> 302 MB.

@@ -11,7 +11,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import as_lookup
+from tallyhouse.operators.membership import possible_matches
+from tallyhouse.operators.sizing import as_lookup, is_broadcast
 from tallyhouse.schemas import METRICS
 
 FILING_KEY = ["batch", "adsh"]
@@ -116,6 +117,16 @@ def reported_figures(
     )
 
 
+def sifted_figures(facts: DataFrame, filings: DataFrame) -> DataFrame:
+    """``reported_figures`` of all tags, without shuffling the facts of filings that do not count.
+
+    Those are many, since the balances in quarterly reports meet every rule for a fact.
+    """
+    reports = eligible_filings(filings)
+    candidates = facts if is_broadcast(reports) else possible_matches(facts, reports, FILING_KEY)
+    return reported_figures(candidates, filings)
+
+
 def pooled(*deliveries: DataFrame) -> DataFrame:
     """The rows of several deliveries or stores together, matched by column name. Repeats stay."""
     return reduce(DataFrame.unionByName, deliveries)

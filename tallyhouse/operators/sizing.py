@@ -39,6 +39,11 @@ def as_lookup(df: DataFrame) -> DataFrame:
     return df.hint("shuffle_hash") if _broadcast_limit(df) < _stored_bytes(df) <= hash_limit else df
 
 
+def is_broadcast(df: DataFrame) -> bool:
+    """Whether Spark plans to broadcast the rows in a join, leaving the other side unshuffled."""
+    return _stored_bytes(df) <= _broadcast_limit(df)
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether the rows are within the session's limit for a broadcast even when unpacked."""
     return _stored_bytes(df) * _COMPRESSION <= _broadcast_limit(df)

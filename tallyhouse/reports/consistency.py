@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import total_where
 from tallyhouse.operators.grouping import attach
 from tallyhouse.operators.industries import IndustryScheme
+from tallyhouse.operators.membership import possible_matches, with_key_in
 from tallyhouse.operators.metrics import TOTAL_KEY, classified, metric_figures
 from tallyhouse.operators.restatements import FIGURE_KEY, latest_figures
 from tallyhouse.operators.selection import (
@@ -17,6 +18,7 @@ from tallyhouse.operators.selection import (
     eligible_filings,
     for_companies,
     reported_figures,
+    sifted_figures,
 )
 from tallyhouse.operators.sizing import as_lookup, spread_by
 from tallyhouse.reports.filers import families
@@ -52,13 +54,16 @@ def check_figure_key(facts: DataFrame, filings: DataFrame) -> DataFrame:
 def ambiguous_figures(facts: DataFrame, filings: DataFrame) -> DataFrame:
     """The figures with several values on their last filing day, which only a tie-break settles."""
     day_key = [*FIGURE_KEY, "filed"]
-    reported = reported_figures(facts, filings)
+    reported = sifted_figures(facts, filings)
     # Exact distinct counts are costly, so a cheap pass first finds the few keys that need them.
     highest, lowest = (F.max(F.struct("filed", (F.col("value") * s).alias("v"))) for s in (1, -1))
     extremes = reported.groupBy(*FIGURE_KEY).agg(highest.alias("high"), lowest.alias("low"))
     contested = extremes.where("high.v != -low.v").select(*FIGURE_KEY, "high.filed")
+    contested = materialize(contested, "contested")
+    # The second pass needs only what those companies filed on those days.
+    of_those_days = sifted_figures(facts, with_key_in(filings, contested, ["cik", "filed"]))
     return (
-        attach(reported, materialize(contested, "contested"), day_key, "left_semi")
+        attach(possible_matches(of_those_days, contested, day_key), contested, day_key, "left_semi")
         .groupBy(*day_key)
         .agg(
             F.count_distinct("adsh").alias("n_filings"),

@@ -172,3 +172,20 @@ def final_plan(df: DataFrame) -> str:
     """The physical plan as it was run."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """The number of rows that each shuffle moves when ``df`` is computed."""
+
+    def counts(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from counts(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            yield from counts(node.plan())
+        for index in range(node.children().size()):
+            yield from counts(node.children().apply(index))
+
+    df.collect()
+    return list(counts(df._jdf.queryExecution().executedPlan()))

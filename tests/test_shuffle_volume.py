@@ -6,7 +6,7 @@ from tallyhouse.catalog import QUERIES
 from tallyhouse.operators import membership
 from tallyhouse.plans import incremental
 from tallyhouse.sources.landing import LandedStore
-from tests.support import assert_rows, deliver, fact, filing
+from tests.support import assert_rows, deliver, fact, filing, shuffled_rows
 
 N_COMPANIES = 40
 N_DATES = 50
@@ -14,19 +14,7 @@ N_DATES = 50
 
 def largest_shuffle(df) -> int:
     """The most rows that any one shuffle moves when ``df`` is computed."""
-
-    def counts(node):
-        if node.nodeName() == "Exchange":
-            yield node.metrics().apply("shuffleRecordsWritten").value()
-        if node.nodeName() == "AdaptiveSparkPlan":
-            yield from counts(node.executedPlan())
-        if node.nodeName().endswith("QueryStage"):
-            yield from counts(node.plan())
-        for index in range(node.children().size()):
-            yield from counts(node.children().apply(index))
-
-    df.collect()
-    return max(counts(df._jdf.queryExecution().executedPlan()), default=0)
+    return max(shuffled_rows(df), default=0)
 
 
 @pytest.fixture
