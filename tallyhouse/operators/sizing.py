fact_value_history: shuffle figures once, by company

Symptom: The history wrote and read 419 MB of shuffle for 0.07 GB of input.
Evidence: Facts moved three times: to meet their filings (130 MB, a third of them for filings that do not count), by figure and day (131 MB), and by figure (154 MB), with hardly fewer rows the last time.
Fix: Only facts of annual reports go to the join, and one shuffle by company then serves the grouping and both windows. Very large companies are found by a count and keep the shuffles that reduce a hot key first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 512 -> 610 s, shuffle 4.79 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.51 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 210 MB; at 6 GB of input CPU 2237 -> 2161 s, shuffle 29.16 -> 10.97 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 9.09 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 201 -> 210 MB; with hot keys, at 1 GB of input CPU 586 -> 599 s, shuffle 4.23 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.54 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 268 -> 210 MB.

@@ -24,7 +24,12 @@ def spread_by(df: DataFrame, keys: Sequence[str], like: DataFrame | None = None)
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     needed = max(_stored_bytes(df if like is None else like) // _GROUPED_BYTES_PER_TASK, cores)
-    return df.repartition(min(needed, max(_shuffle_partitions(df), _STREAMED_PARTITIONS)), *keys)
+    return df.repartition(min(needed, most_tasks(df)), *keys)
+
+
+def most_tasks(df: DataFrame) -> int:
+    """The number of tasks that ``spread_by`` gives the largest tables of this session."""
+    return max(_shuffle_partitions(df), _STREAMED_PARTITIONS)
 
 
 def as_lookup(df: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.by_company import per_company
 from tallyhouse.operators.calendar import FIRST_DELIVERY_YEAR
 from tallyhouse.operators.grouping import attach, greatest_per
 from tallyhouse.operators.industries import IndustryScheme
@@ -31,11 +32,13 @@ _WITH_AMENDMENTS = replace(INDUSTRY_METRICS, forms=("10-K", "10-K/A"), keep_amen
 
 
 def value_history(facts: DataFrame, filings: DataFrame) -> DataFrame:
-    """Every value that a figure has had, valid from one filing date up to the next version's.
+    """Every value that a figure has had, valid from one filing date up to the next version's."""
+    return per_company(facts, filings, _versions)
 
-    Each filing day is reduced to one row first, so the calendar bounds a figure's window.
-    """
-    days = greatest_per(reported_figures(facts, filings), [*FIGURE_KEY, "filed"], ["adsh", "value"])
+
+def _versions(reported: DataFrame) -> DataFrame:
+    """Each filing day is reduced to one row first, so the calendar bounds a figure's window."""
+    days = greatest_per(reported, [*FIGURE_KEY, "filed"], ["adsh", "value"])
     by_day = Window.partitionBy(*FIGURE_KEY).orderBy("filed")
     changes = days.withColumn("before", F.lag("value").over(by_day)).where("NOT value <=> before")
     return changes.select(

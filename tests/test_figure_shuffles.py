@@ -6,8 +6,9 @@ All filings and facts here, damaged ones included, are made up for the tests.
 import pytest
 
 from tallyhouse.catalog import QUERIES
+from tallyhouse.operators import by_company
 from tallyhouse.reports import consistency
-from tests.support import assert_rows, deliver, fact, filing, shuffled_rows
+from tests.support import assert_rows, deliver, fact, filing, frame, shuffled_rows
 
 N_COMPANIES = 1500
 DATES = [year * 10_000 + 1231 for year in range(2000, 2020)]
@@ -43,7 +44,19 @@ ODD_RESULTS = {
         (1, None, 20191231, None, 1, 2, 4, 5),
         (1, "Assets", None, 20200301, 2, 2, 9, 10),
     ],
+    "fact_value_history": [
+        (None, "Assets", 20191231, 1, 1, "a", 20200301, 20210301),
+        (None, "Assets", 20191231, 2, 3, "b", 20210301, None),
+        (None, "Assets", 20201231, 1, 6, "b", 20210301, None),
+        (1, None, 20191231, 1, 5, "c", None, None),
+        (1, "Assets", None, 1, 10, "e", 20200301, None),
+        (1, "Assets", 20181231, 1, 0, "e", 20200301, None),
+        (1, "Assets", 20190231, 1, 11, "e", 20200301, None),
+        (1, "Assets", 20191231, 1, 7, "c", None, 20200301),
+        (1, "Assets", 20191231, 2, 8, "d", 20200301, None),
+    ],
 }
+BY_COMPANY = ["fact_value_history"]
 
 
 @pytest.fixture(autouse=True)
@@ -94,3 +107,27 @@ def test_an_empty_table_gives_no_rows(spark, tmp_path, name, empty):
     for table, rows in {"facts": ODD_FACTS, "filings": ODD_FILINGS, empty: []}.items():
         deliver(tmp_path, table, rows)
     assert_rows(QUERIES[name](spark, str(tmp_path)), [])
+
+
+@pytest.mark.parametrize("name", BY_COMPANY)
+def test_a_hot_figure_is_shuffled_only_to_meet_its_filing(warehouse, shuffles_of, name):
+    n_hot = 2 * N_FIGURES
+    deliver(warehouse, "facts", [fact("10-K-0", value) for value in range(n_hot)])
+    assert sum(shuffles_of(name)) < n_hot + 2.5 * N_FIGURES
+
+
+@pytest.mark.parametrize("large", [set(), {None}, {1}], ids=["none", "null", "known"])
+@pytest.mark.parametrize("name", BY_COMPANY)
+def test_rows_do_not_depend_on_which_company_is_large(spark, tmp_path, monkeypatch, name, large):
+    monkeypatch.setattr(by_company, "_large_companies", lambda *_: large)
+    deliver(tmp_path, "facts", ODD_FACTS)
+    deliver(tmp_path, "filings", ODD_FILINGS)
+    assert_rows(QUERIES[name](spark, str(tmp_path)), ODD_RESULTS[name])
+
+
+def test_a_company_is_large_through_one_filing_or_through_many(spark):
+    many = [f"m{n}" for n in range(2000)]
+    facts = [fact(adsh, 1) for adsh in (*["one"] * 2000, *many, "small")]
+    filings = [filing("one", None), *(filing(adsh, 1) for adsh in many), *[filing("small", 2)] * 50]
+    tables = frame(spark, "facts", facts), frame(spark, "filings", filings)
+    assert by_company._large_companies(*tables) == {None, 1}
