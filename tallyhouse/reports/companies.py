company_series_changes: shuffle and sort figures once, by company

Symptom: The report wrote and read 320 MB of shuffle for 0.07 GB of input.
Evidence: Facts moved three times: to meet their filings (130 MB, a third of them for filings that do not count), by figure (127 MB), and by series (60 MB), with a sort after each move.
Fix: Only facts of annual reports go to the join. One shuffle by company and one sort then serve restatements and the window, and dates are parsed there, per figure. Very large companies keep the shuffles that reduce a hot key first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 554 -> 595 s, shuffle 3.81 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.51 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 302 -> 210 MB; at 6 GB of input CPU 2321 -> 2038 s, shuffle 23.46 -> 11.40 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 9.09 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 210 MB; with hot keys, at 1 GB of input CPU 574 -> 590 s, shuffle 3.39 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.54 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 302 -> 210 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import real_date
 from tallyhouse.functions.numbers import growth, ratio
+from tallyhouse.operators.by_company import per_company
 from tallyhouse.operators.grouping import attach, greatest_per
 from tallyhouse.operators.restatements import company_years, latest_figures, yearly_figures
 from tallyhouse.operators.selection import Selection, for_companies, reported_figures
@@ -21,16 +22,26 @@ _ONE_SEGMENT = r"\A([^=;]+)=([^=;]+);\z"
 
 def series_changes(facts: DataFrame, filings: DataFrame) -> DataFrame:
     """Every series of every company, with the change since its previous real period end."""
-    latest = latest_figures(reported_figures(facts, filings))
-    dated = latest.select("cik", "tag", real_date(F.col("ddate")).alias("ddate"), "value")
+    return per_company(facts, filings, _changes)
+
+
+def _changes(reported: DataFrame) -> DataFrame:
+    """Parsing a date is costly, so it is done once per figure and not for each of its facts."""
+    latest = latest_figures(reported, F.any_value(real_date(F.col("ddate"))).alias("day"))
+    # Real days sort as their digits do, and resolving restatements has left them in that order.
     by_period = Window.partitionBy("cik", "tag").orderBy("ddate")
-    value, previous = F.col("value"), F.lag("value").over(by_period)
-    return dated.where(F.isnotnull("ddate")).withColumns(
-        {
-            "days_between": F.datediff("ddate", F.lag("ddate").over(by_period)),
-            "difference": (value - previous).cast(TOTAL),
-            "growth": growth(value, previous),
-        }
+    paired = latest.where(F.isnotnull("day")).withColumns(
+        {"previous_day": F.lag("day").over(by_period), "previous": F.lag("value").over(by_period)}
+    )
+    value, previous = F.col("value"), F.col("previous")
+    return paired.select(
+        "cik",
+        "tag",
+        F.col("day").alias("ddate"),
+        value,
+        F.datediff("day", "previous_day").alias("days_between"),
+        (value - previous).cast(TOTAL).alias("difference"),
+        growth(value, previous).alias("growth"),
     )
 
 

@@ -3,12 +3,14 @@
 All filings and facts here, damaged ones included, are made up for the tests.
 """
 
+from datetime import date
+
 import pytest
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.operators import by_company
 from tallyhouse.reports import consistency
-from tests.support import assert_rows, deliver, fact, filing, frame, shuffled_rows
+from tests.support import assert_rows, deliver, fact, filing, final_plan, frame, shuffled_rows
 
 N_COMPANIES = 1500
 DATES = [year * 10_000 + 1231 for year in range(2000, 2020)]
@@ -55,8 +57,15 @@ ODD_RESULTS = {
         (1, "Assets", 20191231, 1, 7, "c", None, 20200301),
         (1, "Assets", 20191231, 2, 8, "d", 20200301, None),
     ],
+    "company_series_changes": [
+        (None, "Assets", date(2019, 12, 31), 3, None, None, None),
+        (None, "Assets", date(2020, 12, 31), 6, 366, 3, 1.0),
+        (1, None, date(2019, 12, 31), 5, None, None, None),
+        (1, "Assets", date(2018, 12, 31), 0, None, None, None),
+        (1, "Assets", date(2019, 12, 31), 8, 365, 8, None),
+    ],
 }
-BY_COMPANY = ["fact_value_history"]
+BY_COMPANY = ["fact_value_history", "company_series_changes"]
 
 
 @pytest.fixture(autouse=True)
@@ -131,3 +140,8 @@ def test_a_company_is_large_through_one_filing_or_through_many(spark):
     filings = [filing("one", None), *(filing(adsh, 1) for adsh in many), *[filing("small", 2)] * 50]
     tables = frame(spark, "facts", facts), frame(spark, "filings", filings)
     assert by_company._large_companies(*tables) == {None, 1}
+
+
+def test_series_of_small_companies_are_sorted_only_once(spark, warehouse):
+    plan = final_plan(QUERIES["company_series_changes"](spark, str(warehouse)))
+    assert plan.count("Sort [") == 1
